@@ -1,0 +1,121 @@
+"""Per-customer state kept across micro-batches, as grouped pandas functions.
+
+Spark hands a customer's rows of one micro-batch to one call, in chunks and unordered;
+each function gathers them, sorts by log offset and updates the state with vectorised
+numpy.  State is small and bounded per customer: two numbers for the VIP alert, and the
+one window that is still open for the per-customer windows.
+"""
+
+from __future__ import annotations
+
+import time
+
+import numpy as np
+import pandas as pd
+
+from tillstream.schemas import VIP_ALERT
+
+ALERT_COLUMNS = VIP_ALERT.fieldNames()
+WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "order_count", "revenue_cents"]
+WINDOW_OUTPUT_DDL = "user_id string, window_start long, window_end long, order_count long, revenue_cents long"
+WINDOW_STATE_DDL = "latest_ms long, window_start long, order_count long, revenue_cents long"
+
+
+def _gather(chunks) -> pd.DataFrame:
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(["offset", "partition"], kind="stable")
+
+
+def _now_text() -> str:
+    return time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
+
+
+def vip_alert_function(threshold: float = 50.0):
+    """State (spend in cents, alerted) per user; one alert when spend first exceeds ``threshold``."""
+
+    def track(key, chunks, state):
+        rows = _gather(chunks)
+        if rows.empty:
+            return
+        spend, alerted = state.get if state.exists else (0, False)
+        cents = rows["cents"].to_numpy(dtype=np.int64)
+        running = spend + np.cumsum(cents)
+        out = pd.DataFrame(columns=ALERT_COLUMNS)
+        if not alerted:
+            spend_now = running / 100.0
+            spend_before = (running - cents) / 100.0
+            hits = np.flatnonzero((spend_now > threshold) & (spend_before <= threshold))
+            if len(hits):
+                i = hits[0]
+                alerted = True
+                out = pd.DataFrame(
+                    {
+                        "alert_type": ["VIP_THRESHOLD"],
+                        "user_id": [key[0]],
+                        "name": [rows["customer_name"].iloc[i]],
+                        "lifetime": [round(float(spend_now[i]), 2)],
+                        "detected_at": [_now_text()],
+                        "partition": [int(rows["partition"].iloc[i])],
+                        "offset": [int(rows["offset"].iloc[i])],
+                    }
+                )
+        state.update((int(running[-1]), bool(alerted)))
+        yield out
+
+    return track
+
+
+def window_function(size_ms: int = 60_000):
+    """Per-user tumbling windows that close on the user's own records, with no grace.
+
+    A record is late when an earlier record of the user (smaller offset) is at or after its
+    window's end; it is not counted.  A window is emitted once, when a record of the user
+    reaches its end.  State: the latest time seen and the one window that may still be open.
+    """
+
+    def track(key, chunks, state):
+        rows = _gather(chunks)
+        if rows.empty:
+            return
+        if state.exists:
+            latest, open_start, open_count, open_cents = state.get
+        else:
+            latest, open_start, open_count, open_cents = None, None, 0, 0
+        t = rows["t_ms"].to_numpy(dtype=np.int64)
+        cents = rows["cents"].to_numpy(dtype=np.int64)
+        starts = t - np.mod(t, size_ms)
+        running_max = np.maximum.accumulate(t)
+        prior = np.empty_like(t)
+        prior[0] = np.iinfo(np.int64).min if latest is None else latest
+        if len(t) > 1:
+            prior[1:] = running_max[:-1] if latest is None else np.maximum(running_max[:-1], latest)
+        counted = prior < starts + size_ms
+        windows: dict[int, list[int]] = {}
+        if open_start is not None:
+            windows[int(open_start)] = [int(open_count), int(open_cents)]
+        for s, c in zip(starts[counted].tolist(), cents[counted].tolist()):
+            w = windows.setdefault(s, [0, 0])
+            w[0] += 1
+            w[1] += c
+        latest = int(running_max[-1]) if latest is None else max(int(latest), int(running_max[-1]))
+        closed = sorted(s for s in windows if s + size_ms <= latest)
+        still_open = [s for s in windows if s + size_ms > latest]
+        if still_open:
+            s = still_open[0]
+            state.update((latest, s, windows[s][0], windows[s][1]))
+        else:
+            state.update((latest, None, 0, 0))
+        yield pd.DataFrame(
+            {
+                "user_id": [key[0]] * len(closed),
+                "window_start": closed,
+                "window_end": [s + size_ms for s in closed],
+                "order_count": [windows[s][0] for s in closed],
+                "revenue_cents": [windows[s][1] for s in closed],
+            },
+            columns=WINDOW_COLUMNS,
+        )
+
+    return track

@@ -1,0 +1,54 @@
+"""Replay-safe micro-batch outputs and their readers.
+
+A micro-batch writes its rows to ``<root>/batch_id=<id>``, replacing that folder, so a batch
+re-run after a failure leaves the output unchanged.  Readers see the union of the batch
+folders, or, for tables kept as a changelog, the newest row per key (merge on read).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+BATCH_ID = "batch_id"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{root}/{BATCH_ID}={int(batch_id)}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """All rows written by :func:`write_batch` under ``root``, with their ``batch_id``.
+
+    An output no batch has written to yet reads as empty (when ``schema`` is given).
+    """
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
+        if schema is None:
+            raise
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH_ID, F.lit(None).cast("long"))
+
+
+def latest_per_key(changelog: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Newest row per key of a changelog, by ``order`` (the greatest wins).
+
+    Null key values form their own key, as in a group-by.
+    """
+    ranked = changelog.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order]))
+    )
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+
+
+def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, and surface its failure if any."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
