@@ -51,6 +51,9 @@ def with_running(
         rows = rows.withColumn(f"_v_{name}", col)
     for name, col in prior_maxima.items():
         rows = rows.withColumn(f"_w_{name}", col)
+    # One explicit exchange on (key, chunk): the window, the chunk totals and the join all
+    # read it, so the rows upstream are computed and shuffled once.
+    rows = rows.repartition(*part_keys)
 
     in_chunk = Window.partitionBy(*part_keys).orderBy(*order)
     upto_here = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,7 +63,7 @@ def with_running(
     for name in prior_maxima:
         rows = rows.withColumn(f"_m_{name}", F.max(f"_w_{name}").over(before_here))
 
-    # One row per (key, chunk); grouping on the window's own partitioning needs no shuffle.
+    # One row per (key, chunk); grouping on the exchange's partitioning needs no shuffle.
     chunk_totals = rows.groupBy(*part_keys).agg(
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in running_sums],
         *[F.max(f"_w_{n}").alias(f"_x_{n}") for n in prior_maxima],

@@ -253,7 +253,7 @@ def window_retention(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 
 def category_revenue(spark: SparkSession, tables_dir: str, size_seconds: int = 60, grace_seconds: int = 86_400) -> DataFrame:
     """Per-category revenue per minute, with a 24-hour grace for late records."""
-    return windows.category_revenue(_p(spark, tables_dir).processed, size_seconds, grace_seconds)
+    return windows.category_revenue(_p(spark, tables_dir).processed_table, size_seconds, grace_seconds)
 
 
 # -- money -----------------------------------------------------------------------------------

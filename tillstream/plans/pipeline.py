@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.operators import analytics, health, orders, profiles, windows
 from tillstream.sources import json_codec, log
+from tillstream.plans.workspace import new_run_folder
 from tillstream.sources.tables import OrderTables
 
 # End of the period the order tables cover; the default "now" of retention-based reports.
@@ -37,10 +38,10 @@ class OrderPipeline:
     def decoded(self) -> DataFrame:
         """Distinct records with decode outcome and typed order fields.
 
-        Decoding runs before the de-duplicating shuffle, so the shuffle moves typed columns
-        rather than raw payload bytes.
+        Decoding runs after the de-duplicating shuffle, so it is spread over all shuffle
+        partitions whatever the layout of the input files.
         """
-        return log.distinct_records(json_codec.decode_orders(self.tables.order_log))
+        return json_codec.decode_orders(self.records)
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -64,9 +65,21 @@ class OrderPipeline:
         """Processed orders with coordinates, key and record timestamp."""
         return orders.enrich_orders(self.valid, self.current_profiles, self.tables.tier_discounts)
 
+    @cached_property
+    def processed_table(self) -> DataFrame:
+        """Processed orders written once as a Parquet table in the shared checkpoint folder.
+
+        The analytics that read processed orders more than once (running totals in log
+        order, windows) read this table, so decoding and enrichment run once per job
+        instead of once per branch of the plan.
+        """
+        folder = new_run_folder(self.spark, "processed_orders")
+        self.processed.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
     @cached_property
     def positive(self) -> DataFrame:
-        return orders.positive_orders(self.processed)
+        return orders.positive_orders(self.processed_table)
 
     @cached_property
     def processed_records(self) -> DataFrame:

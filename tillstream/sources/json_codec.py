@@ -47,19 +47,19 @@ def decode_orders(log: DataFrame) -> DataFrame:
     Columns: the log coordinates and timestamp, ``key``, ``key_text``, ``decoded`` and the
     seven order fields (null when the record does not decode).
     """
-    parsed = parse_order_value(F.col("value"))
-    ok = decodes(parsed)
-    order_cols = [F.when(ok, parsed[name]).alias(name) for name in schemas.ORDER_COLUMNS]
-    return log.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
+    keep = ["topic", "partition", "offset", "timestamp", "key"]
+    # Parse once into a struct column; it is read many times below, so it stays its own projection.
+    parsed = log.select(*keep, parse_order_value(F.col("value")).alias("_order"))
+    checked = parsed.select(*keep, "_order", decodes(F.col("_order")).alias("decoded"))
+    fields = F.struct(
         key_text("key").alias("key_text"),
-        ok.alias("decoded"),
-        *order_cols,
+        F.col("decoded"),
+        *[F.when(F.col("decoded"), F.col("_order")[name]).alias(name) for name in schemas.ORDER_COLUMNS],
     )
+    # The decoded fields leave through a one-row generator.  The optimizer never pushes a
+    # filter on generated columns below the generator, so a later filter on the order
+    # fields reads them instead of being rewritten into the scan as repeated parses.
+    return checked.select(*keep, F.inline(F.array(fields)))
 
 
 def encode_json(columns: list[str]) -> Column:

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 
 
-def distinct_records(log: DataFrame, coordinates=None) -> DataFrame:
-    """One row per record: replayed copies (same coordinates) collapse to one.
-
-    The shuffle is hash-partitioned on the coordinates, which are unique per record, so
-    it spreads evenly whatever the key distribution; partial aggregation drops copies that
-    sit in the same input split before anything moves.
+def distinct_records(log: DataFrame) -> DataFrame:
+    """One row per record: replayed copies collapse to one.
+
+    Rows with the same coordinates are exact copies, so grouping on every column gives one
+    row per coordinates.  Grouping without aggregate buffers keeps the plan a hash
+    aggregate (``dropDuplicates`` on a subset would carry the other text columns through
+    ``first()`` and fall back to a sort-based aggregate).  The shuffle is hash-partitioned
+    on the coordinates, which are unique per record, so it spreads evenly whatever the key
+    distribution; copies are rare, so the grouping runs after the shuffle, on all of its
+    partitions, rather than as a map-side pre-aggregation that would remove almost nothing.
     """
-    return log.dropDuplicates(coordinates or schemas.LOG_COORDINATES)
+    return log.repartition(*schemas.LOG_COORDINATES).distinct()
 
 
 def scan_log(log: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ PROCESSED_RECORD_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
 def process_batch(batch: DataFrame, batch_id: int, profile_log: DataFrame, discounts: DataFrame, out_root: str) -> None:
     """Decode, validate, enrich and route one micro-batch of log records."""
-    routed = orders.route_orders(log.distinct_records(json_codec.decode_orders(batch))).persist()
+    routed = orders.route_orders(json_codec.decode_orders(log.distinct_records(batch))).persist()
     try:
         processed = orders.enrich_orders(orders.valid_orders(routed), latest_by_key(profile_log), discounts)
         records = processed.select(
