@@ -5,7 +5,9 @@ columns, plus each record's ``partition``, ``offset`` and ``timestamp``).  Three
 written in SQL against it:
 
 * user lifetime statistics, a table upserted per micro-batch from its changelog;
-* revenue per category and one-minute window, a table kept current (24-hour grace);
+* revenue per category and one-minute window, a table kept current (24-hour grace): a record
+  is dropped when an earlier processed order of its log partition is at or after its window's
+  end plus the grace, exactly as in the batch job;
 * the high-value stream (net above 5.0), appended to its output.
 """
 
@@ -16,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.streaming.sinks import latest_per_key, read_batches, write_batch
+from tillstream.functions import epoch_millis
+from tillstream.operators.running import with_running
+from tillstream.operators.windows import with_window_bounds
+from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, write_batch
 from tillstream.streaming.stream_analytics import PROCESSED_RECORD
 
 VIEW_NAME = "processed_orders"
@@ -32,15 +37,14 @@ FROM processed_orders
 GROUP BY user_id, customer_name, customer_tier
 """
 
-# Order count and exact, unrounded revenue per category and one-minute tumbling window.
-CATEGORY_REVENUE_SQL = """
-SELECT category,
+# Order count and exact revenue (in cents) of one micro-batch's kept records, per category
+# and window; the batch is merged into the stored table by category_batch_merge.
+CATEGORY_BATCH_SQL = """
+SELECT category, window_start, window_end,
        COUNT(*) AS orders,
-       CAST(SUM(CAST(amount_after_discount AS DECIMAL(38, 2))) AS DOUBLE) AS revenue,
-       unix_millis(window.start) AS window_start,
-       unix_millis(window.end) AS window_end
-FROM processed_orders
-GROUP BY category, window(timestamp, '1 minute')
+       SUM(CAST(ROUND(amount_after_discount * 100) AS BIGINT)) AS revenue_cents
+FROM category_batch_kept
+GROUP BY category, window_start, window_end
 """
 
 # Processed orders whose net is strictly above 5.0, with their coordinates and view columns.
@@ -52,14 +56,63 @@ WHERE amount_after_discount > 5.0
 """
 
 
-def processed_view_stream(spark: SparkSession, folder: str, grace: str = "24 hours") -> DataFrame:
+def processed_view_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Processed-order records read as a stream and decoded with the ten-column view schema."""
     records = spark.readStream.schema(PROCESSED_RECORD).parquet(folder)
     parsed = F.from_json(F.col("value").cast("string"), schemas.PROCESSED_VIEW)
-    view = records.select("partition", "offset", "timestamp", parsed.alias("o")).select(
+    return records.select("partition", "offset", "timestamp", parsed.alias("o")).select(
         "partition", "offset", "timestamp", "o.*"
     )
-    return view.withWatermark("timestamp", grace)
+
+
+_CATEGORY_STATE_SCHEMA = "partition int, latest_ms long"
+_CATEGORY_TABLE_SCHEMA = "category string, window_start long, window_end long, orders long, revenue_cents long"
+
+
+def category_batch_merge(
+    batch: DataFrame, batch_id: int, out_root: str, size_seconds: int = 60, grace_seconds: int = 86_400
+) -> None:
+    """Merge one micro-batch into the category revenue table.
+
+    State carried between batches is the latest record time per log partition (one row per
+    partition), written per batch next to the table's changelog.  Everything is read from
+    batches before this one, so re-running a batch rewrites the same rows.
+    """
+    spark = batch.sparkSession
+    state_root, table_root = f"{out_root}/category_partition_latest", f"{out_root}/category_revenue_changelog"
+    earlier = F.col(BATCH_ID) < F.lit(int(batch_id))
+    prior_latest = (
+        read_batches(spark, state_root, spark.createDataFrame([], _CATEGORY_STATE_SCHEMA).schema)
+        .filter(earlier).groupBy("partition").agg(F.max("latest_ms").alias("_before_batch_ms"))
+    )
+    rows = with_window_bounds(
+        batch.select("partition", "offset", "category", "amount_after_discount", "timestamp"), size_seconds
+    )
+    r = with_running(rows, keys=["partition"], order=["offset"], prior_maxima={"_prior": F.col("timestamp")})
+    r = r.join(F.broadcast(prior_latest), "partition", "left")
+    prior_ms = F.greatest(epoch_millis("_prior"), F.col("_before_batch_ms"))
+    dropped = F.coalesce(prior_ms >= F.col("window_end") + F.lit(int(grace_seconds) * 1000), F.lit(False))
+    r.filter(~dropped).createOrReplaceTempView("category_batch_kept")
+    batch_totals = spark.sql(CATEGORY_BATCH_SQL)
+
+    stored = read_batches(spark, table_root, spark.createDataFrame([], _CATEGORY_TABLE_SCHEMA).schema)
+    previous = latest_per_key(stored.filter(earlier), ["category", "window_start"], [BATCH_ID]).select(
+        F.col("category").alias("_c"), F.col("window_start").alias("_w"),
+        F.col("orders").alias("_orders"), F.col("revenue_cents").alias("_cents"),
+    )
+    touched = batch_totals.join(
+        previous,
+        batch_totals["category"].eqNullSafe(previous["_c"]) & (batch_totals["window_start"] == previous["_w"]),
+        "left",
+    )
+    merged = touched.select(
+        "category", "window_start", "window_end",
+        (F.col("orders") + F.coalesce(F.col("_orders"), F.lit(0))).alias("orders"),
+        (F.col("revenue_cents") + F.coalesce(F.col("_cents"), F.lit(0))).alias("revenue_cents"),
+    )
+    write_batch(merged, table_root, batch_id)
+    latest = rows.groupBy("partition").agg(F.max(epoch_millis("timestamp")).alias("latest_ms"))
+    write_batch(latest, state_root, batch_id)
 
 
 def register_view(df: DataFrame, name: str = VIEW_NAME) -> None:
@@ -86,8 +139,8 @@ def start_sql_layer(
         available_now,
     ).start()
     categories = _trigger(
-        spark.sql(CATEGORY_REVENUE_SQL).writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, f"{out_root}/category_revenue_changelog", bid))
+        spark.table(VIEW_NAME).writeStream
+        .foreachBatch(lambda df, bid: category_batch_merge(df, bid, out_root))
         .option("checkpointLocation", f"{checkpoint_root}/category_revenue"),
         available_now,
     ).start()
@@ -112,8 +165,13 @@ def read_user_stats_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_category_revenue_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The category table: newest totals per (category, window), revenue unrounded."""
     changelog = read_batches(spark, f"{out_root}/category_revenue_changelog")
-    return latest_per_key(changelog, ["category", "window_start"], ["batch_id"]).drop("batch_id")
+    latest = latest_per_key(changelog, ["category", "window_start"], [BATCH_ID])
+    return latest.select(
+        "category", "orders", (F.col("revenue_cents").cast("double") / F.lit(100.0)).alias("revenue"),
+        "window_start", "window_end",
+    )
 
 
 def read_high_value_orders(spark: SparkSession, out_root: str) -> DataFrame:
