@@ -96,7 +96,14 @@ def category_batch_merge(
     batch_totals = spark.sql(CATEGORY_BATCH_SQL)
 
     stored = read_batches(spark, table_root, spark.createDataFrame([], _CATEGORY_TABLE_SCHEMA).schema)
-    previous = latest_per_key(stored.filter(earlier), ["category", "window_start"], [BATCH_ID]).select(
+    # Only the history of the windows this batch touches is ranked, not the whole changelog.
+    touched_keys = batch_totals.select(F.col("category").alias("_tc"), F.col("window_start").alias("_tw"))
+    history = stored.filter(earlier).join(
+        touched_keys,
+        stored["category"].eqNullSafe(touched_keys["_tc"]) & (stored["window_start"] == touched_keys["_tw"]),
+        "left_semi",
+    )
+    previous = latest_per_key(history, ["category", "window_start"], [BATCH_ID]).select(
         F.col("category").alias("_c"), F.col("window_start").alias("_w"),
         F.col("orders").alias("_orders"), F.col("revenue_cents").alias("_cents"),
     )
