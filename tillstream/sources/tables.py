@@ -37,14 +37,22 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
 
 
 class OrderTables:
-    """The order tables of one folder, read lazily with declared schemas."""
+    """The order tables of one folder, read with declared schemas.
+
+    Each table is listed once per instance: every plan built from one instance reads the same
+    files, so results computed together (such as the parts of a health report) come from one
+    consistent read even while new files land in the folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._read: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
 
     @property
     def order_log(self) -> DataFrame:
