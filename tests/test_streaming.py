@@ -101,7 +101,7 @@ def test_processor_routes_every_record_once(spark):
         (b"u1", b'{"order_id": 4, "user_id": "u1", "item": "x", "amount": -1.0}', "orders", 0, 1, _at(4)),
         (b"u1", good, "orders", 0, 2, _at(5)), (b"u1", good, "orders", 0, 2, _at(5)),
     ]
-    profiles = spark.createDataFrame([("u1", {"name": "Ann", "tier": "GOLD", "email": None}, 0, 0, _at(0))], schemas.PROFILE_LOG)
+    profiles = spark.createDataFrame([("u1", "Ann", "GOLD")], "user_id string, name string, tier string")
     discounts = spark.createDataFrame([("GOLD", 0.1)], schemas.TIER_DISCOUNTS)
     for lo, hi in ((0, 3), (3, 6), (6, 7)):
         spark.createDataFrame(records[lo:hi], schemas.LOG_RECORD).write.mode("append").parquet(f"{root}/in")

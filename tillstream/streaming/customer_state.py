@@ -16,8 +16,11 @@ import pandas as pd
 from tillstream.schemas import VIP_ALERT
 
 ALERT_COLUMNS = VIP_ALERT.fieldNames()
-WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "order_count", "revenue_cents"]
-WINDOW_OUTPUT_DDL = "user_id string, window_start long, window_end long, order_count long, revenue_cents long"
+WINDOW_COLUMNS = ["kind", "user_id", "window_start", "window_end", "order_count", "revenue_cents",
+                  "partition", "offset", "closed_by_ms"]
+# One output for both results: closed windows (kind 'window') and late records (kind 'late').
+WINDOW_OUTPUT_DDL = ("kind string, user_id string, window_start long, window_end long, order_count long, "
+                     "revenue_cents long, partition int, offset long, closed_by_ms long")
 WINDOW_STATE_DDL = "latest_ms long, window_start long, order_count long, revenue_cents long"
 
 
@@ -71,8 +74,9 @@ def window_function(size_ms: int = 60_000):
     """Per-user tumbling windows that close on the user's own records, with no grace.
 
     A record is late when an earlier record of the user (smaller offset) is at or after its
-    window's end; it is not counted.  A window is emitted once, when a record of the user
-    reaches its end.  State: the latest time seen and the one window that may still be open.
+    window's end; it is not counted but emitted as a 'late' row with the time that closed its
+    window.  A window is emitted once, as a 'window' row, when a record of the user reaches its
+    end.  State: the latest time seen and the one window that may still be open.
     """
 
     def track(key, chunks, state):
@@ -107,13 +111,19 @@ def window_function(size_ms: int = 60_000):
             state.update((latest, s, windows[s][0], windows[s][1]))
         else:
             state.update((latest, None, 0, 0))
+        late = ~counted
+        n_late = int(late.sum())
         yield pd.DataFrame(
             {
-                "user_id": [key[0]] * len(closed),
-                "window_start": closed,
-                "window_end": [s + size_ms for s in closed],
-                "order_count": [windows[s][0] for s in closed],
-                "revenue_cents": [windows[s][1] for s in closed],
+                "kind": ["window"] * len(closed) + ["late"] * n_late,
+                "user_id": [key[0]] * (len(closed) + n_late),
+                "window_start": closed + starts[late].tolist(),
+                "window_end": [s + size_ms for s in closed] + (starts[late] + size_ms).tolist(),
+                "order_count": [windows[s][0] for s in closed] + [None] * n_late,
+                "revenue_cents": [windows[s][1] for s in closed] + [None] * n_late,
+                "partition": [None] * len(closed) + rows["partition"].to_numpy()[late].tolist(),
+                "offset": [None] * len(closed) + rows["offset"].to_numpy()[late].tolist(),
+                "closed_by_ms": [None] * len(closed) + prior[late].tolist(),
             },
             columns=WINDOW_COLUMNS,
         )

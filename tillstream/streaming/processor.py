@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.operators import health, orders
-from tillstream.operators.profiles import latest_by_key
 from tillstream.sources import json_codec, log
 from tillstream.sources.tables import read_table_stream
 from tillstream.streaming.sinks import read_batches, write_batch
@@ -29,11 +28,11 @@ from tillstream.streaming.sinks import read_batches, write_batch
 PROCESSED_RECORD_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
 
-def process_batch(batch: DataFrame, batch_id: int, profile_log: DataFrame, discounts: DataFrame, out_root: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, discounts: DataFrame, out_root: str) -> None:
     """Decode, validate, enrich and route one micro-batch of log records."""
     routed = orders.route_orders(json_codec.decode_orders(log.distinct_records(batch))).persist()
     try:
-        processed = orders.enrich_orders(orders.valid_orders(routed), latest_by_key(profile_log), discounts)
+        processed = orders.enrich_orders(orders.valid_orders(routed), profiles, discounts)
         records = processed.select(
             "partition", "offset", "timestamp", "key",
             json_codec.encode_json(schemas.PROCESSED_COLUMNS).alias("value"),
@@ -53,7 +52,7 @@ def process_batch(batch: DataFrame, batch_id: int, profile_log: DataFrame, disco
 def start_order_processor(
     spark: SparkSession,
     log_folder: str,
-    profile_log: DataFrame,
+    profiles: DataFrame,
     discounts: DataFrame,
     out_root: str,
     checkpoint: str,
@@ -61,13 +60,16 @@ def start_order_processor(
 ) -> StreamingQuery:
     """Start the processor over the log files in ``log_folder``.
 
-    ``profile_log`` and ``discounts`` are read again for every micro-batch, so each batch is
-    enriched from the current profiles.
+    ``profiles`` is the current profile table (``user_id``, ``name``, ``tier``): the stored
+    table kept by :mod:`tillstream.streaming.profile_merge`, or the profile changelog
+    compacted with :func:`tillstream.operators.profiles.latest_by_key`.  It and ``discounts``
+    are evaluated again for every micro-batch, so each batch is enriched from the profiles
+    current at that time.
     """
     stream = read_table_stream(spark, log_folder, "order_log")
     writer = (
         stream.writeStream.queryName(f"order_processor_{abs(hash(out_root))}")
-        .foreachBatch(lambda df, bid: process_batch(df, bid, profile_log, discounts, out_root))
+        .foreachBatch(lambda df, bid: process_batch(df, bid, profiles, discounts, out_root))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
-from tillstream.functions import cents, epoch_millis, from_cents, round_cents
+from tillstream.functions import cents, epoch_millis, from_cents
 from tillstream.operators.orders import positive_orders
 from tillstream.streaming import customer_state
 from tillstream.streaming.sinks import read_batches, write_batch
@@ -84,13 +84,18 @@ def windows_query(positive: DataFrame, size_seconds: int = 60) -> DataFrame:
 def _write_windows(batch: DataFrame, batch_id: int, out_root: str) -> None:
     batch = batch.persist()
     try:
-        write_batch(batch.select("user_id", "window_start", "window_end", "order_count"),
+        closed = batch.filter(F.col("kind") == "window")
+        write_batch(closed.select("user_id", "window_start", "window_end", "order_count"),
                     f"{out_root}/order_counts", batch_id)
         write_batch(
-            batch.select("user_id", "window_start", "window_end",
-                         round_cents(from_cents("revenue_cents")).alias("total_revenue")),
+            closed.select("user_id", "window_start", "window_end", from_cents("revenue_cents").alias("total_revenue")),
             f"{out_root}/order_revenue", batch_id,
         )
+        late = batch.filter(F.col("kind") == "late").select(
+            "partition", "offset", "user_id",
+            F.timestamp_millis("closed_by_ms").alias("closed_by"), "window_start", "window_end",
+        )
+        write_batch(late, f"{out_root}/late_orders", batch_id)
     finally:
         batch.unpersist()
 
@@ -157,5 +162,6 @@ def read_alerts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_window_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """``order_counts`` or ``order_revenue``, one row per (user, window)."""
+    """``order_counts`` or ``order_revenue`` (one row per closed user window), or
+    ``late_orders`` (one row per record that arrived after its window closed)."""
     return read_batches(spark, f"{out_root}/{name}").drop("batch_id")
