@@ -128,3 +128,31 @@ def test_user_stats_changelog_upserts(spark):
     assert table == {"a": (6, sum(1.25 * (i + 1) for i in range(9) if i % 3)), "b": (3, sum(1.25 * (i + 1) for i in range(9) if not i % 3))}
     high = sql_layer.read_high_value_orders(spark, f"{root}/out").collect()
     assert sorted(r.offset for r in high) == [4, 5, 6, 7, 8]
+
+
+def test_compacted_profile_table_reads_the_same_and_keeps_merging(spark):
+    from tillstream.streaming.sinks import compact_changelog
+
+    root = new_run_folder(spark, "compact-test")
+    p = {"name": "Ann", "tier": "GOLD", "email": None}
+    pieces = [
+        [("a", p, 0, 0, _at(1)), ("b", p, 0, 1, _at(2))],
+        [("a", {**p, "tier": "SILVER"}, 0, 2, _at(3)), ("b", None, 0, 3, _at(4))],
+        [("c", p, 0, 4, _at(5))],
+        [("a", None, 0, 5, _at(6)), ("b", {**p, "name": "Bo"}, 0, 6, _at(7))],
+    ]
+
+    def run(piece):
+        spark.createDataFrame(piece, schemas.PROFILE_LOG).write.mode("append").parquet(f"{root}/in")
+        run_until_caught_up(profile_merge.start_profile_merge(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt"))
+
+    def table():
+        return sorted(tuple(r) for r in profile_merge.read_profile_table(spark, f"{root}/table").collect())
+
+    for piece in pieces[:3]:
+        run(piece)
+    before = table()
+    compact_changelog(spark, f"{root}/table", ["user_id"], ["batch_id", "offset", "partition"], through_batch=1)
+    assert table() == before
+    run(pieces[3])
+    assert [(r[0], r[1], r[2]) for r in table()] == [("b", "Bo", "GOLD"), ("c", "Ann", "GOLD")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.tables import read_table_stream
-from tillstream.streaming.sinks import latest_per_key, read_batches, write_batch
+from tillstream.streaming.sinks import latest_per_key, read_changes, write_batch
 
 TABLE_COLUMNS = ["user_id", "name", "tier", "email", "partition", "offset", "timestamp"]
 
@@ -48,6 +48,6 @@ def start_profile_merge(
 
 def read_profile_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored profile table: newest change per user by (batch, offset, partition), deletes removed."""
-    changes = read_batches(spark, table_root)
+    changes = read_changes(spark, table_root)
     current = latest_per_key(changes, ["user_id"], ["batch_id", "offset", "partition"])
     return current.filter(~F.col("deleted")).select(*TABLE_COLUMNS)

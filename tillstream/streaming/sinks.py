@@ -3,6 +3,10 @@
 A micro-batch writes its rows to ``<root>/batch_id=<id>``, replacing that folder, so a batch
 re-run after a failure leaves the output unchanged.  Readers see the union of the batch
 folders, or, for tables kept as a changelog, the newest row per key (merge on read).
+
+A changelog can be compacted: the newest row per key through some batch is written once to
+``<root>_snapshots/snapshot_through=<id>``, and readers then take that snapshot plus the
+batches after it, so reading a long-running table does not mean reading its whole history.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_ID = "batch_id"
+SNAPSHOT_THROUGH = "snapshot_through"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -35,6 +40,30 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | None = Non
         return empty.withColumn(BATCH_ID, F.lit(None).cast("long"))
 
 
+def read_changes(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The changelog rows that still matter: the newest snapshot and the batches after it."""
+    batches = read_batches(spark, root, schema)
+    try:
+        snapshots = spark.read.parquet(f"{root}_snapshots")
+    except AnalysisException:
+        return batches
+    through = snapshots.agg(F.max(SNAPSHOT_THROUGH)).first()[0]
+    base = snapshots.filter(F.col(SNAPSHOT_THROUGH) == through).drop(SNAPSHOT_THROUGH)
+    return base.unionByName(batches.filter(F.col(BATCH_ID) > through))
+
+
+def compact_changelog(spark: SparkSession, root: str, keys: list[str], order: list[str], through_batch: int) -> None:
+    """Write the newest row per key over the batches up to ``through_batch`` as a snapshot.
+
+    Compact only batches the writing query has committed; a batch that may still be replayed
+    must stay after the snapshot.  Nothing is deleted: older batch folders are simply no longer
+    read.
+    """
+    changes = read_changes(spark, root).filter(F.col(BATCH_ID) <= int(through_batch))
+    snapshot = latest_per_key(changes, keys, order)
+    snapshot.write.mode("overwrite").parquet(f"{root}_snapshots/{SNAPSHOT_THROUGH}={int(through_batch)}")
+
+
 def latest_per_key(changelog: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Newest row per key of a changelog, by ``order`` (the greatest wins).
 

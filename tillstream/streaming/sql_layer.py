@@ -21,7 +21,7 @@ from tillstream import schemas
 from tillstream.functions import epoch_millis
 from tillstream.operators.running import with_running
 from tillstream.operators.windows import with_window_bounds
-from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, write_batch
+from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, read_changes, write_batch
 from tillstream.streaming.stream_analytics import PROCESSED_RECORD
 
 VIEW_NAME = "processed_orders"
@@ -95,7 +95,7 @@ def category_batch_merge(
     r.filter(~dropped).createOrReplaceTempView("category_batch_kept")
     batch_totals = spark.sql(CATEGORY_BATCH_SQL)
 
-    stored = read_batches(spark, table_root, spark.createDataFrame([], _CATEGORY_TABLE_SCHEMA).schema)
+    stored = read_changes(spark, table_root, spark.createDataFrame([], _CATEGORY_TABLE_SCHEMA).schema)
     # Only the history of the windows this batch touches is ranked, not the whole changelog.
     touched_keys = batch_totals.select(F.col("category").alias("_tc"), F.col("window_start").alias("_tw"))
     history = stored.filter(earlier).join(
@@ -167,13 +167,13 @@ def read_user_stats_changelog(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_user_stats_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The upserted user statistics table: the newest update per (user, name, tier)."""
-    changelog = read_user_stats_changelog(spark, out_root)
+    changelog = read_changes(spark, f"{out_root}/user_stats_changelog", schemas.USER_STATS)
     return latest_per_key(changelog, schemas.USER_STATS_KEY, ["batch_id"]).drop("batch_id")
 
 
 def read_category_revenue_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The category table: newest totals per (category, window), revenue unrounded."""
-    changelog = read_batches(spark, f"{out_root}/category_revenue_changelog")
+    changelog = read_changes(spark, f"{out_root}/category_revenue_changelog")
     latest = latest_per_key(changelog, ["category", "window_start"], [BATCH_ID])
     return latest.select(
         "category", "orders", (F.col("revenue_cents").cast("double") / F.lit(100.0)).alias("revenue"),
