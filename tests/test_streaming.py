@@ -156,3 +156,21 @@ def test_compacted_profile_table_reads_the_same_and_keeps_merging(spark):
     assert table() == before
     run(pieces[3])
     assert [(r[0], r[1], r[2]) for r in table()] == [("b", "Bo", "GOLD"), ("c", "Ann", "GOLD")]
+
+
+def test_log_read_as_a_stream_gives_the_scan(spark, small_tables):
+    from tillstream.sources import log
+    from tillstream.sources.tables import read_table
+
+    root = new_run_folder(spark, "log-stream-test")
+    table = read_table(spark, small_tables, "order_log")
+    for lo, hi in ((0, 100), (100, 250), (250, 10**12)):
+        table.filter((F.col("offset") >= lo) & (F.col("offset") < hi)).write.mode("append").parquet(f"{root}/in")
+    q = (log.scan_log_stream(spark, f"{root}/in", max_files_per_trigger=2).writeStream.format("parquet")
+         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+    run_until_caught_up(q)
+    streamed = log.scan_log(spark.read.schema(schemas.LOG_RECORD).parquet(f"{root}/out"))
+    def records(df):
+        return sorted(map(repr, map(tuple, df.collect())))
+
+    assert records(streamed) == records(log.scan_log(table))

@@ -18,6 +18,7 @@ from tillstream.operators import analytics, health, orders, profiles, windows
 from tillstream.plans.pipeline import DEFAULT_AS_OF, OrderPipeline
 from tillstream.plans.workspace import new_run_folder
 from tillstream.sources import avro, json_codec, log, publish
+from tillstream.streaming import processor
 
 
 def _p(spark: SparkSession, tables_dir: str) -> OrderPipeline:
@@ -104,20 +105,42 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.validate_orders(_p(spark, tables_dir).decoded).select("partition", "offset", "error_message")
 
 
+def _process_log(spark: SparkSession, tables_dir: str) -> str:
+    """Run the order processor over the whole log table; returns its output folder."""
+    p = _p(spark, tables_dir)
+    out = new_run_folder(spark, "order_processor")
+    processor.process_table(spark, p.tables.order_log, p.current_profiles, p.tables.tier_discounts, out)
+    return out
+
+
 def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record's outcome: processed or dead letter, with the message."""
-    return _p(spark, tables_dir).routed.select("partition", "offset", "outcome", "error_message")
+    """Each record's outcome, read back from the processed and dead-letter outputs written by
+    the processor: 'processed' with a null message, or 'dead_letter' with its message."""
+    out = _process_log(spark, tables_dir)
+    processed = processor.read_processed_records(spark, out).select(
+        "partition", "offset", F.lit(orders.PROCESSED).alias("outcome"), F.lit(None).cast("string").alias("error_message")
+    )
+    dead = processor.read_dead_letters(spark, out).select(
+        F.col("original_partition").alias("partition"), F.col("original_offset").alias("offset"),
+        F.lit(orders.DEAD_LETTER).alias("outcome"), "error_message",
+    )
+    return processed.unionByName(dead)
 
 
 def dead_letter_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-field dead letter of each rejected record."""
-    return _p(spark, tables_dir).dead_letters
+    """The seven-field dead letters written (keyed by the original key) by the processor."""
+    out = _process_log(spark, tables_dir)
+    return processor.read_dead_letters(spark, out).select(*schemas.DEAD_LETTER.fieldNames())
 
 
 def quarantine_undecodable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dead letters of the records whose payload does not decode."""
-    d = _p(spark, tables_dir).dead_letters
-    return d.filter(F.col("error_message") == orders.UNDECODABLE).drop("failed_at")
+    """Dead letters of the records whose payload does not decode, as written to the
+    dead-letter output."""
+    out = _process_log(spark, tables_dir)
+    d = processor.read_dead_letters(spark, out)
+    return d.filter(F.col("error_message") == orders.UNDECODABLE).select(
+        *[c for c in schemas.DEAD_LETTER.fieldNames() if c != "failed_at"]
+    )
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,17 @@ def scan_log(log: DataFrame) -> DataFrame:
     return distinct_records(log).select(*schemas.LOG_RECORD.fieldNames())
 
 
+def scan_log_stream(spark, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log files of ``folder`` as a stream, from the earliest file, with the declared schema.
+
+    Replayed copies travel as they are; they collapse when the output is read back through
+    :func:`scan_log`, which keeps the stream free of an ever-growing de-duplication state.
+    """
+    from tillstream.sources.tables import read_table_stream
+
+    return read_table_stream(spark, folder, "order_log", max_files_per_trigger)
+
+
 def retained(log: DataFrame, as_of: Column | str, horizon: str, time_column: str = "timestamp") -> DataFrame:
     """Records whose time is at or after ``as_of - horizon`` (time-based log retention).
 

@@ -76,6 +76,12 @@ def start_order_processor(
     return writer.start()
 
 
+def process_table(spark: SparkSession, log_table: DataFrame, profiles: DataFrame, discounts: DataFrame, out_root: str) -> None:
+    """The processor as a batch job: the whole log table is processed as one batch (id 0),
+    writing the same outputs a stream writes."""
+    process_batch(log_table, 0, profiles, discounts, out_root)
+
+
 def read_processed_records(spark: SparkSession, out_root: str) -> DataFrame:
     """The processed output's records, one per source record."""
     return read_batches(spark, f"{out_root}/processed").dropDuplicates(["partition", "offset"]).select(

@@ -140,19 +140,19 @@ def start_sql_layer(
     """Register the view and start the three persistent queries."""
     register_view(processed_view_stream(spark, processed_folder))
     stats = _trigger(
-        spark.sql(USER_STATS_SQL).writeStream.outputMode("update")
+        spark.sql(USER_STATS_SQL).writeStream.queryName("user_lifetime_stats").outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, f"{out_root}/user_stats_changelog", bid))
         .option("checkpointLocation", f"{checkpoint_root}/user_stats"),
         available_now,
     ).start()
     categories = _trigger(
-        spark.table(VIEW_NAME).writeStream
+        spark.table(VIEW_NAME).writeStream.queryName("category_revenue")
         .foreachBatch(lambda df, bid: category_batch_merge(df, bid, out_root))
         .option("checkpointLocation", f"{checkpoint_root}/category_revenue"),
         available_now,
     ).start()
     high_value = _trigger(
-        spark.sql(HIGH_VALUE_SQL).writeStream.format("parquet").outputMode("append")
+        spark.sql(HIGH_VALUE_SQL).writeStream.queryName("high_value_orders").format("parquet").outputMode("append")
         .option("path", f"{out_root}/high_value_orders")
         .option("checkpointLocation", f"{checkpoint_root}/high_value_orders"),
         available_now,
