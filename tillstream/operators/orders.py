@@ -57,9 +57,13 @@ def route_orders(decoded: DataFrame) -> DataFrame:
     )
 
 
-def dead_letter_records(routed: DataFrame, failed_at: Column | None = None) -> DataFrame:
-    """The seven-field dead letter of every rejected record; the payload is not kept."""
+def dead_letter_records(routed: DataFrame, failed_at: Column | None = None, with_key: bool = False) -> DataFrame:
+    """The seven-field dead letter of every rejected record; the payload is not kept.
+
+    ``with_key`` also keeps the original key bytes, to write the dead letter keyed by them.
+    """
     failed_at = failed_at if failed_at is not None else wall_clock_text()
+    key = [F.col("key")] if with_key else []
     return routed.filter(F.col("outcome") == DEAD_LETTER).select(
         F.col("topic").alias("original_topic"),
         F.col("partition").alias("original_partition"),
@@ -68,6 +72,7 @@ def dead_letter_records(routed: DataFrame, failed_at: Column | None = None) -> D
         F.lit(ERROR_TYPE).alias("error_type"),
         F.col("error_message"),
         failed_at.alias("failed_at"),
+        *key,
     )
 
 

@@ -38,12 +38,7 @@ def process_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, discount
             json_codec.encode_json(schemas.PROCESSED_COLUMNS).alias("value"),
         )
         write_batch(records, f"{out_root}/processed", batch_id)
-        dead = orders.dead_letter_records(routed).join(
-            routed.select(F.col("partition").alias("original_partition"),
-                          F.col("offset").alias("original_offset"), "key"),
-            ["original_partition", "original_offset"],
-        )
-        write_batch(dead, f"{out_root}/dead_letters", batch_id)
+        write_batch(orders.dead_letter_records(routed, with_key=True), f"{out_root}/dead_letters", batch_id)
         write_batch(health.outcome_counters(routed), f"{out_root}/counters", batch_id)
     finally:
         routed.unpersist()
