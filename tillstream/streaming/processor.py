@@ -52,6 +52,7 @@ def start_order_processor(
     out_root: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the processor over the log files in ``log_folder``.
 
@@ -61,7 +62,7 @@ def start_order_processor(
     are evaluated again for every micro-batch, so each batch is enriched from the profiles
     current at that time.
     """
-    stream = read_table_stream(spark, log_folder, "order_log")
+    stream = read_table_stream(spark, log_folder, "order_log", max_files_per_trigger)
     writer = (
         stream.writeStream.queryName(f"order_processor_{abs(hash(out_root))}")
         .foreachBatch(lambda df, bid: process_batch(df, bid, profiles, discounts, out_root))

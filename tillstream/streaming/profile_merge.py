@@ -34,10 +34,15 @@ def batch_changes(batch: DataFrame) -> DataFrame:
 
 
 def start_profile_merge(
-    spark: SparkSession, profile_folder: str, table_root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    profile_folder: str,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge the profile changelog files arriving in ``profile_folder`` into the table."""
-    stream = read_table_stream(spark, profile_folder, "profile_log")
+    stream = read_table_stream(spark, profile_folder, "profile_log", max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: write_batch(batch_changes(df), table_root, bid))
         .option("checkpointLocation", checkpoint)

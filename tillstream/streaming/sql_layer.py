@@ -22,7 +22,7 @@ from tillstream.functions import epoch_millis
 from tillstream.operators.running import with_running
 from tillstream.operators.windows import with_window_bounds
 from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, read_changes, write_batch
-from tillstream.streaming.stream_analytics import PROCESSED_RECORD
+from tillstream.streaming.stream_analytics import PROCESSED_RECORD, bounded_reader
 
 VIEW_NAME = "processed_orders"
 
@@ -56,9 +56,9 @@ WHERE amount_after_discount > 5.0
 """
 
 
-def processed_view_stream(spark: SparkSession, folder: str) -> DataFrame:
+def processed_view_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processed-order records read as a stream and decoded with the ten-column view schema."""
-    records = spark.readStream.schema(PROCESSED_RECORD).parquet(folder)
+    records = bounded_reader(spark, PROCESSED_RECORD, max_files_per_trigger).parquet(folder)
     parsed = F.from_json(F.col("value").cast("string"), schemas.PROCESSED_VIEW)
     return records.select("partition", "offset", "timestamp", parsed.alias("o")).select(
         "partition", "offset", "timestamp", "o.*"
@@ -136,9 +136,10 @@ def start_sql_layer(
     out_root: str,
     checkpoint_root: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Register the view and start the three persistent queries."""
-    register_view(processed_view_stream(spark, processed_folder))
+    register_view(processed_view_stream(spark, processed_folder, max_files_per_trigger))
     stats = _trigger(
         spark.sql(USER_STATS_SQL).writeStream.queryName("user_lifetime_stats").outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, f"{out_root}/user_stats_changelog", bid))

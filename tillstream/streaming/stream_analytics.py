@@ -38,9 +38,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     )
 
 
-def read_processed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def bounded_reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    """A file stream reader; ``max_files_per_trigger`` bounds each micro-batch.
+
+    Bound the batches when a backlog may be large: per-customer state functions see all of a
+    customer's rows of one batch at once.  Files should each hold a contiguous offset range
+    of a log partition and land in order, so that log order holds across batches.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader
+
+
+def read_processed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processed-order records (coordinates, timestamp, key, JSON value) as a typed stream."""
-    records = spark.readStream.schema(PROCESSED_RECORD).parquet(folder)
+    records = bounded_reader(spark, PROCESSED_RECORD, max_files_per_trigger).parquet(folder)
     parsed = F.from_json(F.col("value").cast("string"), schemas.PROCESSED_ORDER)
     return records.select("partition", "offset", "timestamp", parsed.alias("o")).select(
         "partition", "offset", "timestamp", "o.*"
@@ -108,10 +121,11 @@ def start_stream_analytics(
     threshold: float = 50.0,
     size_seconds: int = 60,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the alert and window queries over the processed-order records in a folder."""
     use_rocksdb_state(spark)
-    positive = positive_stream(read_processed_stream(spark, processed_folder))
+    positive = positive_stream(read_processed_stream(spark, processed_folder, max_files_per_trigger))
 
     def trigger(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -138,13 +152,14 @@ def start_vip_alerts(
     checkpoint: str,
     threshold: float = 50.0,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The VIP alert alone, over a folder of positive orders
     (``partition, offset, user_id, customer_name, amount_after_discount``)."""
     use_rocksdb_state(spark)
     schema = "partition int, offset long, user_id string, customer_name string, customer_tier string, " \
              "amount_after_discount double, timestamp timestamp"
-    rows = spark.readStream.schema(schema).parquet(positive_folder).select(
+    rows = bounded_reader(spark, schema, max_files_per_trigger).parquet(positive_folder).select(
         "partition", "offset", "user_id", "customer_name", cents("amount_after_discount").alias("cents")
     )
     writer = (
