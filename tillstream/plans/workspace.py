@@ -1,25 +1,29 @@
-"""Where jobs that write (Avro export, keyed log, stream sinks and checkpoints) put files.
+"""Where jobs that write (Avro export, keyed log, stream sinks and checkpoints, the processed
+order table) put files.
 
-Output goes under the session's checkpoint directory (``spark.checkpoint.dir``), a folder
-every executor can reach.  Each run takes a fresh, uniquely named folder beneath it.
+Output goes under the session's checkpoint directory (``spark.checkpoint.dir``), a folder every
+executor can reach.  Each run takes a fresh, uniquely named folder beneath it.  Only a session
+running in local mode, where the machine's own disk is the shared disk, gets a scratch
+checkpoint directory when none is set; on a cluster an unset directory is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory; an error if none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint directory."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
+        root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        raise RuntimeError("no checkpoint directory: set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
