@@ -9,7 +9,17 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tillstream.functions import decimal_text, discounted, epoch_millis, iso_utc_text, key_text, round_cents, window_start_ms
+from tillstream.functions import (
+    decimal_text,
+    discounted,
+    epoch_millis,
+    iso_utc_text,
+    key_text,
+    round_cents,
+    window_start_ms,
+    with_discounted,
+    with_round_cents,
+)
 
 
 def _doubles():
@@ -29,9 +39,10 @@ def test_round_cents_matches_python_round(spark):
     values = _doubles()
     df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),), (float("inf"),), (float("-inf"),)],
                                StructType([StructField("x", DoubleType())]))
-    rows = df.select("x", round_cents("x").alias("r")).collect()
+    rows = with_round_cents(df, "x", "staged").select("x", round_cents("x").alias("r"), "staged").collect()
     bad = []
     for r in rows:
+        assert r.r == r.staged or (r.r != r.r and r.staged != r.staged) or (r.r is None and r.staged is None), r
         if r.x is None:
             assert r.r is None
         elif math.isnan(r.x):
@@ -45,8 +56,8 @@ def test_round_cents_matches_python_round(spark):
 
 def test_discounted_uses_one_minus_discount_first(spark):
     df = spark.createDataFrame([(a, d) for a in (4.5, 5.5, 2.75, 3.25, 3.75, 6.0, 0.004, 965576.17) for d in (0.0, 0.1, 0.2, 0.3)], "a double, d double")
-    for r in df.select("a", "d", discounted("a", "d").alias("n")).collect():
-        assert r.n == round(r.a * (1 - r.d), 2)
+    for r in with_discounted(df, "a", "d", "staged").select("a", "d", discounted("a", "d").alias("n"), "staged").collect():
+        assert r.n == round(r.a * (1 - r.d), 2) == r.staged
 
 
 def test_decimal_text_is_shortest_repr(spark):

@@ -3,7 +3,15 @@
 All are built from Spark's own expressions, so they run inside whole-stage code generation.
 """
 
-from tillstream.functions.money import cents, discounted, exact_money_sum, from_cents, round_cents
+from tillstream.functions.money import (
+    cents,
+    discounted,
+    exact_money_sum,
+    from_cents,
+    round_cents,
+    with_discounted,
+    with_round_cents,
+)
 from tillstream.functions.text import decimal_text, key_text
 from tillstream.functions.clock import epoch_millis, iso_utc_text, wall_clock_text, window_start_ms
 
@@ -19,4 +27,6 @@ __all__ = [
     "round_cents",
     "wall_clock_text",
     "window_start_ms",
+    "with_discounted",
+    "with_round_cents",
 ]

@@ -9,7 +9,7 @@ uses Dekker's split of a double into two halves whose products by 100 are exact
 arithmetic inside generated code.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**27 + 1: multiplying by it splits a double into two 26-bit halves (Dekker).
@@ -58,6 +58,50 @@ def round_cents(x) -> Column:
     )
 
 
+def with_round_cents(df: DataFrame, x, out: str) -> DataFrame:
+    """Add column ``out``: ``x`` rounded to cents exactly as :func:`round_cents` does.
+
+    This is the form for large inputs.  Each intermediate value is its own projection; the
+    optimizer keeps those apart because each is read more than once, so every value is computed
+    once per row inside one generated stage (the one-expression form repeats terms inside its
+    branches).  Magnitudes from 2**45 up are split into a whole part and a fraction first, so
+    one pipeline serves every finite value.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    t = f"_{out}_r"
+    a, base, r, c, hi, n, d = (f"{t}{i}" for i in range(7))
+    big = F.col(a) >= F.lit(_DIRECT_LIMIT)
+    staged = (
+        df.withColumn(f"{t}x", x)
+        .withColumn(a, F.abs(F.col(f"{t}x")))
+        .withColumn(base, F.when(big, F.floor(F.col(a)).cast("double")).otherwise(F.lit(0.0)))
+        .withColumn(r, F.col(a) - F.col(base))
+        .withColumn(c, F.col(r) * F.lit(_SPLITTER))
+        .withColumn(hi, F.col(c) - (F.col(c) - F.col(r)))
+        .withColumn(n, F.floor(F.col(r) * F.lit(100.0)))
+        .withColumn(
+            d,
+            (F.col(hi) * F.lit(100.0) - (F.col(n) + F.lit(0.5))) + (F.col(r) - F.col(hi)) * F.lit(100.0),
+        )
+    )
+    nc, dc = F.col(n), F.col(d)
+    whole_cents = F.when(dc > 0, nc + 1).when(dc < 0, nc).otherwise(nc + F.pmod(nc, F.lit(2)))
+    magnitude = F.col(base) + whole_cents / F.lit(100.0)
+    xc, ac = F.col(f"{t}x"), F.col(a)
+    result = (
+        F.when(xc.isNull(), F.lit(None).cast("double"))
+        .when(F.isnan(xc) | (ac >= F.lit(_INTEGRAL_LIMIT)), xc)
+        .when(xc < 0, -magnitude)
+        .otherwise(magnitude)
+    )
+    return staged.withColumn(out, result).drop(f"{t}x", a, base, r, c, hi, n, d)
+
+
+def with_discounted(df: DataFrame, amount: str, discount: str, out: str) -> DataFrame:
+    """Add column ``out``: ``amount * (1 - discount)`` rounded to cents (staged form)."""
+    return with_round_cents(df, F.col(amount) * (F.lit(1.0) - F.col(discount)), out)
+
+
 def discounted(amount, discount) -> Column:
     """Net amount: ``amount * (1 - discount)`` in double arithmetic, rounded to cents."""
     amount = F.col(amount) if isinstance(amount, str) else amount

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions import cents, exact_money_sum, from_cents, round_cents, wall_clock_text
+from tillstream.functions import cents, exact_money_sum, from_cents, wall_clock_text
 from tillstream.operators.running import DEFAULT_CHUNK_SPAN, with_running
 
 VIP_ALERT_TYPE = "VIP_THRESHOLD"
@@ -84,7 +84,8 @@ def vip_alerts(running: DataFrame, threshold: float = 50.0, detected_at: Column
     """One alert per user, on the order whose running spend first exceeds ``threshold``.
 
     Nets are positive, so running spend only grows: the first crossing is the one row
-    where the spend passes the threshold and the spend before it did not.
+    where the spend passes the threshold and the spend before it did not.  ``lifetime`` is
+    that spend, already a whole number of cents, so rounding it to cents changes nothing.
     """
     detected_at = detected_at if detected_at is not None else wall_clock_text()
     t = F.lit(float(threshold))
@@ -93,7 +94,7 @@ def vip_alerts(running: DataFrame, threshold: float = 50.0, detected_at: Column
         F.lit(VIP_ALERT_TYPE).alias("alert_type"),
         "user_id",
         F.col("customer_name").alias("name"),
-        round_cents("running_spend").alias("lifetime"),
+        F.col("running_spend").alias("lifetime"),
         detected_at.alias("detected_at"),
         "partition",
         "offset",

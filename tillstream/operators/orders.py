@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions import decimal_text, discounted, wall_clock_text
+from tillstream.functions import decimal_text, wall_clock_text, with_discounted
 from tillstream.operators.joins import lookup_join
 
 UNDECODABLE = "Undecodable payload"
@@ -120,7 +120,9 @@ def enrich_orders(valid: DataFrame, profiles: DataFrame, discounts: DataFrame, p
     binary value.  ``processed_at`` defaults to the query's wall clock.
     """
     processed_at = processed_at if processed_at is not None else wall_clock_text()
-    enriched = tier_discount_lookup(profile_lookup(valid, profiles), discounts)
+    enriched = with_discounted(
+        tier_discount_lookup(profile_lookup(valid, profiles), discounts), "amount", "discount", "amount_after_discount"
+    )
     return enriched.select(
         "topic",
         "partition",
@@ -131,7 +133,7 @@ def enrich_orders(valid: DataFrame, profiles: DataFrame, discounts: DataFrame, p
         "customer_name",
         "customer_tier",
         "discount",
-        discounted("amount", "discount").alias("amount_after_discount"),
+        "amount_after_discount",
         processed_at.alias("processed_at"),
         F.lit(PROCESSOR_VERSION).alias("processor_version"),
     )
@@ -140,8 +142,9 @@ def enrich_orders(valid: DataFrame, profiles: DataFrame, discounts: DataFrame, p
 def discount_variants(valid: DataFrame, rates=(0.10, 0.20)) -> DataFrame:
     """Each valid order once per discount rate, with its rounded net amount."""
     rate = F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("discount")
-    return valid.select("partition", "offset", "amount", rate).select(
-        "partition", "offset", "discount", "amount", discounted("amount", "discount").alias("amount_after_discount")
+    rows = valid.select("partition", "offset", "amount", rate)
+    return with_discounted(rows, "amount", "discount", "amount_after_discount").select(
+        "partition", "offset", "discount", "amount", "amount_after_discount"
     )
 
 

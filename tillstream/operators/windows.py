@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import cents, epoch_millis, exact_money_sum, from_cents, round_cents, window_start_ms
+from tillstream.functions import cents, epoch_millis, exact_money_sum, from_cents, window_start_ms
 from tillstream.operators.running import DEFAULT_CHUNK_SPAN, with_running
 
 
@@ -54,7 +54,7 @@ def per_user_window_results(records: DataFrame) -> DataFrame:
 
     A window is closed once some record of its user is at or after its end; open windows
     are withheld (they are not final yet), and windows without a counted record give no
-    row.  Revenue is the exact sum, rounded to cents.
+    row.  Revenue is the exact sum of whole-cent nets, so it is already rounded to cents.
     """
     counted = ~F.col("late")
     per_window = records.groupBy("user_id", "window_start", "window_end").agg(
@@ -71,7 +71,7 @@ def per_user_window_results(records: DataFrame) -> DataFrame:
         "window_start",
         "window_end",
         "order_count",
-        round_cents(from_cents("_revenue_cents")).alias("total_revenue"),
+        from_cents("_revenue_cents").alias("total_revenue"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions import epoch_millis, iso_utc_text, round_cents, window_start_ms
+from tillstream.functions import iso_utc_text, window_start_ms, with_round_cents
 from tillstream.operators import analytics, health, orders, profiles, windows
 from tillstream.plans.pipeline import DEFAULT_AS_OF, OrderPipeline
 from tillstream.plans.workspace import new_run_folder
@@ -284,7 +284,7 @@ def category_revenue(spark: SparkSession, tables_dir: str, size_seconds: int = 6
 def round_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``events.value`` rounded to cents on its exact binary value, ties to even."""
     events = spark.read.parquet(f"{tables_dir.rstrip('/')}/events.parquet").select("event_id", "value")
-    return events.select("event_id", "value", round_cents("value").alias("rounded"))
+    return with_round_cents(events, "value", "rounded")
 
 
 # -- health ----------------------------------------------------------------------------------
