@@ -84,6 +84,41 @@ def dlq_depth(dead_letters: DataFrame, as_of, horizon_seconds: int = 7 * 86_400)
     return kept.agg(F.count(F.lit(1)).cast("long").alias("dlq_depth"))
 
 
+def dlq_depth_by_partition(dead_letters: DataFrame, as_of, horizon_seconds: int = 7 * 86_400) -> DataFrame:
+    """Per log partition with dead letters: the first retained dead letter's offset and how many
+    are retained from it on (0 and a null offset when none is), and how many there are in all.
+
+    Shows where rejects concentrate; the retained counts sum to :func:`dlq_depth`.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+    cutoff = as_of_col - F.make_dt_interval(secs=F.lit(int(horizon_seconds)))
+    first_kept = dead_letters.groupBy("partition").agg(
+        F.min(F.when(F.col("timestamp") >= cutoff, F.col("offset"))).alias("first_retained_offset")
+    )
+    joined = dead_letters.join(first_kept, "partition", "inner")
+    return joined.groupBy("partition", "first_retained_offset").agg(
+        F.count_if(F.col("offset") >= F.col("first_retained_offset")).alias("retained"),
+        F.count(F.lit(1)).alias("dead_letters"),
+    )
+
+
+def stale_consumer_groups(subscriptions: DataFrame, commits: DataFrame, as_of, max_age_seconds: int = 3600) -> DataFrame:
+    """Subscribed (group, topic) pairs whose newest commit is older than ``max_age_seconds`` at
+    ``as_of``, or that never committed: a consumer that has stopped moving.
+
+    ``last_commit_at`` is null and ``age_seconds`` null for a group that never committed.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+    last = commits.filter(F.col("committed_at") <= as_of_col).groupBy("group_id", "topic").agg(
+        F.max("committed_at").alias("last_commit_at")
+    )
+    joined = subscriptions.join(last, ["group_id", "topic"], "left")
+    age = (F.unix_micros(as_of_col) - F.unix_micros(F.col("last_commit_at"))) / F.lit(1_000_000)
+    return joined.select(
+        "group_id", "topic", "last_commit_at", age.cast("long").alias("age_seconds")
+    ).filter(F.col("last_commit_at").isNull() | (F.col("age_seconds") > F.lit(int(max_age_seconds))))
+
+
 def dead_letter_summary(dead_letters: DataFrame) -> DataFrame:
     """Dead letters per error type and message."""
     return dead_letters.groupBy("error_type", "error_message").agg(F.count(F.lit(1)).alias("records"))

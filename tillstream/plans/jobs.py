@@ -314,6 +314,17 @@ def dlq_depth(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
     return _p(spark, tables_dir).dlq_depth(as_of, horizon_seconds)
 
 
+def dlq_depth_by_partition(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
+    """Retained dead letters per log partition, with the first retained offset."""
+    return _p(spark, tables_dir).dlq_depth_by_partition(as_of, horizon_seconds)
+
+
+def stale_consumer_groups(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, max_age_seconds: int = 3600) -> DataFrame:
+    """Subscribed groups whose newest commit is more than an hour old at ``as_of``, or missing."""
+    t = _p(spark, tables_dir).tables
+    return health.stale_consumer_groups(t.group_subscriptions, t.offset_commits, as_of, max_age_seconds)
+
+
 HealthReport = namedtuple("HealthReport", ["lag_status", "dlq_depth", "user_stats_snapshot"])
 
 

@@ -120,5 +120,9 @@ class OrderPipeline:
         dead = self.routed.filter(F.col("outcome") == orders.DEAD_LETTER).select("partition", "offset", "timestamp")
         return health.dlq_depth(dead, as_of, horizon_seconds)
 
+    def dlq_depth_by_partition(self, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
+        dead = self.routed.filter(F.col("outcome") == orders.DEAD_LETTER).select("partition", "offset", "timestamp")
+        return health.dlq_depth_by_partition(dead, as_of, horizon_seconds)
+
     def view_columns(self, df: DataFrame) -> DataFrame:
         return df.select("partition", "offset", *schemas.VIEW_COLUMNS)
