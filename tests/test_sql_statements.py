@@ -30,6 +30,14 @@ def bag(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+@pytest.fixture(scope="module", params=["raw-first", "narrow"])
+def dedup_mode(request, spark):
+    """Both places where replayed copies can be removed must give the same rows."""
+    spark.conf.set("tillstream.dedup.narrow", "true" if request.param == "narrow" else "false")
+    yield request.param
+    spark.conf.unset("tillstream.dedup.narrow")
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
@@ -48,7 +56,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sql.available())
-def test_sql_matches_job(spark, folder, duck, name):
+def test_sql_matches_job(spark, dedup_mode, folder, duck, name):
     want = duck.sql(sql.sql_text(name)).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
     assert bag(got) == bag(want)

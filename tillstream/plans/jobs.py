@@ -34,8 +34,9 @@ def log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order columns of every record that decodes, with key text and coordinates."""
-    d = _p(spark, tables_dir).decoded
-    return d.filter("decoded").select("partition", "offset", *schemas.ORDER_COLUMNS, "key_text", "timestamp")
+    p = _p(spark, tables_dir)
+    rows = p.decoded.filter("decoded").select("topic", "partition", "offset", *schemas.ORDER_COLUMNS, "key_text", "timestamp")
+    return p.unique(rows).drop("topic")
 
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def _exportable_orders(p: OrderPipeline) -> DataFrame:
     cond = F.col("decoded")
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return p.decoded.filter(cond).select(*schemas.ORDER_COLUMNS)
+    rows = p.decoded.filter(cond).select(*schemas.LOG_COORDINATES, *schemas.ORDER_COLUMNS)
+    return p.unique(rows).select(*schemas.ORDER_COLUMNS)
 
 
 def avro_order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +104,9 @@ def log_offset_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first failed rule of each decoded order, or null."""
-    return orders.validate_orders(_p(spark, tables_dir).decoded).select("partition", "offset", "error_message")
+    p = _p(spark, tables_dir)
+    rows = orders.validate_orders(p.decoded).select("topic", "partition", "offset", "error_message")
+    return p.unique(rows).drop("topic")
 
 
 def _process_log(spark: SparkSession, tables_dir: str) -> str:
@@ -145,12 +149,15 @@ def quarantine_undecodable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters per error type and message."""
-    return health.dead_letter_summary(_p(spark, tables_dir).dead_letters)
+    p = _p(spark, tables_dir)
+    dead = p.routed.filter(F.col("outcome") == orders.DEAD_LETTER).select("topic", "partition", "offset", "error_message")
+    return health.dead_letter_summary(p.unique(dead).withColumn("error_type", F.lit(orders.ERROR_TYPE)))
 
 
 def order_outcome_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records produced, processed, dead-lettered and undecodable."""
-    return health.outcome_counters(_p(spark, tables_dir).routed)
+    p = _p(spark, tables_dir)
+    return health.outcome_counters(p.unique(p.routed.select("topic", "partition", "offset", "outcome", "error_message")))
 
 
 # -- enrichment ------------------------------------------------------------------------------
@@ -168,28 +175,32 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer name and tier of each valid order."""
     p = _p(spark, tables_dir)
-    return orders.profile_lookup(p.valid, p.current_profiles).select(
-        "partition", "offset", "user_id", "customer_name", "customer_tier"
+    rows = orders.profile_lookup(p.valid, p.current_profiles).select(
+        "topic", "partition", "offset", "user_id", "customer_name", "customer_tier"
     )
+    return p.unique(rows).drop("topic")
 
 
 def tier_discount_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discount rate of each valid order's tier."""
     p = _p(spark, tables_dir)
     looked_up = orders.profile_lookup(p.valid, p.current_profiles)
-    return orders.tier_discount_lookup(looked_up, p.tables.tier_discounts).select(
-        "partition", "offset", "customer_tier", "discount"
+    rows = orders.tier_discount_lookup(looked_up, p.tables.tier_discounts).select(
+        "topic", "partition", "offset", "customer_tier", "discount"
     )
+    return p.unique(rows).drop("topic")
 
 
 def discounted_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net of each valid order at 10% and 20% off, rounded on the exact binary value."""
-    return orders.discount_variants(_p(spark, tables_dir).valid)
+    p = _p(spark, tables_dir)
+    return orders.discount_variants(p.unique(p.valid.select("topic", "partition", "offset", "amount")))
 
 
 def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13-field processed orders, with coordinates."""
-    return _p(spark, tables_dir).processed.select("partition", "offset", *schemas.PROCESSED_COLUMNS)
+    p = _p(spark, tables_dir)
+    return p.unique(p.processed.select("topic", "partition", "offset", *schemas.PROCESSED_COLUMNS)).drop("topic")
 
 
 def positive_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +213,8 @@ def positive_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_value_orders(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Processed orders with a net strictly above ``threshold``, in view columns."""
     p = _p(spark, tables_dir)
-    return p.view_columns(orders.high_value_orders(p.processed, threshold))
+    high = orders.high_value_orders(p.processed, threshold)
+    return p.unique(high.select("topic", "partition", "offset", *schemas.VIEW_COLUMNS)).drop("topic")
 
 
 # -- customer analytics ----------------------------------------------------------------------
@@ -240,14 +252,14 @@ def window_bounds(spark: SparkSession, tables_dir: str, size_seconds: int = 60)
     """Each record's epoch-aligned tumbling window, in epoch milliseconds."""
     size_ms = size_seconds * 1000
     start = window_start_ms("timestamp", size_ms)
-    return _p(spark, tables_dir).records.select(
-        "partition", "offset", start.alias("window_start"), (start + F.lit(size_ms)).alias("window_end")
-    )
+    times = log.distinct_records(_p(spark, tables_dir).tables.order_log.select("topic", "partition", "offset", "timestamp"))
+    return times.select("partition", "offset", start.alias("window_start"), (start + F.lit(size_ms)).alias("window_end"))
 
 
 def iso_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's timestamp as whole-second ISO text in UTC."""
-    return _p(spark, tables_dir).records.select("partition", "offset", iso_utc_text("timestamp").alias("timestamp_text"))
+    times = log.distinct_records(_p(spark, tables_dir).tables.order_log.select("topic", "partition", "offset", "timestamp"))
+    return times.select("partition", "offset", iso_utc_text("timestamp").alias("timestamp_text"))
 
 
 def tumbling_order_counts(spark: SparkSession, tables_dir: str, size_seconds: int = 60) -> DataFrame:

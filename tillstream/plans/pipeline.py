@@ -2,6 +2,12 @@
 
 Each stage is defined once and reused by the jobs that need it; Spark plans each job as a
 whole, so shared stages cost nothing until a job runs.
+
+Replayed copies of a log record must count once.  Where copies are removed depends on the
+input: with many input splits (large logs), payloads are decoded in the scan tasks and only
+the narrow typed columns a job needs are shuffled to remove copies (:meth:`unique`); with fewer
+splits than the cluster has cores (small logs in a few files), raw records are de-duplicated
+first, so that the decoding after that shuffle uses every core.  Both give the same rows.
 """
 
 from __future__ import annotations
@@ -24,9 +30,38 @@ DEFAULT_AS_OF = "2025-03-17T00:00:00Z"
 class OrderPipeline:
     """All stages of the order jobs, from the raw log to analytics and health measures."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, narrow_dedup: bool | None = None):
+        """``narrow_dedup`` forces where copies are removed (see the module notes); by default
+        it is chosen from the number of input splits of the orders log."""
         self.spark = spark
         self.tables = OrderTables(spark, tables_dir)
+        self._narrow_dedup = narrow_dedup
+
+    @cached_property
+    def narrow_dedup(self) -> bool:
+        """True when copies are removed after decoding, on narrow columns.
+
+        The session setting ``tillstream.dedup.narrow`` (``true``, ``false`` or ``auto``, the
+        default) overrides the choice by input splits.
+        """
+        if self._narrow_dedup is not None:
+            return self._narrow_dedup
+        setting = (self.spark.conf.get("tillstream.dedup.narrow", "auto") or "auto").lower()
+        if setting in ("true", "false"):
+            return setting == "true"
+        splits = self.tables.order_log.rdd.getNumPartitions()
+        return splits >= self.spark.sparkContext.defaultParallelism
+
+    def unique(self, df: DataFrame) -> DataFrame:
+        """One row per record of a projection that keeps the record coordinates.
+
+        A no-op when raw records were already de-duplicated; otherwise the rows are shuffled by
+        coordinates (unique per record, so evenly) and exact copies removed after the shuffle.
+        """
+        if not self.narrow_dedup:
+            return df
+        coordinates = [c for c in schemas.LOG_COORDINATES if c in df.columns]
+        return df.repartition(*coordinates).distinct()
 
     # -- ingest -----------------------------------------------------------------------
     @cached_property
@@ -36,21 +71,16 @@ class OrderPipeline:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        """Distinct records with decode outcome and typed order fields.
-
-        Decoding runs after the de-duplicating shuffle, so it is spread over all shuffle
-        partitions whatever the layout of the input files.
-        """
+        """Records with decode outcome and typed order fields (copies still present when
+        :attr:`narrow_dedup`; pass projections through :meth:`unique`)."""
+        if self.narrow_dedup:
+            return json_codec.decode_orders(self.tables.order_log)
         return json_codec.decode_orders(self.records)
 
     @cached_property
     def routed(self) -> DataFrame:
         return orders.route_orders(self.decoded)
 
-    @cached_property
-    def dead_letters(self) -> DataFrame:
-        return orders.dead_letter_records(self.routed)
-
     @cached_property
     def valid(self) -> DataFrame:
         return orders.valid_orders(self.routed)
@@ -62,7 +92,8 @@ class OrderPipeline:
 
     @cached_property
     def processed(self) -> DataFrame:
-        """Processed orders with coordinates, key and record timestamp."""
+        """Processed orders with coordinates, key and record timestamp (copies still present
+        when :attr:`narrow_dedup`; pass projections through :meth:`unique`)."""
         return orders.enrich_orders(self.valid, self.current_profiles, self.tables.tier_discounts)
 
     @cached_property
@@ -74,7 +105,7 @@ class OrderPipeline:
         instead of once per branch of the plan.
         """
         folder = new_run_folder(self.spark, "processed_orders")
-        self.processed.write.parquet(folder)
+        self.unique(self.processed).write.parquet(folder)
         return self.spark.read.parquet(folder)
 
     @cached_property
@@ -83,13 +114,17 @@ class OrderPipeline:
 
     @cached_property
     def processed_records(self) -> DataFrame:
-        """Processed orders as keyed JSON records."""
-        return json_codec.encode_processed(self.processed)
+        """Processed orders as keyed JSON records, one per source record."""
+        records = self.processed.select(
+            "topic", "partition", "offset", "key", json_codec.encode_json(schemas.PROCESSED_COLUMNS).alias("value")
+        )
+        return self.unique(records).drop("topic")
 
     # -- analytics ----------------------------------------------------------------------
     @cached_property
     def user_stats(self) -> DataFrame:
-        return analytics.user_lifetime_stats(self.processed)
+        narrow = self.processed.select(*schemas.LOG_COORDINATES, *schemas.USER_STATS_KEY, "amount_after_discount")
+        return analytics.user_lifetime_stats(self.unique(narrow))
 
     @cached_property
     def running_spend(self) -> DataFrame:
@@ -116,13 +151,15 @@ class OrderPipeline:
     def consumer_lag(self) -> DataFrame:
         return health.consumer_lag(self.partition_lag)
 
+    @cached_property
+    def dead_letter_times(self) -> DataFrame:
+        """Coordinates and record time of every dead letter, one per record."""
+        dead = self.routed.filter(F.col("outcome") == orders.DEAD_LETTER)
+        return self.unique(dead.select("topic", "partition", "offset", "timestamp")).drop("topic")
+
     def dlq_depth(self, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
-        dead = self.routed.filter(F.col("outcome") == orders.DEAD_LETTER).select("partition", "offset", "timestamp")
-        return health.dlq_depth(dead, as_of, horizon_seconds)
+        return health.dlq_depth(self.dead_letter_times, as_of, horizon_seconds)
 
     def dlq_depth_by_partition(self, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
-        dead = self.routed.filter(F.col("outcome") == orders.DEAD_LETTER).select("partition", "offset", "timestamp")
-        return health.dlq_depth_by_partition(dead, as_of, horizon_seconds)
+        return health.dlq_depth_by_partition(self.dead_letter_times, as_of, horizon_seconds)
 
-    def view_columns(self, df: DataFrame) -> DataFrame:
-        return df.select("partition", "offset", *schemas.VIEW_COLUMNS)
