@@ -47,8 +47,9 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processed_orders_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed-order JSON records exposed to SQL as the ten-column ``processed_orders`` view."""
     records = _p(spark, tables_dir).processed_records
-    json_codec.decode_processed_view(records).createOrReplaceTempView("processed_orders")
-    return spark.sql("SELECT " + ", ".join(schemas.VIEW_COLUMNS) + " FROM processed_orders")
+    view = json_codec.decode_processed_view(records).select(*schemas.VIEW_COLUMNS)
+    view.createOrReplaceTempView("processed_orders")
+    return spark.sql("SELECT * FROM processed_orders")
 
 
 def _exportable_orders(p: OrderPipeline) -> DataFrame:
