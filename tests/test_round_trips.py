@@ -86,3 +86,15 @@ def test_avro_export_and_ingest_return_the_decoded_orders(spark, folder):
     want = bag(tuple(r[c] for c in schemas.ORDER_COLUMNS) for r in decoded if all(r[c] is not None for c in required))
     assert bag(jobs.avro_order_export(spark, folder).collect()) == want
     assert bag(jobs.avro_order_ingest(spark, folder).collect()) == want
+
+
+def test_health_report_holds_all_three_parts(spark, folder):
+    from tillstream.plans.workspace import new_run_folder
+
+    out = new_run_folder(spark, "report-test")
+    jobs.write_health_report(jobs.build_health_report(spark, folder), out)
+    assert bag(spark.read.parquet(f"{out}/lag_status").collect()) == bag(jobs.lag_status(spark, folder).collect())
+    assert spark.read.parquet(f"{out}/dlq_depth").collect() == jobs.dlq_depth(spark, folder).collect()
+    snapshot = spark.read.parquet(f"{out}/user_stats_snapshot")
+    assert bag(snapshot.collect()) == bag(jobs.user_stats_snapshot(spark, folder).collect())
+    assert snapshot.count() == min(5, jobs.user_lifetime_stats(spark, folder).count())

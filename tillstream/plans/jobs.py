@@ -351,6 +351,16 @@ def build_health_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     )
 
 
+def write_health_report(report: HealthReport, folder: str) -> None:
+    """Store one health report: ``lag_status``, ``dlq_depth`` and ``user_stats_snapshot``
+    sub-folders, each a small Parquet table."""
+    for name, part in report._asdict().items():
+        part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
 def health_monitor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The health report's lag rows; see :func:`build_health_report` for all three parts."""
-    return build_health_report(spark, tables_dir).lag_status
+    """The health report written to a fresh folder (lag grades, dead-letter depth and the
+    five-row user statistics snapshot); returns its lag rows, read back."""
+    folder = new_run_folder(spark, "health_report")
+    write_health_report(build_health_report(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/lag_status")
