@@ -122,10 +122,10 @@ def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's outcome, read back from the processed and dead-letter outputs written by
     the processor: 'processed' with a null message, or 'dead_letter' with its message."""
     out = _process_log(spark, tables_dir)
-    processed = processor.read_processed_records(spark, out).select(
+    processed = processor.read_processed_records(spark, out, single_batch=True).select(
         "partition", "offset", F.lit(orders.PROCESSED).alias("outcome"), F.lit(None).cast("string").alias("error_message")
     )
-    dead = processor.read_dead_letters(spark, out).select(
+    dead = processor.read_dead_letters(spark, out, single_batch=True).select(
         F.col("original_partition").alias("partition"), F.col("original_offset").alias("offset"),
         F.lit(orders.DEAD_LETTER).alias("outcome"), "error_message",
     )
@@ -135,14 +135,14 @@ def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven-field dead letters written (keyed by the original key) by the processor."""
     out = _process_log(spark, tables_dir)
-    return processor.read_dead_letters(spark, out).select(*schemas.DEAD_LETTER.fieldNames())
+    return processor.read_dead_letters(spark, out, single_batch=True).select(*schemas.DEAD_LETTER.fieldNames())
 
 
 def quarantine_undecodable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters of the records whose payload does not decode, as written to the
     dead-letter output."""
     out = _process_log(spark, tables_dir)
-    d = processor.read_dead_letters(spark, out)
+    d = processor.read_dead_letters(spark, out, single_batch=True)
     return d.filter(F.col("error_message") == orders.UNDECODABLE).select(
         *[c for c in schemas.DEAD_LETTER.fieldNames() if c != "failed_at"]
     )

@@ -78,11 +78,17 @@ def process_table(spark: SparkSession, log_table: DataFrame, profiles: DataFrame
     process_batch(log_table, 0, profiles, discounts, out_root)
 
 
-def read_processed_records(spark: SparkSession, out_root: str) -> DataFrame:
-    """The processed output's records, one per source record."""
-    return read_batches(spark, f"{out_root}/processed").dropDuplicates(["partition", "offset"]).select(
-        *PROCESSED_RECORD_COLUMNS
-    )
+def read_processed_records(spark: SparkSession, out_root: str, single_batch: bool = False) -> DataFrame:
+    """The processed output's records, one per source record.
+
+    A record replayed into two micro-batches is written twice (with different processing
+    times), so one copy is kept per coordinates; ``single_batch`` skips that step for outputs
+    written by one batch, such as :func:`process_table`'s.
+    """
+    records = read_batches(spark, f"{out_root}/processed")
+    if not single_batch:
+        records = records.dropDuplicates(["partition", "offset"])
+    return records.select(*PROCESSED_RECORD_COLUMNS)
 
 
 def read_processed(spark: SparkSession, out_root: str) -> DataFrame:
@@ -92,8 +98,9 @@ def read_processed(spark: SparkSession, out_root: str) -> DataFrame:
     return records.select("partition", "offset", parsed.alias("o")).select("partition", "offset", "o.*")
 
 
-def read_dead_letters(spark: SparkSession, out_root: str) -> DataFrame:
-    """The dead-letter output, one per source record."""
-    return read_batches(spark, f"{out_root}/dead_letters").dropDuplicates(
-        ["original_partition", "original_offset"]
-    ).drop("batch_id")
+def read_dead_letters(spark: SparkSession, out_root: str, single_batch: bool = False) -> DataFrame:
+    """The dead-letter output, one per source record (see :func:`read_processed_records`)."""
+    dead = read_batches(spark, f"{out_root}/dead_letters")
+    if not single_batch:
+        dead = dead.dropDuplicates(["original_partition", "original_offset"])
+    return dead.drop("batch_id")
