@@ -46,6 +46,13 @@ PAYLOADS = [
     b'{"order_id": 8, "user_id": "user-07", "amount": 2, "coupon": "X", "note": "extra"}',
     b'{"order_id": 9, "user_id": "user-07", "amount": 1.0, "item": "cre\xcc\x80me"}',
     b'{"order_id": 10, "user_id": "us',
+    b'{"order_id": 11, "user_id": "user-07", "amount": "NaN", "item": "tea"}',
+    b'{"order_id": 12, "user_id": "user-07", "amount": "Infinity", "item": "tea"}',
+    b'{"order_id": 13, "user_id": 5, "amount": 1.0, "item": "tea"}',
+    b'{"order_id": 14, "user_id": true, "amount": 1.0, "item": "tea"}',
+    b'{"order_id": 15, "user_id": {"id": "x"}, "amount": 1.0, "item": "tea"}',
+    b'{"order_id": 16, "user_id": "123", "amount": Infinity, "item": "tea"}',
+    b'{"order_id": 17, "user_id": "true", "amount": -Infinity, "item": "tea"}',
     b"[]", b"42", b"", b"\xff\xfe{}", None,
 ]
 

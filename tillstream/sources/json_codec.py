@@ -28,17 +28,37 @@ def parse_order_value(value: Column) -> Column:
     return F.from_json(utf8, _ORDER_WITH_CORRUPT, _JSON_OPTIONS)
 
 
-def decodes(parsed: Column) -> Column:
-    """True when the parsed value is one JSON object with an int ``order_id``, a
-    ``user_id`` and a numeric ``amount`` (NaN included); false for everything else."""
-    return F.coalesce(
+def _json_string_field(text: Column, name: str) -> Column:
+    """The raw JSON text gives ``name`` a string value (its value starts with a quote)."""
+    return text.rlike('"' + name + r'"\s*:\s*"')
+
+
+def decodes(parsed: Column, text: Column | None = None) -> Column:
+    """True when the parsed value is one JSON object with an int ``order_id``, a string
+    ``user_id`` and a numeric ``amount`` (NaN included); false for everything else.
+
+    The parser reads a quoted ``"NaN"`` or ``"Infinity"`` as a number and turns a number or
+    literal under a string field into text; with ``text`` (the raw JSON), such values are
+    checked against the raw text.  Only rows whose parsed value could have come from one of
+    those cases are checked, so the common row costs nothing extra.
+    """
+    ok = (
         parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
         & parsed["order_id"].isNotNull()
         & parsed["user_id"].isNotNull()
-        & parsed["amount"].isNotNull(),
-        F.lit(False),
+        & parsed["amount"].isNotNull()
     )
+    if text is not None:
+        amount, user = parsed["amount"], parsed["user_id"]
+        odd_amount = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
+        odd_user = user.rlike(r"^(-?[0-9]|true$|false$|null$|\{|\[)")
+        ok = (
+            ok
+            & (~odd_amount | ~_json_string_field(text, "amount"))
+            & (~odd_user | _json_string_field(text, "user_id"))
+        )
+    return F.coalesce(ok, F.lit(False))
 
 
 def decode_orders(log: DataFrame) -> DataFrame:
@@ -49,8 +69,8 @@ def decode_orders(log: DataFrame) -> DataFrame:
     """
     keep = ["topic", "partition", "offset", "timestamp", "key"]
     # Parse once into a struct column; it is read many times below, so it stays its own projection.
-    parsed = log.select(*keep, parse_order_value(F.col("value")).alias("_order"))
-    checked = parsed.select(*keep, "_order", decodes(F.col("_order")).alias("decoded"))
+    parsed = log.select(*keep, F.col("value").cast("string").alias("_text"), parse_order_value(F.col("value")).alias("_order"))
+    checked = parsed.select(*keep, "_order", decodes(F.col("_order"), F.col("_text")).alias("decoded"))
     fields = F.struct(
         key_text("key").alias("key_text"),
         F.col("decoded"),
