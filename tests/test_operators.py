@@ -53,6 +53,10 @@ PAYLOADS = [
     b'{"order_id": 15, "user_id": {"id": "x"}, "amount": 1.0, "item": "tea"}',
     b'{"order_id": 16, "user_id": "123", "amount": Infinity, "item": "tea"}',
     b'{"order_id": 17, "user_id": "true", "amount": -Infinity, "item": "tea"}',
+    b'{"order_id": 18, "user_id": "user-07", "amount": 1.0, "item": 7, "category": true, "source": {"a": 1}}',
+    b'{"order_id": 19, "user_id": "user-07", "amount": 1.0, "item": "7", "category": "true", "created_at": "[x"}',
+    b'{"order_id": 20, "user_id": "user-07", "amount": 1.0} trailing',
+    b'{"order_id": 21, "user_id": "user-07", "amount": 1.0}  \n',
     b"[]", b"42", b"", b"\xff\xfe{}", None,
 ]
 

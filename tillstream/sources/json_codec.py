@@ -57,10 +57,23 @@ def decodes(parsed: Column, text: Column | None = None) -> Column:
             ok
             & (~odd_amount | ~_json_string_field(text, "amount"))
             & (~odd_user | _json_string_field(text, "user_id"))
+            # One object and nothing after it (the parser stops at the closing brace).
+            & text.rlike(r"\}\s*$")
         )
     return F.coalesce(ok, F.lit(False))
 
 
+def _text_field(parsed: Column, text: Column, name: str) -> Column:
+    """An optional text field: its value when the JSON holds a string there, else null.
+
+    The parser renders a number, literal, object or array under a string field as its JSON
+    text; values that look like one are checked against the raw JSON.
+    """
+    value = parsed[name]
+    looks_like_json = value.rlike(r"^(-?[0-9]|true$|false$|\{|\[)")
+    return F.when(~looks_like_json | _json_string_field(text, name), value)
+
+
 def decode_orders(log: DataFrame) -> DataFrame:
     """Every log record with its decode outcome and typed order fields.
 
@@ -70,11 +83,18 @@ def decode_orders(log: DataFrame) -> DataFrame:
     keep = ["topic", "partition", "offset", "timestamp", "key"]
     # Parse once into a struct column; it is read many times below, so it stays its own projection.
     parsed = log.select(*keep, F.col("value").cast("string").alias("_text"), parse_order_value(F.col("value")).alias("_order"))
-    checked = parsed.select(*keep, "_order", decodes(F.col("_order"), F.col("_text")).alias("decoded"))
+    checked = parsed.select(*keep, "_text", "_order", decodes(F.col("_order"), F.col("_text")).alias("decoded"))
+    text_fields = ("item", "category", "created_at", "source")
+
+    def field(name):
+        if name in text_fields:
+            return _text_field(F.col("_order"), F.col("_text"), name)
+        return F.col("_order")[name]
+
     fields = F.struct(
         key_text("key").alias("key_text"),
         F.col("decoded"),
-        *[F.when(F.col("decoded"), F.col("_order")[name]).alias(name) for name in schemas.ORDER_COLUMNS],
+        *[F.when(F.col("decoded"), field(name)).alias(name) for name in schemas.ORDER_COLUMNS],
     )
     # The decoded fields leave through a one-row generator.  The optimizer never pushes a
     # filter on generated columns below the generator, so a later filter on the order
