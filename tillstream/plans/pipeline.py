@@ -153,9 +153,15 @@ class OrderPipeline:
 
     @cached_property
     def dead_letter_times(self) -> DataFrame:
-        """Coordinates and record time of every dead letter, one per record."""
+        """Coordinates and record time of every dead letter, one per record.
+
+        Written once as a narrow table in the shared checkpoint folder: the retention reports
+        read it twice (first retained offset, then the count), and the log is decoded once.
+        """
         dead = self.routed.filter(F.col("outcome") == orders.DEAD_LETTER)
-        return self.unique(dead.select("topic", "partition", "offset", "timestamp")).drop("topic")
+        folder = new_run_folder(self.spark, "dead_letter_times")
+        self.unique(dead.select("topic", "partition", "offset", "timestamp")).drop("topic").write.parquet(folder)
+        return self.spark.read.parquet(folder)
 
     def dlq_depth(self, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
         return health.dlq_depth(self.dead_letter_times, as_of, horizon_seconds)

@@ -52,13 +52,13 @@ def decodes(parsed: Column, text: Column | None = None) -> Column:
     if text is not None:
         amount, user = parsed["amount"], parsed["user_id"]
         odd_amount = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
-        odd_user = user.rlike(r"^(-?[0-9]|true$|false$|null$|\{|\[)")
+        odd_user = _looks_like_json_literal(user)
         ok = (
             ok
             & (~odd_amount | ~_json_string_field(text, "amount"))
             & (~odd_user | _json_string_field(text, "user_id"))
             # One object and nothing after it (the parser stops at the closing brace).
-            & text.rlike(r"\}\s*$")
+            & ((F.substring(text, -1, 1) == F.lit("}")) | text.rlike(r"\}\s*$"))
         )
     return F.coalesce(ok, F.lit(False))
 
@@ -70,8 +70,17 @@ def _text_field(parsed: Column, text: Column, name: str) -> Column:
     text; values that look like one are checked against the raw JSON.
     """
     value = parsed[name]
-    looks_like_json = value.rlike(r"^(-?[0-9]|true$|false$|\{|\[)")
-    return F.when(~looks_like_json | _json_string_field(text, name), value)
+    return F.when(~_looks_like_json_literal(value) | _json_string_field(text, name), value)
+
+
+# First characters of the JSON text of a number, object or array.
+_NON_STRING_STARTS = list("-0123456789{[")
+
+
+def _looks_like_json_literal(value: Column) -> Column:
+    """The text could be the rendering of a non-string JSON value: a literal, or text that
+    starts like a number, object or array."""
+    return value.isin("true", "false", "null") | F.substring(value, 1, 1).isin(_NON_STRING_STARTS)
 
 
 def decode_orders(log: DataFrame) -> DataFrame:
@@ -81,8 +90,12 @@ def decode_orders(log: DataFrame) -> DataFrame:
     seven order fields (null when the record does not decode).
     """
     keep = ["topic", "partition", "offset", "timestamp", "key"]
-    # Parse once into a struct column; it is read many times below, so it stays its own projection.
-    parsed = log.select(*keep, F.col("value").cast("string").alias("_text"), parse_order_value(F.col("value")).alias("_order"))
+    value = F.col("value")
+    raw = value.cast("string")
+    # The payload as text (null unless valid UTF-8), then parsed once into a struct column;
+    # both are read many times below, so each stays its own projection.
+    texts = log.select(*keep, F.when(value.isNotNull() & F.is_valid_utf8(raw), raw).alias("_text"))
+    parsed = texts.select(*keep, "_text", F.from_json("_text", _ORDER_WITH_CORRUPT, _JSON_OPTIONS).alias("_order"))
     checked = parsed.select(*keep, "_text", "_order", decodes(F.col("_order"), F.col("_text")).alias("decoded"))
     text_fields = ("item", "category", "created_at", "source")
 
