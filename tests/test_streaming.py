@@ -120,7 +120,7 @@ def test_user_stats_changelog_upserts(spark):
     rows = [_processed_record(0, i, "a" if i % 3 else "b", 1.25 * (i + 1), _at(i)) for i in range(9)]
     for lo, hi in ((0, 4), (4, 9)):
         spark.createDataFrame(rows[lo:hi], stream_analytics.PROCESSED_RECORD).write.mode("append").parquet(f"{root}/in")
-        for q in sql_layer.start_sql_layer(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt"):
+        for q in sql_layer.start_sql_layer(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", compact_every=1):
             run_until_caught_up(q)
     changelog = sql_layer.read_user_stats_changelog(spark, f"{root}/out").collect()
     assert len(changelog) == 4  # both groups changed in both batches

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.tables import read_table_stream
-from tillstream.streaming.sinks import latest_per_key, read_changes, write_batch
+from tillstream.streaming.sinks import latest_per_key, read_changes, write_batch, write_changes
 
 TABLE_COLUMNS = ["user_id", "name", "tier", "email", "partition", "offset", "timestamp"]
 
@@ -40,11 +40,14 @@ def start_profile_merge(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
-    """Merge the profile changelog files arriving in ``profile_folder`` into the table."""
+    """Merge the profile changelog files arriving in ``profile_folder`` into the table,
+    compacting the table's changes every ``compact_every`` micro-batches."""
     stream = read_table_stream(spark, profile_folder, "profile_log", max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: write_batch(batch_changes(df), table_root, bid))
+        stream.writeStream.foreachBatch(lambda df, bid: write_changes(
+            batch_changes(df), table_root, bid, ["user_id"], ["batch_id", "offset", "partition"], compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

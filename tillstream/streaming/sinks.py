@@ -64,6 +64,17 @@ def compact_changelog(spark: SparkSession, root: str, keys: list[str], order: li
     snapshot.write.mode("overwrite").parquet(f"{root}_snapshots/{SNAPSHOT_THROUGH}={int(through_batch)}")
 
 
+def write_changes(
+    df: DataFrame, root: str, batch_id: int, keys: list[str], order: list[str], compact_every: int | None = 50
+) -> None:
+    """Write one batch of changes; every ``compact_every`` batches, first compact the
+    changelog through the previous batch, which the stream has already committed."""
+    spark = df.sparkSession
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact_changelog(spark, root, keys, order, through_batch=batch_id - 1)
+    write_batch(df, root, batch_id)
+
+
 def latest_per_key(changelog: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Newest row per key of a changelog, by ``order`` (the greatest wins).
 

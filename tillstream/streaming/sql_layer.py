@@ -21,7 +21,7 @@ from tillstream import schemas
 from tillstream.functions import epoch_millis
 from tillstream.operators.running import with_running
 from tillstream.operators.windows import with_window_bounds
-from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, read_changes, write_batch
+from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, read_changes, write_batch, write_changes
 from tillstream.streaming.stream_analytics import PROCESSED_RECORD, bounded_reader
 
 VIEW_NAME = "processed_orders"
@@ -70,7 +70,12 @@ _CATEGORY_TABLE_SCHEMA = "category string, window_start long, window_end long, o
 
 
 def category_batch_merge(
-    batch: DataFrame, batch_id: int, out_root: str, size_seconds: int = 60, grace_seconds: int = 86_400
+    batch: DataFrame,
+    batch_id: int,
+    out_root: str,
+    size_seconds: int = 60,
+    grace_seconds: int = 86_400,
+    compact_every: int | None = 50,
 ) -> None:
     """Merge one micro-batch into the category revenue table.
 
@@ -117,7 +122,7 @@ def category_batch_merge(
         (F.col("orders") + F.coalesce(F.col("_orders"), F.lit(0))).alias("orders"),
         (F.col("revenue_cents") + F.coalesce(F.col("_cents"), F.lit(0))).alias("revenue_cents"),
     )
-    write_batch(merged, table_root, batch_id)
+    write_changes(merged, table_root, batch_id, ["category", "window_start"], [BATCH_ID], compact_every)
     latest = rows.groupBy("partition").agg(F.max(epoch_millis("timestamp")).alias("latest_ms"))
     write_batch(latest, state_root, batch_id)
 
@@ -137,18 +142,24 @@ def start_sql_layer(
     checkpoint_root: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
 ) -> list[StreamingQuery]:
-    """Register the view and start the three persistent queries."""
+    """Register the view and start the three persistent queries.
+
+    The user statistics and category tables compact their changelogs every
+    ``compact_every`` micro-batches.
+    """
     register_view(processed_view_stream(spark, processed_folder, max_files_per_trigger))
     stats = _trigger(
         spark.sql(USER_STATS_SQL).writeStream.queryName("user_lifetime_stats").outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, f"{out_root}/user_stats_changelog", bid))
+        .foreachBatch(lambda df, bid: write_changes(
+            df, f"{out_root}/user_stats_changelog", bid, schemas.USER_STATS_KEY, [BATCH_ID], compact_every))
         .option("checkpointLocation", f"{checkpoint_root}/user_stats"),
         available_now,
     ).start()
     categories = _trigger(
         spark.table(VIEW_NAME).writeStream.queryName("category_revenue")
-        .foreachBatch(lambda df, bid: category_batch_merge(df, bid, out_root))
+        .foreachBatch(lambda df, bid: category_batch_merge(df, bid, out_root, compact_every=compact_every))
         .option("checkpointLocation", f"{checkpoint_root}/category_revenue"),
         available_now,
     ).start()
