@@ -6,7 +6,6 @@ import struct
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillstream.functions import (

@@ -1,7 +1,6 @@
 """Operators on small invented tables: running totals with a hot key, decoding edge cases,
 keyed publishing and Avro round trips."""
 
-import json
 import math
 import random
 

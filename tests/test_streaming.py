@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.operators import windows
 from tillstream.plans.workspace import new_run_folder
-from tillstream.sources.tables import read_table_stream
 from tillstream.streaming import processor, profile_merge, sql_layer, stream_analytics
 from tillstream.streaming.sinks import run_until_caught_up, write_batch
 

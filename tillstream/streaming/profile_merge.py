@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.tables import read_table_stream
-from tillstream.streaming.sinks import latest_per_key, read_changes, write_batch, write_changes
+from tillstream.streaming.sinks import latest_per_key, read_changes, write_changes
 
 TABLE_COLUMNS = ["user_id", "name", "tier", "email", "partition", "offset", "timestamp"]
 
