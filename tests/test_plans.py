@@ -42,3 +42,11 @@ def test_aggregates_combine_before_the_shuffle(spark, small_tables):
 def test_lookup_tables_are_broadcast_only_when_small(spark, small_tables):
     text = plan(jobs.enrich_orders(spark, small_tables))
     assert "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize("name", ["top_users_by_spend", "running_lifetime_spend", "tumbling_order_counts", "category_revenue"])
+def test_every_window_is_partitioned(spark, small_tables, name):
+    text = plan(getattr(jobs, name)(spark, small_tables))
+    for spec in re.findall(r"windowspecdefinition\(([^)]*)", text):
+        first = spec.split(",")[0]
+        assert " ASC " not in first + " " and " DESC " not in first + " ", spec

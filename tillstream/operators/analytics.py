@@ -3,7 +3,7 @@ and the top-k and snapshot reads of the statistics table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
@@ -42,16 +42,24 @@ def _stats_order(descending_spend: bool) -> list[Column]:
 def top_users_by_spend(stats: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` groups with the highest lifetime spend, ranked 1..k (ties by the key).
 
-    ``orderBy(...).limit(k)`` plans as a top-k per task; the rank window sees k rows.
+    ``orderBy(...).limit(k)`` plans as a top-k per task.  The k survivors are then sorted as one
+    array of at most k entries (spend negated, so ascending order is highest first, then the
+    key with nulls first) and numbered by position, with no window over unpartitioned rows.
     """
-    order = _stats_order(True)
-    top = stats.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+    top = stats.orderBy(*_stats_order(True)).limit(k)
+    entry = F.struct(
+        (-F.col("lifetime_spend")).alias("_neg_spend"),
         *schemas.USER_STATS_KEY,
         "total_orders",
         "lifetime_spend",
     )
+    ranked = top.agg(F.sort_array(F.collect_list(entry)).alias("_top")).select(F.posexplode("_top"))
+    return ranked.select(
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        *[F.col(f"col.{c}").alias(c) for c in schemas.USER_STATS_KEY],
+        F.col("col.total_orders").alias("total_orders"),
+        F.col("col.lifetime_spend").alias("lifetime_spend"),
+    )
 
 
 def user_stats_snapshot(stats: DataFrame, rows: int = 5) -> DataFrame:
