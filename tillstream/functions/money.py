@@ -38,7 +38,7 @@ def _cents_below_limit(a: Column) -> Column:
 def round_cents(x) -> Column:
     """Round a double column to 2 places on its exact binary value, ties to even.
 
-    Null stays null; NaN and infinities are returned unchanged.
+    Null stays null; NaN, infinities and zeros (of either sign) are returned unchanged.
     """
     x = F.col(x) if isinstance(x, str) else x
     a = F.abs(x)
@@ -52,7 +52,7 @@ def round_cents(x) -> Column:
     )
     return (
         F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(x) | (a == F.lit(float("inf"))), x)
+        .when(F.isnan(x) | (a == F.lit(float("inf"))) | (x == F.lit(0.0)), x)
         .when(x < 0, -magnitude)
         .otherwise(magnitude)
     )
@@ -90,7 +90,7 @@ def with_round_cents(df: DataFrame, x, out: str) -> DataFrame:
     xc, ac = F.col(f"{t}x"), F.col(a)
     result = (
         F.when(xc.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(xc) | (ac >= F.lit(_INTEGRAL_LIMIT)), xc)
+        .when(F.isnan(xc) | (ac >= F.lit(_INTEGRAL_LIMIT)) | (xc == F.lit(0.0)), xc)
         .when(xc < 0, -magnitude)
         .otherwise(magnitude)
     )
