@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.workspace import new_run_folder
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk; stores without preallocated files stay small however many partitions there are.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -34,8 +39,10 @@ def update_digest_state(
     that is run again after a failure rewrites its own folder.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    for key, value in STATE_SETTINGS.items():
+        session.conf.set(key, value)
     reader = session.readStream.schema("digest string, doc_id long, content_file string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
