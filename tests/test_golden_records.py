@@ -17,22 +17,22 @@ T0_MS = 1704067200000
 
 # (offset, seconds after T0, user, item, amount, category); None item means an empty item.
 ORDERS = [
-    (0, 5, "user-01", "muffin", 2.75, "food"),
-    (1, 10, "user-02", "latte", 5.50, "hot-drinks"),
-    (2, 59, "user-01", "latte", 5.50, "hot-drinks"),
-    (3, 60, "user-01", "smoothie", 6.00, "cold-drinks"),
-    (4, 61, "user-03", "tea", -1.0, "hot-drinks"),
+    (0, 5, "user-01", "seed loaf", 2.75, "food"),
+    (1, 10, "user-02", "barley cup", 5.50, "hot-drinks"),
+    (2, 59, "user-01", "barley cup", 5.50, "hot-drinks"),
+    (3, 60, "user-01", "plum fizz", 6.00, "cold-drinks"),
+    (4, 61, "user-03", "mint infusion", -1.0, "hot-drinks"),
     (5, 62, "user-03", "", 3.00, "hot-drinks"),
     (6, 63, "user-03", "", 0.0, "hot-drinks"),
-    (7, 70, "user-99", "coffee", 5.00, "hot-drinks"),
-    (8, 75, "user-04", "bagel", 0.004, "food"),
-    (9, 80, "user-02", "coffee", 44.50, "hot-drinks"),
-    (10, 125, "user-02", "tea", 3.00, "hot-drinks"),
-    (11, 130, "user-02", "tea", 3.00, "hot-drinks"),
+    (7, 70, "user-99", "nettle brew", 5.00, "hot-drinks"),
+    (8, 75, "user-04", "oat ring", 0.004, "food"),
+    (9, 80, "user-02", "nettle brew", 44.50, "hot-drinks"),
+    (10, 125, "user-02", "mint infusion", 3.00, "hot-drinks"),
+    (11, 130, "user-02", "mint infusion", 3.00, "hot-drinks"),
 ]
 # Invented customer profiles and tier discounts.
-PROFILES = [("user-01", "Alice", "GOLD"), ("user-02", "Bob", "SILVER"), ("user-03", "Carol", "GOLD"),
-            ("user-04", "Dave", "BRONZE"), ("user-05", "Eve", "SILVER")]
+PROFILES = [("user-01", "Mirela", "GOLD"), ("user-02", "Tovik", "SILVER"), ("user-03", "Anselm", "GOLD"),
+            ("user-04", "Ruvane", "BRONZE"), ("user-05", "Ilsabet", "SILVER")]
 DISCOUNTS = [("GOLD", 0.10), ("PLATINUM", 0.20), ("SILVER", 0.0), ("BRONZE", 0.0)]
 
 
@@ -69,12 +69,12 @@ def test_nets_and_high_value(spark, golden):
     assert nets == {0: 2.48, 1: 5.5, 2: 4.95, 3: 5.4, 7: 5.0, 8: 0.0, 9: 44.5, 10: 3.0, 11: 3.0}
     assert [r[0] for r in rows(jobs.high_value_orders(spark, golden), "offset")] == [1, 3, 9]
     customers = dict(rows(jobs.enrich_orders(spark, golden), "offset", "customer_name"))
-    assert customers[7] == "UNKNOWN" and customers[0] == "Alice"
+    assert customers[7] == "UNKNOWN" and customers[0] == "Mirela"
 
 
 def test_one_alert(spark, golden):
     alerts = rows(jobs.vip_alerts(spark, golden), "user_id", "name", "lifetime", "offset")
-    assert alerts == [("user-02", "Bob", 53.0, 10)]
+    assert alerts == [("user-02", "Tovik", 53.0, 10)]
 
 
 def test_user_stats(spark, golden):

@@ -125,19 +125,23 @@ def from_cents(c) -> Column:
     return c.cast("double") / F.lit(100.0)
 
 
+# Amounts from here on are summed as doubles: a decimal sum of many of them could overflow.
+DECIMAL_LIMIT = 1e24
+
+
 def exact_money_sum(x) -> Column:
     """Aggregate: exact decimal sum of whole-cent doubles, as the nearest double.
 
     Adding doubles in whatever order a distributed sum happens to use drifts; summing
-    exact cents does not.  If any input is not finite, the plain double sum is returned
-    (infinity or NaN), since no decimal can hold it.
+    exact cents does not.  If any input is not finite, or too large for a decimal sum, the
+    plain double sum is returned.
     """
     x = F.col(x) if isinstance(x, str) else x
-    non_finite = F.sum(F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), 1).otherwise(0))
+    non_finite = F.sum(F.when(F.isnan(x) | (F.abs(x) >= F.lit(DECIMAL_LIMIT)), 1).otherwise(0))
     exact = F.sum(_to_decimal(x)).cast("double")
     return F.when(non_finite > 0, F.sum(x)).otherwise(exact)
 
 
 def _to_decimal(x: Column) -> Column:
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(DECIMAL_LIMIT))
     return F.when(finite, x.cast("decimal(38,2)"))

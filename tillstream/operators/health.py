@@ -114,9 +114,9 @@ def stale_consumer_groups(subscriptions: DataFrame, commits: DataFrame, as_of, m
     )
     joined = subscriptions.join(last, ["group_id", "topic"], "left")
     age = (F.unix_micros(as_of_col) - F.unix_micros(F.col("last_commit_at"))) / F.lit(1_000_000)
-    return joined.select(
+    return joined.filter(F.col("last_commit_at").isNull() | (age > F.lit(int(max_age_seconds)))).select(
         "group_id", "topic", "last_commit_at", age.cast("long").alias("age_seconds")
-    ).filter(F.col("last_commit_at").isNull() | (F.col("age_seconds") > F.lit(int(max_age_seconds))))
+    )
 
 
 def dead_letter_summary(dead_letters: DataFrame) -> DataFrame:

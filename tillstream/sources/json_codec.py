@@ -15,7 +15,7 @@ from tillstream.functions import key_text
 
 _CORRUPT = "_corrupt_record"
 _ORDER_WITH_CORRUPT = StructType(schemas.ORDER.fields + [StructField(_CORRUPT, StringType(), True)])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
 
 
 def parse_order_value(value: Column) -> Column:
@@ -57,8 +57,11 @@ def decodes(parsed: Column, text: Column | None = None) -> Column:
             ok
             & (~odd_amount | ~_json_string_field(text, "amount"))
             & (~odd_user | _json_string_field(text, "user_id"))
-            # One object and nothing after it (the parser stops at the closing brace).
+            # One object and nothing after it (the parser stops at the closing brace).  Where the first
+            # brace closes the text there is nothing after it; other texts must be one element of an array.
             & ((F.substring(text, -1, 1) == F.lit("}")) | text.rlike(r"\}\s*$"))
+            & ((F.instr(text, "}") == F.length(text)) | F.coalesce(
+                F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, odd_amount))
         )
     return F.coalesce(ok, F.lit(False))
 

@@ -48,6 +48,8 @@ def read_changes(spark: SparkSession, root: str, schema: StructType | None = Non
     except AnalysisException:
         return batches
     through = snapshots.agg(F.max(SNAPSHOT_THROUGH)).first()[0]
+    if through is None:  # every snapshot so far is empty, so none replaces a batch
+        return batches
     base = snapshots.filter(F.col(SNAPSHOT_THROUGH) == through).drop(SNAPSHOT_THROUGH)
     return base.unionByName(batches.filter(F.col(BATCH_ID) > through))
 
