@@ -42,7 +42,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, folder: str) ->
         current = spark.read.parquet(path)
         now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
-            return current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
+            current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
+            ).write.parquet(f"{folder}/components")
+            return spark.read.parquet(f"{folder}/components")
         seen, step = now, step + 1

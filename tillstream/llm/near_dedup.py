@@ -147,7 +147,7 @@ def _link(spark: SparkSession, buckets: DataFrame, texts: DataFrame, folder: str
     yet in its component.  The first pass tests each member against one hub only, since a group of
     copies is mostly joined by that.
     """
-    links, labels, step = None, buckets.select("node", F.col("node").alias("component")).distinct(), 0
+    labels, step = spark.createDataFrame([], "node long, component long"), 0
     while True:
         order = F.col("node") if step < 2 else F.xxhash64("node", F.lit(step))
         placed = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -163,6 +163,6 @@ def _link(spark: SparkSession, buckets: DataFrame, texts: DataFrame, folder: str
         new = spark.read.parquet(f"{folder}/links-{step}")
         if step > 1 and new.isEmpty():
             return labels
-        links = new if links is None else links.unionByName(new)
-        labels = connected_components(spark, links, f"{folder}/components-{step}")
+        joined = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)  # links so far, as stars
+        labels = connected_components(spark, joined, f"{folder}/components-{step}")
         step += 1
