@@ -138,8 +138,8 @@ class TextEncoder:
         self.prefixes = PrefixEncoder(ranks)
         self.pattern = regex.compile(PATTERN)
         self.odd_spaces = regex.compile(r" (?:\s|$)")
-        self.pieces = Memo(self._encode_piece, 800_000)
-        self.words = Memo(self._encode_word)
+        self.pieces = Memo(self._encode_piece, 350_000)
+        self.words = Memo(self._encode_word, 200_000)
 
     def _encode_piece(self, piece: str) -> bytes:
         return np.array(self.prefixes.encode(piece.encode()), "<u4").tobytes()
