@@ -27,23 +27,32 @@ def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node either leads others or points at one leader."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("leaders"), F.lit(False).alias("leads")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("leaders"), F.lit(True).alias("leads"))
+    )
+    return ends.groupBy("node").agg(F.sum("leaders").alias("leaders"), F.max("leads").alias("leads")).where(
+        "leaders > 1 or (leaders = 1 and leads)"
+    ).isEmpty()
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
     """The smallest node reachable from every node that has an edge: (node, component).
 
     ``edges`` has columns a and b of one orderable type; self-edges and repeats are harmless.
     Every contraction is written below ``folder``, which cuts the lineage, and the loop ends when
-    one leaves the edges as they were.  Without edges the result is empty.
+    one leaves only stars.  Without edges the result is empty.
     """
-    seen, step = None, 0
+    step = 0
     current = edges.select("a", "b").where("a <> b").distinct()
     while True:
         path = f"{folder}/step-{step}"
         _stars(_stars(current, True), False).write.parquet(path)
         current = spark.read.parquet(path)
-        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
+        if _settled(current):
             current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             ).write.parquet(f"{folder}/components")
             return spark.read.parquet(f"{folder}/components")
-        seen, step = now, step + 1
+        step += 1

@@ -25,6 +25,7 @@ from tillstream.plans.workspace import new_run_folder
 
 BANDS, ROWS = 24, 6
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+FILTER_BITS, BITMAP_BITS = 24, 15  # a filter of 2 MB in rows of 4 KB
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -93,11 +94,26 @@ def _confirm(width: int, percent: int):
                 other = shingle_set(member.as_buffer().to_pybytes(), width)
                 both = len(np.intersect1d(hub_set, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(hub_set) + len(other) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
 
     return run
 
 
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per doc_id of ``texts`` that is among ``nodes``.
+
+    A bitmap of hashed ids, of one size however many there are, is sent to the scan, so that mostly
+    wanted texts are shuffled.  The join behind it is exact.
+    """
+    place = F.xxhash64("doc_id").bitwiseAND((1 << FILTER_BITS) - 1)
+    cell, bit = F.shiftright(place, BITMAP_BITS), place.bitwiseAND((1 << BITMAP_BITS) - 1)
+    wanted = nodes.groupBy(cell.alias("cell")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    placed = texts.withColumn("at", cell).withColumn("bit", bit.cast("int"))
+    is_set = F.expr("cast(conv(hex(substring(bits, bit div 8 + 1, 1)), 16, 10) as int) & shiftleft(1, bit % 8)") != 0
+    near = placed.join(F.broadcast(wanted), (F.col("at") == F.col("cell")) & is_set, "left_semi").select("doc_id", "text")
+    return near.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     width: int = 5, percent: int = 85, bands: int = BANDS, rows: int = ROWS,
@@ -127,7 +143,7 @@ def near_duplicates(
     members.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
     nodes = buckets.select(F.col("node").alias("doc_id")).distinct()
-    texts.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
+    _texts_of(texts, nodes).write.parquet(f"{folder}/texts")
     searched = spark.read.parquet(f"{folder}/texts")
 
     labels = _link(spark, buckets, searched, folder, width, percent)
@@ -145,9 +161,9 @@ def _link(spark: SparkSession, buckets: DataFrame, texts: DataFrame, folder: str
 
     Each pass names a hub per bucket by another hash, and tests it against the members that are not
     yet in its component.  The first pass tests each member against one hub only, since a group of
-    copies is mostly joined by that.
+    copies is mostly joined by that.  No pair is tested twice.
     """
-    labels, step = spark.createDataFrame([], "node long, component long"), 0
+    labels, tested, step = spark.createDataFrame([], "node long, component long"), [], 0
     while True:
         order = F.col("node") if step < 2 else F.xxhash64("node", F.lit(step))
         placed = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -156,11 +172,17 @@ def _link(spark: SparkSession, buckets: DataFrame, texts: DataFrame, folder: str
             (F.col("hub.component") != F.col("component"))
             & (F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent)
         ).select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b") if step == 0 else pairs.distinct()
+        if step == 0:
+            pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        else:
+            known = spark.read.parquet(*tested).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+            pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min("a").alias("a"))
+            pairs = pairs.join(known, ["low", "high"], "left_anti").select("a", F.expr("if(a = low, high, low)").alias("b"))
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("member")), "b").join(
             texts.select(F.col("doc_id").alias("a"), F.col("text").alias("hub")), "a"
-        ).select("a", "b", "hub", "member").mapInArrow(_confirm(width, percent), "a long, b long").write.parquet(f"{folder}/links-{step}")
-        new = spark.read.parquet(f"{folder}/links-{step}")
+        ).select("a", "b", "hub", "member").mapInArrow(_confirm(width, percent), "a long, b long, linked boolean").write.parquet(f"{folder}/links-{step}")
+        tested.append(f"{folder}/links-{step}")
+        new = spark.read.parquet(tested[-1]).where("linked").select("a", "b")
         if step > 1 and new.isEmpty():
             return labels
         joined = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)  # links so far, as stars
