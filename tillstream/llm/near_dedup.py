@@ -140,13 +140,12 @@ def near_duplicates(
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("leader").alias("node"), F.col("n_shingles").alias("size"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members.join(shared, "bucket").write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
-    nodes = buckets.select(F.col("node").alias("doc_id")).distinct()
-    _texts_of(texts, nodes).write.parquet(f"{folder}/texts")
+    members.join(shared, "bucket", "left_semi").groupBy("node", "size").agg(F.collect_list("bucket").alias("buckets")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")  # at most one bucket per band each
+    _texts_of(texts, nodes.select(F.col("node").alias("doc_id"))).write.parquet(f"{folder}/texts")
     searched = spark.read.parquet(f"{folder}/texts")
 
-    labels = _link(spark, buckets, searched, folder, width, percent)
+    labels = _link(spark, nodes, searched, folder, width, percent)
     grouped = classes.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
         *same_set, F.coalesce("component", "leader").alias("component_id")
     )
@@ -156,7 +155,7 @@ def near_duplicates(
     )
 
 
-def _link(spark: SparkSession, buckets: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+def _link(spark: SparkSession, nodes: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """Components over confirmed links between documents that share a bucket: (node, component).
 
     Each pass names a hub per bucket by another hash, and tests it against the members that are not
@@ -166,8 +165,12 @@ def _link(spark: SparkSession, buckets: DataFrame, texts: DataFrame, folder: str
     labels, tested, step = spark.createDataFrame([], "node long, component long"), [], 0
     while True:
         order = F.col("node") if step < 2 else F.xxhash64("node", F.lit(step))
-        placed = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        hubs = placed.groupBy("bucket").agg(F.min_by(F.struct("node", "size", "component"), order).alias("hub"))
+        placed = nodes.join(labels, "node", "left").select(
+            "node", "size", F.coalesce("component", "node").alias("component"), F.explode("buckets").alias("bucket")
+        )
+        hubs = placed.groupBy("bucket").agg(
+            F.min_by(F.struct("node", "size", "component"), order).alias("hub"), (F.min("component") < F.max("component")).alias("open")
+        ).where("open").drop("open")
         pairs = placed.join(hubs, "bucket").where(
             (F.col("hub.component") != F.col("component"))
             & (F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent)
