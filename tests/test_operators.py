@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import decode
 from tillstream import schemas
+from tillstream.operators.analytics import running_lifetime_spend, vip_alerts
 from tillstream.operators.running import with_running
+from tillstream.operators.windows import per_user_window_results
 from tillstream.plans.workspace import new_run_folder
 from tillstream.sources import avro, json_codec, publish
 
@@ -117,3 +119,22 @@ def test_avro_round_trip_and_schema_enforcement(spark):
     bad = spark.createDataFrame([(3, None, "tea", 1.0, "x", "t", None)], schemas.ORDER)
     with pytest.raises(Exception):
         avro.write_orders_avro(bad, new_run_folder(spark, "avro-bad"))
+
+
+def test_one_huge_order_leaves_other_customers_totals_right(spark):
+    rows = [("big", 1, 1e17), ("big", 2, 30.25), ("small", 3, 30.1), ("small", 4, 30.2)]
+    orders = spark.createDataFrame(
+        [(u, u, 0, o, net) for u, o, net in rows],
+        "user_id string, customer_name string, partition int, offset long, amount_after_discount double",
+    )
+    running = running_lifetime_spend(orders, chunk_span=2)
+    got = [(r.running_spend, r.spend_before) for r in running.orderBy("offset").collect()]
+    assert got == [(1e17, 0.0), (1e17 + 30.25, 1e17), (30.1, 0.0), (60.3, 30.1)]
+    assert sorted((r.user_id, r.offset) for r in vip_alerts(running).collect()) == [("big", 1), ("small", 4)]
+
+    records = orders.select(
+        "user_id", "amount_after_discount", F.lit(0).cast("long").alias("window_start"), F.lit(60_000).cast("long").alias("window_end"),
+        F.lit(False).alias("late"), F.timestamp_millis(F.lit(60_000)).alias("timestamp"),
+    )
+    revenue = {r.user_id: r.total_revenue for r in per_user_window_results(records).collect()}
+    assert revenue == {"big": 1e17 + 30.25, "small": 60.3}

@@ -6,6 +6,7 @@ All are built from Spark's own expressions, so they run inside whole-stage code
 from tillstream.functions.money import (
     cents,
     discounted,
+    exact_money,
     exact_money_sum,
     from_cents,
     round_cents,
@@ -20,6 +21,7 @@ __all__ = [
     "decimal_text",
     "discounted",
     "epoch_millis",
+    "exact_money",
     "exact_money_sum",
     "from_cents",
     "iso_utc_text",

@@ -125,6 +125,16 @@ def from_cents(c) -> Column:
     return c.cast("double") / F.lit(100.0)
 
 
+def exact_money(x) -> Column:
+    """A whole-cent double as an exact decimal; null if it is not finite.
+
+    Holds amounts far beyond what a 64-bit count of cents can; one above 10**36 is an error.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    return F.when(finite, x.cast("decimal(38,2)"))
+
+
 # Amounts from here on are summed as doubles: a decimal sum of many of them could overflow.
 DECIMAL_LIMIT = 1e24
 

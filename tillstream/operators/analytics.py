@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions import cents, exact_money_sum, from_cents, wall_clock_text
+from tillstream.functions import exact_money, exact_money_sum, wall_clock_text
 from tillstream.operators.running import DEFAULT_CHUNK_SPAN, with_running
 
 VIP_ALERT_TYPE = "VIP_THRESHOLD"
@@ -72,20 +72,20 @@ def user_stats_snapshot(stats: DataFrame, rows: int = 5) -> DataFrame:
 def running_lifetime_spend(positive: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Cumulative net per user in log order (ascending offset), current order included.
 
-    Sums are exact (whole cents); see :mod:`tillstream.operators.running` for how a hot
+    Sums are exact decimals; see :mod:`tillstream.operators.running` for how a hot
     customer is spread over many tasks.
     """
-    rows = positive.withColumn("_cents", cents("amount_after_discount"))
+    rows = positive.withColumn("_net", exact_money("amount_after_discount"))
     r = with_running(
         rows,
         keys=["user_id"],
         order=["offset", "partition"],
-        running_sums={"_running_cents": F.col("_cents")},
+        running_sums={"_running_net": F.col("_net")},
         chunk_span=chunk_span,
     )
-    return r.withColumn("running_spend", from_cents("_running_cents")).withColumn(
-        "spend_before", from_cents(F.col("_running_cents") - F.col("_cents"))
-    ).drop("_cents", "_running_cents")
+    return r.withColumn("running_spend", F.col("_running_net").cast("double")).withColumn(
+        "spend_before", (F.col("_running_net") - F.col("_net")).cast("double")
+    ).drop("_net", "_running_net")
 
 
 def vip_alerts(running: DataFrame, threshold: float = 50.0, detected_at: Column | None = None) -> DataFrame:

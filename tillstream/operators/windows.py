@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import cents, epoch_millis, exact_money_sum, from_cents, window_start_ms
+from tillstream.functions import epoch_millis, exact_money_sum, window_start_ms
 from tillstream.operators.running import DEFAULT_CHUNK_SPAN, with_running
 
 
@@ -59,7 +59,7 @@ def per_user_window_results(records: DataFrame) -> DataFrame:
     counted = ~F.col("late")
     per_window = records.groupBy("user_id", "window_start", "window_end").agg(
         F.count_if(counted).alias("order_count"),
-        F.sum(F.when(counted, cents("amount_after_discount"))).alias("_revenue_cents"),
+        exact_money_sum(F.when(counted, F.col("amount_after_discount"))).alias("total_revenue"),
         F.max(epoch_millis("timestamp")).alias("_latest_ms"),
     )
     # One row per user and window: bounded by the time span, not by the number of orders.
@@ -71,7 +71,7 @@ def per_user_window_results(records: DataFrame) -> DataFrame:
         "window_start",
         "window_end",
         "order_count",
-        from_cents("_revenue_cents").alias("total_revenue"),
+        "total_revenue",
     )
 
 
