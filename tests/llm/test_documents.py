@@ -83,6 +83,20 @@ def test_near_duplicates_match_all_pairs(spark, make_docs, prose):
     assert near_duplicates(spark, make_docs([])).count() == 0
 
 
+def test_near_duplicates_of_one_template_are_all_found(make_docs, prose, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.near_dedup.DEALT", 1)  # every shared shingle is dealt over several keys
+    template, rows = prose(500, 400, 5000).split(), []
+    for i in range(60):  # alike by 3/4 through the template; only the last ten have a near copy
+        words = list(template)
+        for j in range(i % 10, 400, 40):
+            words[j] = f"own{i}"
+        rows.append((i, " ".join(words)))
+        if i >= 50:
+            rows.append((i + 100, " ".join([*words, "end"])))
+    found = near_duplicates(make_docs([]).sparkSession, make_docs(rows), bands=4, rows=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_shards_fit_unless_a_document_cannot_be_split(spark, make_docs, prose):
     rows = [(i, prose(i, i % 30)) for i in range(300)] + ODD + [(7, "again " * 50)] * 30 + [(None, "x")] * 2
     found = shard_documents(spark, make_docs(rows), max_bytes=2000).collect()

@@ -6,7 +6,8 @@ the attempt (optimal densification), so signatures of short texts agree as often
 do.  Bands of the signature are bucket keys.  In each bucket one document is the hub and only
 hub-member pairs are candidates, so a bucket of n documents costs n pairs; candidates are
 confirmed on the full shingle sets.  Members that did not join their hub meet other hubs in
-further passes, until a pass adds no link.
+further passes, until a pass adds no link.  Documents of buckets that still hold several groups are
+then joined on their rarest shingles (prefix filter), which finds every pair that is left among them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tillstream.plans.workspace import new_run_folder
 BANDS, ROWS = 24, 6
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 FILTER_BITS, BITMAP_BITS = 24, 15  # a filter of 2 MB in rows of 4 KB
+DEALT = 500  # entries of one shingle that a task compares at a time
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -99,6 +101,17 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = shingle_set(text.as_buffer().to_pybytes(), width)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), node)), pa.array(found.view(np.int64))], names=["node", "shingle"])
+
+    return run
+
+
 def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per doc_id of ``texts`` that is among ``nodes``.
 
@@ -155,19 +168,32 @@ def near_duplicates(
     )
 
 
+def _placed(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every bucket entry with the component of its document."""
+    return nodes.join(labels, "node", "left").select(
+        "node", "size", F.coalesce("component", "node").alias("component"), F.explode("buckets").alias("bucket")
+    )
+
+
+def _test(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the full shingle sets of pairs (a, b): (a, b, linked)."""
+    return pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("member")), "b").join(
+        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("hub")), "a"
+    ).select("a", "b", "hub", "member").mapInArrow(_confirm(width, percent), "a long, b long, linked boolean")
+
+
 def _link(spark: SparkSession, nodes: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """Components over confirmed links between documents that share a bucket: (node, component).
 
     Each pass names a hub per bucket by another hash, and tests it against the members that are not
     yet in its component.  The first pass tests each member against one hub only, since a group of
-    copies is mostly joined by that.  No pair is tested twice.
+    copies is mostly joined by that.  No pair is tested twice.  When a pass adds no link, members that
+    never met as hub and member are compared through their rarest shingles.
     """
     labels, tested, step = spark.createDataFrame([], "node long, component long"), [], 0
     while True:
         order = F.col("node") if step < 2 else F.xxhash64("node", F.lit(step))
-        placed = nodes.join(labels, "node", "left").select(
-            "node", "size", F.coalesce("component", "node").alias("component"), F.explode("buckets").alias("bucket")
-        )
+        placed = _placed(nodes, labels)
         hubs = placed.groupBy("bucket").agg(
             F.min_by(F.struct("node", "size", "component"), order).alias("hub"), (F.min("component") < F.max("component")).alias("open")
         ).where("open").drop("open")
@@ -178,16 +204,66 @@ def _link(spark: SparkSession, nodes: DataFrame, texts: DataFrame, folder: str,
         if step == 0:
             pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
         else:
-            known = spark.read.parquet(*tested).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-            pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min("a").alias("a"))
-            pairs = pairs.join(known, ["low", "high"], "left_anti").select("a", F.expr("if(a = low, high, low)").alias("b"))
-        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("member")), "b").join(
-            texts.select(F.col("doc_id").alias("a"), F.col("text").alias("hub")), "a"
-        ).select("a", "b", "hub", "member").mapInArrow(_confirm(width, percent), "a long, b long, linked boolean").write.parquet(f"{folder}/links-{step}")
+            pairs = _untested(spark, pairs, tested)
+        _test(pairs, texts, width, percent).write.parquet(f"{folder}/links-{step}")
         tested.append(f"{folder}/links-{step}")
         new = spark.read.parquet(tested[-1]).where("linked").select("a", "b")
         if step > 1 and new.isEmpty():
-            return labels
-        joined = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)  # links so far, as stars
-        labels = connected_components(spark, joined, f"{folder}/components-{step}")
+            break
+        labels = _joined(spark, labels, new, f"{folder}/components-{step}")
         step += 1
+    pairs = _untested(spark, _rare_pairs(spark, _placed(nodes, labels), texts, folder, width, percent), tested)
+    _test(pairs, texts, width, percent).write.parquet(f"{folder}/links-rest")
+    new = spark.read.parquet(f"{folder}/links-rest").where("linked").select("a", "b")
+    return labels if new.isEmpty() else _joined(spark, labels, new, f"{folder}/components-rest")
+
+
+def _joined(spark: SparkSession, labels: DataFrame, new: DataFrame, folder: str) -> DataFrame:
+    stars = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))  # links so far
+    return connected_components(spark, stars.unionByName(new), folder)
+
+
+def _untested(spark: SparkSession, pairs: DataFrame, tested: list[str]) -> DataFrame:
+    """Each pair once, whichever way round, without those in the files of tested pairs."""
+    known = spark.read.parquet(*tested).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min("a").alias("a"))
+    return pairs.join(known, ["low", "high"], "left_anti").select("a", F.expr("if(a = low, high, low)").alias("b"))
+
+
+def _rare_pairs(spark: SparkSession, placed: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+    """All pairs (a, b) that can be alike and lie apart, among the documents of buckets with several components.
+
+    With all shingles in one order, the rarest first, two sets that are alike enough share one of their
+    first shingles: of n, at most n - percent % of n + 1.  Shingles of a single document only take up
+    places.  The first shared one also bounds the overlap by what follows it.
+    """
+    several = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open")).where("open").select("bucket")
+    placed.join(several, "bucket", "left_semi").select("node", "size", "component").distinct().write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    texts.join(apart, texts["doc_id"] == apart["node"], "left_semi").select("doc_id", "text").mapInArrow(
+        _shingles(width), "node long, shingle long").write.parquet(f"{folder}/shingles")
+    shingles = spark.read.parquet(f"{folder}/shingles")
+
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = shingles.join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    places = F.expr(f"cast(size(shared) - (size * {percent} + 99) div 100 + 1 as int)")
+    ordered.join(apart, "node").withColumn("places", places).where("places > 0").select(
+        "node", "size", "component", F.size("shared").alias("n_shared"), F.posexplode(F.slice("shared", 1, F.col("places"))).alias("at", "entry")
+    ).select("node", "size", "component", "entry.shingle", (F.col("n_shared") - F.col("at")).alias("left")).write.parquet(f"{folder}/rarest")
+    rarest = spark.read.parquet(f"{folder}/rarest")
+
+    # A shingle's largest component is never joined with itself, so a large group costs no more than its size.
+    # Entries of a common shingle are dealt over several keys, and the others meet them at each.
+    largest = rarest.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"),
+        F.ceil(F.sum("n") / DEALT).alias("hands")
+    ).where("components > 1").drop("components")
+    entries = rarest.join(largest, "shingle")
+    one = entries.where("component <> main").withColumn("hand", F.explode(F.expr("sequence(0L, hands - 1)"))).alias("one")
+    other = entries.withColumn("hand", F.expr("pmod(xxhash64(node), hands)")).alias("other")
+    overlap = F.least("one.left", "other.left") * (100 + percent) >= (F.col("one.size") + F.col("other.size")) * percent
+    return one.join(
+        other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.hand") == F.col("other.hand"))
+        & (F.col("one.component") != F.col("other.component")) & overlap
+        & ((F.col("other.component") == F.col("other.main")) | (F.col("one.node") < F.col("other.node")))
+    ).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
