@@ -91,7 +91,7 @@ def test_page_text_is_the_article(spark):
       <form><input>Mail</form><p>Last.</p><div id="comments"><p>Great post!</p></div></article><div class="ad">Buy.</div><footer>c</footer>"""
     rows = [(1, "u", page), (2, None, None), (3, "u", ""), (None, "u", "plain text. "), (4, "u", "<p>a < b<p")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {1: "Head & tail\nFirst one bold text.\nSecond line.\nLast.", 2: "", 3: "", None: "plain text.", 4: "a < b<p"}
+    assert found == {1: "Head & tail\n\nFirst one bold text.\n\nSecond line.\n\nLast.", 2: "", 3: "", None: "plain text.", 4: "a < b<p"}
 
 
 def test_minimum_cut_is_the_cheapest_labelling():

@@ -175,18 +175,18 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 
 def main_text(page: str) -> str:
-    """The article of a page, one line per block."""
+    """The article of a page, with an empty line between blocks."""
     blocks = read_blocks(page)
     edges = [(i, i + 1, NEAR if a.parent == b.parent else FAR) for i, (a, b) in enumerate(zip(blocks, blocks[1:]))]
     content = minimum_cut([block.score() for block in blocks], edges)
-    return "\n".join(block.text for block, keep in zip(blocks, content) if keep)
+    return "\n\n".join(block.text for block, keep in zip(blocks, content) if keep)
 
 
 def extract_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars (code points).
 
     A null or empty page, and one without an article, has an empty text.  Character references are
-    decoded, white space inside a block becomes one space, and blocks are joined by line feeds.  Rows
+    decoded, white space inside a block becomes one space, and blocks are joined by two line feeds.  Rows
     are read one by one, so repeated rows and null ids change nothing; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
