@@ -121,3 +121,21 @@ def test_likelihood_prefers_held_out_order(make_docs):
     assert all(found[i].log_likelihood > found[100 + i].log_likelihood for i in range(20))
     assert (found[200].n_tokens, found[200].log_likelihood, found[201].mean_log_likelihood) == (0, 0.0, None)
     assert zlib.crc32(network.pack()) == zlib.crc32(type(network).unpack(network.pack()).pack())
+
+
+def test_likelihood_knows_rare_words_and_distant_neighbours(make_docs):
+    chosen = random.Random(8)
+    filler = " ".join(f"filler{i}" for i in range(200))
+
+    def sentence(same):  # made-up grammar: the colour is named again two words later
+        pairs = [chosen.sample(["red", "blue", "green"], 2) for _ in range(20)]
+        return " ".join(f"{a} and {a if same else b} stop stop stop" for a, b in pairs)
+
+    docs = [(i, f"{sentence(True)} {filler} {filler}") for i in range(300)]
+    docs += [(2000 + i, "seldom-ing") for i in range(50)]
+    words, network = train_network(make_docs([]).sparkSession, make_docs(docs))
+    rows = [(1, "red and seldom-ing stop"), (2, "red and gibberish-ing stop")]
+    rows += [(10 + i, sentence(True)) for i in range(9)] + [(20 + i, sentence(False)) for i in range(9)]
+    found = {r.doc_id: r.log_likelihood for r in score_documents(make_docs(rows), words, network).collect()}
+    assert abs(found[1] - found[2] - np.log(50)) < 1e-6
+    assert min(found[10 + i] for i in range(9)) > max(found[20 + i] for i in range(9))
