@@ -43,8 +43,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _only_kept(docs, near_duplicates(spark, docs))
+    """Keep one document of each group of near-duplicates, at least 80 % alike.
+
+    With 30 bands of 5 rows, about one pair in 100,000 at that limit shares no bucket.
+    """
+    return _only_kept(docs, near_duplicates(spark, docs, percent=80, bands=30, rows=5))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

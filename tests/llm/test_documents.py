@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from corpus_pipeline import drop_near_copies
 from tillstream.llm.exact_dedup import exact_duplicates
 from tillstream.llm.near_dedup import near_duplicates
 from tillstream.llm.quality import quality_rules
@@ -97,6 +98,13 @@ def test_near_duplicates_of_one_template_are_all_found(make_docs, prose, monkeyp
     assert {r.doc_id: r.component_id for r in found} == {i: i % 100 for i, _ in rows}
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark, make_docs, prose):
+    words = prose(600, 400, 5000).split()
+    changed = [f"other{i}" if i % 50 == 20 else word for i, word in enumerate(words)]  # 356 of 436 shingles are shared
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, prose(601, 400, 5000))]
+    assert {r.doc_id for r in drop_near_copies(spark, make_docs(rows), "").collect()} == {1, 3}
+
+
 def test_shards_fit_unless_a_document_cannot_be_split(spark, make_docs, prose):
     rows = [(i, prose(i, i % 30)) for i in range(300)] + ODD + [(7, "again " * 50)] * 30 + [(None, "x")] * 2
     found = shard_documents(spark, make_docs(rows), max_bytes=2000).collect()
