@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import (
-    byte_bpe, exact_dedup, html_text, lm_score, near_dedup, packing, quality, repeats, sharding, token_counts,
+    byte_bpe, exact_dedup, html_text, licenses, lm_score, merkle, near_dedup, packing, quality, repeats, sharding,
+    token_counts, vector_clusters,
 )
 from tillstream.sources.tables import table_path
 
@@ -82,3 +83,25 @@ def packed_windows(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """Where every piece of every document lies in training windows of 4096 tokens."""
     pieces = packing.token_pieces(_documents(spark, tables_dir), _vocabulary(tokenizer_dir, "word_bpe_49k.json"))
     return packing.pack_pieces(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, checked against a copy in which half lost their line feeds."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    manifest = merkle.merkle_manifest(
+        spark, _documents(spark, tables_dir), ["doc_id", "source", "lang", "n_chars", "text"], presented={"text": altered})
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding among eight, after ten rounds of exact k-means."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return vector_clusters.cluster_vectors(spark, table).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, and how freely they let it be used."""
+    return licenses.scan_licenses(_documents(spark, tables_dir)).drop("found", "expressions")
