@@ -1,71 +1,114 @@
-"""Streaming jobs on small invented inputs that arrive in pieces, with a restart per piece."""
+"""Streaming jobs over input that arrives in pieces, with a restart per piece."""
 
 import json
+import math
+import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.operators import windows
+from tillstream.operators.profiles import latest_by_key
+from tillstream.plans import jobs
 from tillstream.plans.workspace import new_run_folder
-from tillstream.streaming import processor, profile_merge, sql_layer, stream_analytics
-from tillstream.streaming.sinks import run_until_caught_up, write_batch
+from tillstream.sources import log
+from tillstream.sources.tables import read_table
+from tillstream.streaming import outputs, platform, processor, profile_merge, sql_layer, stream_analytics
 
 T0 = datetime(2025, 3, 3, tzinfo=timezone.utc)
-POSITIVE = "partition int, offset long, user_id string, customer_name string, customer_tier string, " \
-           "amount_after_discount double, timestamp timestamp"
+WALL_CLOCK = {"processed_at", "failed_at", "detected_at"}
 
 
 def _at(seconds):
     return T0 + timedelta(seconds=seconds)
 
 
-def test_vip_alert_fires_once_across_restarts(spark):
-    root = new_run_folder(spark, "vip-test")
-    # Invented customers: 'a' crosses 50 in the second piece, 'b' sits at exactly 50.00 first.
-    pieces = [
-        [(0, 0, "a", "Ann", "GOLD", 30.0, _at(1)), (0, 1, "b", "Bo", "SILVER", 44.5, _at(2))],
-        [(0, 2, "a", "Ann", "GOLD", 20.01, _at(3)), (0, 3, "b", "Bo", "SILVER", 5.5, _at(4))],
-        [(0, 4, "a", "Ann", "GOLD", 100.0, _at(5)), (0, 5, "b", "Bo", "SILVER", 0.01, _at(6))],
-    ]
-    for piece in pieces:
-        spark.createDataFrame(piece, POSITIVE).write.mode("append").parquet(f"{root}/in")
-        run_until_caught_up(stream_analytics.start_vip_alerts(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt"))
-    alerts = {r.user_id: r for r in stream_analytics.read_alerts(spark, f"{root}/out").collect()}
-    assert set(alerts) == {"a", "b"}
-    assert (alerts["a"].offset, alerts["a"].lifetime, alerts["a"].name) == (2, 50.01, "Ann")
-    assert (alerts["b"].offset, alerts["b"].lifetime) == (5, 50.01)
-
-
-def _processed_record(partition, offset, user, net, ts):
-    order = {"order_id": offset, "user_id": user, "item": "tea", "amount": net, "category": "hot-drinks",
-             "created_at": "x", "source": None, "customer_name": user.upper(), "customer_tier": "GOLD",
-             "discount": 0.0, "amount_after_discount": net, "processed_at": "x", "processor_version": "processor-v1"}
-    # Field order of stream_analytics.PROCESSED_RECORD: key, value, partition, offset, timestamp.
-    return (user.encode(), json.dumps(order).encode(), partition, offset, ts)
-
-
-def test_stream_windows_equal_batch_windows(spark):
-    root = new_run_folder(spark, "windows-test")
-    # Invented orders of two users, with one arriving after its window closed.
-    rows = [
-        _processed_record(0, 0, "a", 1.0, _at(5)), _processed_record(0, 1, "a", 2.0, _at(70)),
-        _processed_record(0, 2, "a", 4.0, _at(30)), _processed_record(0, 3, "b", 3.0, _at(10)),
-        _processed_record(0, 4, "a", 8.0, _at(125)), _processed_record(0, 5, "b", 0.5, _at(65)),
-        _processed_record(0, 6, "a", 16.0, _at(119)), _processed_record(0, 7, "b", 0.25, _at(200)),
-    ]
-    schema = stream_analytics.PROCESSED_RECORD
-    for lo, hi in ((0, 3), (3, 6), (6, 8)):
-        spark.createDataFrame(rows[lo:hi], schema).write.mode("append").parquet(f"{root}/in")
-        for q in stream_analytics.start_stream_analytics(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt"):
-            run_until_caught_up(q)
-    got = sorted(tuple(r) for r in stream_analytics.read_window_output(spark, f"{root}/out", "order_counts").collect())
-    batch = spark.createDataFrame(rows, schema).select(
-        "partition", "offset", "timestamp", F.from_json(F.col("value").cast("string"), schemas.PROCESSED_ORDER).alias("o")
-    ).select("partition", "offset", "timestamp", "o.*")
-    want = windows.per_user_window_results(windows.per_user_window_records(batch))
-    assert got == sorted(tuple(r) for r in want.select("user_id", "window_start", "window_end", "order_count").collect())
-    assert len(got) == 4
+def _bag(df, columns=None):
+    columns = [c for c in columns or df.columns if c not in WALL_CLOCK]
+    return Counter(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in df.select(*columns).collect())
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_every_output_of_the_platform_equals_its_batch_job(spark, tables):
+    root = new_run_folder(spark, "platform-test")
+    records = read_table(spark, tables, "order_log")
+    profiles, discounts = latest_by_key(read_table(spark, tables, "profile_log")), read_table(spark, tables, "tier_discounts")
+    top = records.agg(F.max("offset")).first()[0]
+    # The second and third piece begin with records that an earlier one held.
+    for low, high in ((-1, top // 4), (top // 5, top // 2), (0, top)):
+        records.where((F.col("offset") > low) & (F.col("offset") <= high)).write.mode("append").parquet(f"{root}/in")
+        platform.run_platform(spark, f"{root}/in", profiles, discounts, f"{root}/out", f"{root}/checkpoint")
+    found = platform.read_outputs(spark, f"{root}/out")
+    want = {
+        "processed-orders": jobs.enrich_orders, "orders-dlq": jobs.dead_letter_records, "order-alerts": jobs.vip_alerts,
+        "order-counts": jobs.tumbling_order_counts, "order-revenue": jobs.tumbling_revenue, "late-orders": jobs.late_orders,
+        "user-lifetime-stats": jobs.user_lifetime_stats, "category-revenue": jobs.category_revenue,
+        "high-value-orders": jobs.high_value_orders}
+    assert set(found) == set(want)
+    batch = {name: job(spark, tables) for name, job in want.items()}
+    for name, df in batch.items():
+        assert _bag(found[name], df.columns) == _bag(df), name
+    assert _bag(sql_layer.latest_user_stats(sql_layer.read_user_stats_changelog(spark, f"{root}/out/sql"))) == _bag(batch["user-lifetime-stats"])
+    assert platform.top_of_user_stats(spark, f"{root}/out").collect() == jobs.user_stats_snapshot(spark, tables).collect()
+    ledger = {r.output: (r.records, r.total) for r in platform.output_ledger(found).collect()}
+    assert ledger["processed-orders"][1] == ledger["user-lifetime-stats"][1]
+    assert ledger["orders-dlq"] == (batch["orders-dlq"].count(), None)
+    counters = processor.read_counters(spark, f"{root}/out/orders").first()
+    assert tuple(counters) == tuple(jobs.order_outcome_counters(spark, tables).first())[:3]
+
+
+def _order(offset, user, amount, seconds, item="tea", partition=0):
+    """A made-up order record."""
+    order = {"order_id": offset, "user_id": user, "item": item, "amount": amount, "category": "hot", "created_at": "x"}
+    return user.encode(), json.dumps(order).encode(), "orders", partition, offset, _at(seconds)
+
+
+@pytest.fixture
+def run_pieces(spark):
+    profiles = spark.createDataFrame([("ann", "Ann", "GOLD")], "user_id string, name string, tier string")
+    discounts = spark.createDataFrame([("GOLD", 0.0)], schemas.TIER_DISCOUNTS)
+
+    def run(*pieces):
+        root = new_run_folder(spark, "pieces-test")
+        for piece in pieces:
+            spark.createDataFrame(piece, schemas.LOG_RECORD).write.mode("append").parquet(f"{root}/in")
+            platform.run_platform(spark, f"{root}/in", profiles, discounts, f"{root}/out", f"{root}/checkpoint")
+        return root, {name: df.collect() for name, df in platform.read_outputs(spark, f"{root}/out").items()}
+
+    return run
+
+
+def test_a_replayed_order_changes_nothing(run_pieces):
+    first, second = _order(0, "ann", 30.0, 5), _order(1, "ann", 20.0, 70)
+    _, found = run_pieces([first, first], [first, second, first], [second, _order(2, "ann", 0.01, 200)])
+    assert [(r.user_id, r.name, r.lifetime, r.offset) for r in found["order-alerts"]] == [("ann", "Ann", 50.01, 2)]
+    assert sorted((r.window_start // 1000 - int(T0.timestamp()), r.order_count) for r in found["order-counts"]) == [(0, 1), (60, 1)]
+    assert [(r.total_orders, r.lifetime_spend) for r in found["user-lifetime-stats"]] == [(3, 50.01)]
+    assert len(found["processed-orders"]) == 3 and found["late-orders"] == []
+
+
+def test_empty_batches_and_huge_amounts(run_pieces):
+    rejected = _order(0, "bob", -1.0, 1)
+    _, found = run_pieces([rejected], [_order(1, "bob", 1e17, 2), _order(2, "bob", 1e200, 3), _order(3, "bob", 7.0, 4)], [_order(4, "bob", 1.0, 1)])
+    assert [(r.lifetime, r.offset) for r in found["order-alerts"]] == [(1e17, 1)]
+    assert [r.total_orders for r in found["user-lifetime-stats"]] == [4]
+    assert [r.original_offset for r in found["orders-dlq"]] == [0]
+
+
+def test_a_batch_that_runs_again_writes_the_same(spark, run_pieces):
+    root, found = run_pieces([_order(0, "ann", 30.0, 5)], [_order(1, "ann", 30.0, 70), _order(2, "ann", 1.0, 20)])
+    again = processor.read_processed(spark, f"{root}/out/orders").where("offset > 0")
+    stream_analytics.process_batch(again, 1, f"{root}/out/streams", 50.0, 60)
+    for name in stream_analytics.OUTPUTS:
+        assert _bag(stream_analytics.read_output(spark, f"{root}/out/streams", name)) == Counter(
+            tuple(v for c, v in r.asDict().items() if c not in WALL_CLOCK) for r in found[name])
+    assert [r.offset for r in found["late-orders"]] == [2]
 
 
 def test_profile_merge_upserts_deletes_and_replays(spark):
@@ -78,98 +121,21 @@ def test_profile_merge_upserts_deletes_and_replays(spark):
     ]
     for piece in pieces:
         spark.createDataFrame(piece, schemas.PROFILE_LOG).write.mode("append").parquet(f"{root}/in")
-        run_until_caught_up(profile_merge.start_profile_merge(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt"))
+        outputs.run_until_caught_up(profile_merge.start_profile_merge(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt"))
     table = {r.user_id: (r.tier, r.offset) for r in profile_merge.read_profile_table(spark, f"{root}/table").collect()}
     assert table == {"a": ("PLATINUM", 2), "b": ("BRONZE", 4)}
-    # Replaying the last batch's changes leaves the table as it was.
-    last = spark.createDataFrame(pieces[-1], schemas.PROFILE_LOG)
-    write_batch(profile_merge.batch_changes(last), f"{root}/table", 2)
-    write_batch(profile_merge.batch_changes(last), f"{root}/table", 3)
+    profile_merge.merge_batch(spark.createDataFrame(pieces[-1], schemas.PROFILE_LOG), 2, f"{root}/table")
+    profile_merge.merge_batch(spark.createDataFrame(pieces[0], schemas.PROFILE_LOG), 3, f"{root}/table")
     again = {r.user_id: (r.tier, r.offset) for r in profile_merge.read_profile_table(spark, f"{root}/table").collect()}
     assert again == table
 
 
-def test_processor_routes_every_record_once(spark):
-    root = new_run_folder(spark, "processor-test")
-    # Invented log records: good orders, a replayed copy, broken payloads and a null key.
-    good = b'{"order_id": 1, "user_id": "u1", "item": "tea", "amount": 3.0, "category": "c", "created_at": "t"}'
-    records = [
-        (b"u1", good, "orders", 0, 0, _at(1)), (b"u1", good, "orders", 0, 0, _at(1)),
-        (b"u2", b'{"order_id": 2, "user_id": "u2", "item": "", "amount": 3.0}', "orders", 1, 0, _at(2)),
-        (None, b'{"order_id": 3', "orders", 1, 1, _at(3)),
-        (b"u1", b'{"order_id": 4, "user_id": "u1", "item": "x", "amount": -1.0}', "orders", 0, 1, _at(4)),
-        (b"u1", good, "orders", 0, 2, _at(5)), (b"u1", good, "orders", 0, 2, _at(5)),
-    ]
-    profiles = spark.createDataFrame([("u1", "Ann", "GOLD")], "user_id string, name string, tier string")
-    discounts = spark.createDataFrame([("GOLD", 0.1)], schemas.TIER_DISCOUNTS)
-    for lo, hi in ((0, 3), (3, 6), (6, 7)):
-        spark.createDataFrame(records[lo:hi], schemas.LOG_RECORD).write.mode("append").parquet(f"{root}/in")
-        run_until_caught_up(processor.start_order_processor(spark, f"{root}/in", profiles, discounts, f"{root}/out", f"{root}/ckpt"))
-    processed = processor.read_processed(spark, f"{root}/out").collect()
-    dead = processor.read_dead_letters(spark, f"{root}/out").collect()
-    assert sorted((r.partition, r.offset) for r in processed) == [(0, 0), (0, 2)]
-    assert all(r.amount_after_discount == 2.7 and r.customer_tier == "GOLD" for r in processed)
-    assert sorted((r.original_partition, r.original_offset, r.error_message) for r in dead) == [
-        (0, 1, "Invalid amount: -1.0"), (1, 0, "Missing item field"), (1, 1, "Undecodable payload")]
-    assert {r.original_key for r in dead} == {"u1", "u2", None}
-
-
-def test_user_stats_changelog_upserts(spark):
-    root = new_run_folder(spark, "stats-test")
-    rows = [_processed_record(0, i, "a" if i % 3 else "b", 1.25 * (i + 1), _at(i)) for i in range(9)]
-    for lo, hi in ((0, 4), (4, 9)):
-        spark.createDataFrame(rows[lo:hi], stream_analytics.PROCESSED_RECORD).write.mode("append").parquet(f"{root}/in")
-        for q in sql_layer.start_sql_layer(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", compact_every=1):
-            run_until_caught_up(q)
-    changelog = sql_layer.read_user_stats_changelog(spark, f"{root}/out").collect()
-    assert len(changelog) == 4  # both groups changed in both batches
-    table = {r.user_id: (r.total_orders, r.lifetime_spend) for r in sql_layer.read_user_stats_table(spark, f"{root}/out").collect()}
-    assert table == {"a": (6, sum(1.25 * (i + 1) for i in range(9) if i % 3)), "b": (3, sum(1.25 * (i + 1) for i in range(9) if not i % 3))}
-    high = sql_layer.read_high_value_orders(spark, f"{root}/out").collect()
-    assert sorted(r.offset for r in high) == [4, 5, 6, 7, 8]
-
-
-def test_compacted_profile_table_reads_the_same_and_keeps_merging(spark):
-    from tillstream.streaming.sinks import compact_changelog
-
-    root = new_run_folder(spark, "compact-test")
-    p = {"name": "Ann", "tier": "GOLD", "email": None}
-    pieces = [
-        [("a", p, 0, 0, _at(1)), ("b", p, 0, 1, _at(2))],
-        [("a", {**p, "tier": "SILVER"}, 0, 2, _at(3)), ("b", None, 0, 3, _at(4))],
-        [("c", p, 0, 4, _at(5))],
-        [("a", None, 0, 5, _at(6)), ("b", {**p, "name": "Bo"}, 0, 6, _at(7))],
-    ]
-
-    def run(piece):
-        spark.createDataFrame(piece, schemas.PROFILE_LOG).write.mode("append").parquet(f"{root}/in")
-        run_until_caught_up(profile_merge.start_profile_merge(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt"))
-
-    def table():
-        return sorted(tuple(r) for r in profile_merge.read_profile_table(spark, f"{root}/table").collect())
-
-    for piece in pieces[:3]:
-        run(piece)
-    before = table()
-    compact_changelog(spark, f"{root}/table", ["user_id"], ["batch_id", "offset", "partition"], through_batch=1)
-    assert table() == before
-    run(pieces[3])
-    assert [(r[0], r[1], r[2]) for r in table()] == [("b", "Bo", "GOLD"), ("c", "Ann", "GOLD")]
-
-
 def test_log_read_as_a_stream_gives_the_scan(spark, small_tables):
-    from tillstream.sources import log
-    from tillstream.sources.tables import read_table
-
     root = new_run_folder(spark, "log-stream-test")
     table = read_table(spark, small_tables, "order_log")
     for lo, hi in ((0, 100), (100, 250), (250, 10**12)):
         table.filter((F.col("offset") >= lo) & (F.col("offset") < hi)).write.mode("append").parquet(f"{root}/in")
-    q = (log.scan_log_stream(spark, f"{root}/in", max_files_per_trigger=2).writeStream.format("parquet")
-         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
-    run_until_caught_up(q)
+    stream = log.scan_log_stream(spark, f"{root}/in", max_files_per_trigger=2).writeStream.format("parquet")
+    outputs.run_until_caught_up(outputs.start(stream.option("path", f"{root}/out").option("checkpointLocation", f"{root}/ckpt"), True))
     streamed = log.scan_log(spark.read.schema(schemas.LOG_RECORD).parquet(f"{root}/out"))
-    def records(df):
-        return sorted(map(repr, map(tuple, df.collect())))
-
-    assert records(streamed) == records(log.scan_log(table))
+    assert Counter(map(repr, map(tuple, streamed.collect()))) == Counter(map(repr, map(tuple, log.scan_log(table).collect())))

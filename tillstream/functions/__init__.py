@@ -4,11 +4,9 @@ All are built from Spark's own expressions, so they run inside whole-stage code
 """
 
 from tillstream.functions.money import (
-    cents,
     discounted,
     exact_money,
     exact_money_sum,
-    from_cents,
     round_cents,
     with_discounted,
     with_round_cents,
@@ -17,13 +15,11 @@ from tillstream.functions.text import decimal_text, key_text
 from tillstream.functions.clock import epoch_millis, iso_utc_text, wall_clock_text, window_start_ms
 
 __all__ = [
-    "cents",
     "decimal_text",
     "discounted",
     "epoch_millis",
     "exact_money",
     "exact_money_sum",
-    "from_cents",
     "iso_utc_text",
     "key_text",
     "round_cents",

@@ -109,49 +109,24 @@ def discounted(amount, discount) -> Column:
     return round_cents(amount * (F.lit(1.0) - discount))
 
 
-def cents(x) -> Column:
-    """A whole-cent double (such as a rounded net) as an exact count of cents (long).
-
-    Non-finite values have no cent count and give null.
-    """
-    x = F.col(x) if isinstance(x, str) else x
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    return F.when(finite, F.round(x * F.lit(100.0)).cast("long"))
-
-
-def from_cents(c) -> Column:
-    """Exact cent count back to the nearest double (one correctly rounded division)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("double") / F.lit(100.0)
+# In running totals one net counts for at most this much, so that a decimal sum of many cannot overflow.
+LARGEST_NET = 1e30
 
 
 def exact_money(x) -> Column:
-    """A whole-cent double as an exact decimal; null if it is not finite.
-
-    Holds amounts far beyond what a 64-bit count of cents can; one above 10**36 is an error.
-    """
+    """A whole-cent double as an exact decimal, at most ``LARGEST_NET`` (infinity counts as that); null for NaN."""
     x = F.col(x) if isinstance(x, str) else x
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    return F.when(finite, x.cast("decimal(38,2)"))
-
-
-# Amounts from here on are summed as doubles: a decimal sum of many of them could overflow.
-DECIMAL_LIMIT = 1e24
+    limit = F.lit(LARGEST_NET)
+    return F.when(~F.isnan(x), F.greatest(F.least(x, limit), -limit).cast("decimal(38,2)"))
 
 
 def exact_money_sum(x) -> Column:
     """Aggregate: exact decimal sum of whole-cent doubles, as the nearest double.
 
-    Adding doubles in whatever order a distributed sum happens to use drifts; summing
-    exact cents does not.  If any input is not finite, or too large for a decimal sum, the
-    plain double sum is returned.
+    Adding doubles in whatever order a distributed sum happens to use drifts; summing decimals does not.
+    Where a value is not finite, or a sum does not fit 36 digits before the point, the double sum is returned.
     """
     x = F.col(x) if isinstance(x, str) else x
-    non_finite = F.sum(F.when(F.isnan(x) | (F.abs(x) >= F.lit(DECIMAL_LIMIT)), 1).otherwise(0))
-    exact = F.sum(_to_decimal(x)).cast("double")
-    return F.when(non_finite > 0, F.sum(x)).otherwise(exact)
-
-
-def _to_decimal(x: Column) -> Column:
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(DECIMAL_LIMIT))
-    return F.when(finite, x.cast("decimal(38,2)"))
+    decimal = x.try_cast("decimal(38,2)")
+    misfits = F.count_if(x.isNotNull() & decimal.isNull())
+    return F.when(misfits == 0, F.coalesce(F.try_sum(decimal).cast("double"), F.sum(x))).otherwise(F.sum(x))

@@ -69,23 +69,33 @@ def user_stats_snapshot(stats: DataFrame, rows: int = 5) -> DataFrame:
     )
 
 
-def running_lifetime_spend(positive: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
-    """Cumulative net per user in log order (ascending offset), current order included.
+def running_orders(
+    positive: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN, prior_maxima: dict[str, Column] | None = None
+) -> DataFrame:
+    """Add each order's exact ``net`` and the customer's ``running_net`` in log order (ascending offset), this
+    order included, besides ``prior_maxima`` over the customer's earlier orders.
 
-    Sums are exact decimals; see :mod:`tillstream.operators.running` for how a hot
-    customer is spread over many tasks.
+    See :mod:`tillstream.operators.running` for how a hot customer is spread over many tasks.
     """
-    rows = positive.withColumn("_net", exact_money("amount_after_discount"))
-    r = with_running(
-        rows,
+    return with_running(
+        positive.withColumn("net", exact_money("amount_after_discount")),
         keys=["user_id"],
         order=["offset", "partition"],
-        running_sums={"_running_net": F.col("_net")},
+        running_sums={"running_net": F.col("net")},
+        prior_maxima=prior_maxima,
         chunk_span=chunk_span,
     )
-    return r.withColumn("running_spend", F.col("_running_net").cast("double")).withColumn(
-        "spend_before", (F.col("_running_net") - F.col("_net")).cast("double")
-    ).drop("_net", "_running_net")
+
+
+def spend_before_and_after(running: DataFrame) -> DataFrame:
+    """Running spend as doubles: ``running_spend`` with the order and ``spend_before`` without it."""
+    return running.withColumn("running_spend", F.col("running_net").cast("double")).withColumn(
+        "spend_before", (F.col("running_net") - F.col("net")).cast("double"))
+
+
+def running_lifetime_spend(positive: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+    """Cumulative net per user in log order, current order included."""
+    return spend_before_and_after(running_orders(positive, chunk_span)).drop("net", "running_net")
 
 
 def vip_alerts(running: DataFrame, threshold: float = 50.0, detected_at: Column | None = None) -> DataFrame:

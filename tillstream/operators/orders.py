@@ -57,23 +57,22 @@ def route_orders(decoded: DataFrame) -> DataFrame:
     )
 
 
-def dead_letter_records(routed: DataFrame, failed_at: Column | None = None, with_key: bool = False) -> DataFrame:
-    """The seven-field dead letter of every rejected record; the payload is not kept.
-
-    ``with_key`` also keeps the original key bytes, to write the dead letter keyed by them.
-    """
-    failed_at = failed_at if failed_at is not None else wall_clock_text()
-    key = [F.col("key")] if with_key else []
-    return routed.filter(F.col("outcome") == DEAD_LETTER).select(
+def dead_letter_fields(failed_at: Column | None = None) -> list[Column]:
+    """The seven fields of a rejected record's dead letter; the payload is not kept."""
+    return [
         F.col("topic").alias("original_topic"),
         F.col("partition").alias("original_partition"),
         F.col("offset").alias("original_offset"),
         F.col("key_text").alias("original_key"),
         F.lit(ERROR_TYPE).alias("error_type"),
         F.col("error_message"),
-        failed_at.alias("failed_at"),
-        *key,
-    )
+        (failed_at if failed_at is not None else wall_clock_text()).alias("failed_at"),
+    ]
+
+
+def dead_letter_records(routed: DataFrame, failed_at: Column | None = None) -> DataFrame:
+    """The dead letter of every rejected record."""
+    return routed.filter(F.col("outcome") == DEAD_LETTER).select(*dead_letter_fields(failed_at))
 
 
 def valid_orders(routed: DataFrame) -> DataFrame:
@@ -113,8 +112,10 @@ def tier_discount_lookup(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     ).drop("_discount_tier", "_discount_rate")
 
 
-def enrich_orders(valid: DataFrame, profiles: DataFrame, discounts: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """The 13-field processed order (plus the record's coordinates, key and timestamp).
+def enrich_orders(
+    valid: DataFrame, profiles: DataFrame, discounts: DataFrame, processed_at: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The 13-field processed order (plus the record's coordinates, key, timestamp and the columns to ``keep``).
 
     ``amount_after_discount`` is ``amount * (1 - discount)`` rounded to cents on its exact
     binary value.  ``processed_at`` defaults to the query's wall clock.
@@ -136,6 +137,7 @@ def enrich_orders(valid: DataFrame, profiles: DataFrame, discounts: DataFrame, p
         "amount_after_discount",
         processed_at.alias("processed_at"),
         F.lit(PROCESSOR_VERSION).alias("processor_version"),
+        *keep,
     )
 
 

@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(profile_log: DataFrame) -> DataFrame:
-    """Newest record per ``user_id`` by (offset, partition); a null profile deletes the key.
+def newest_records(profile_log: DataFrame) -> DataFrame:
+    """The newest record per ``user_id`` by (offset, partition), deletions (null profiles) included.
 
     Copies of a record are identical, so taking the maximum of (offset, partition, ...)
     collapses them too.  Partial aggregation keeps the shuffle to one row per key and task.
     """
-    latest = profile_log.groupBy("user_id").agg(
-        F.max(F.struct("offset", "partition", "timestamp", "profile")).alias("_r")
-    )
-    return latest.filter(F.col("_r.profile").isNotNull()).select(
-        "user_id",
-        F.col("_r.profile.name").alias("name"),
-        F.col("_r.profile.tier").alias("tier"),
-        F.col("_r.profile.email").alias("email"),
-        F.col("_r.partition").alias("partition"),
-        F.col("_r.offset").alias("offset"),
-        F.col("_r.timestamp").alias("timestamp"),
-    )
+    newest = profile_log.groupBy("user_id").agg(F.max(F.struct("offset", "partition", "timestamp", "profile")).alias("_r"))
+    return newest.select("user_id", "_r.profile", "_r.partition", "_r.offset", "_r.timestamp")
+
+
+def latest_by_key(profile_log: DataFrame) -> DataFrame:
+    """The current profile per ``user_id``; a newest record without a profile deletes the key."""
+    return newest_records(profile_log).filter(F.col("profile").isNotNull()).select(
+        "user_id", "profile.*", "partition", "offset", "timestamp")
 
 
 def user_profiles(current: DataFrame) -> DataFrame:

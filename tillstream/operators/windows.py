@@ -8,10 +8,11 @@ against the records before it in the same log partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import epoch_millis, exact_money_sum, window_start_ms
+from tillstream.operators.joins import lookup_join
 from tillstream.operators.running import DEFAULT_CHUNK_SPAN, with_running
 
 
@@ -38,8 +39,12 @@ def per_user_window_records(positive: DataFrame, size_seconds: int = 60, chunk_s
         prior_maxima={"closed_by": F.col("timestamp")},
         chunk_span=chunk_span,
     )
-    late = F.coalesce(epoch_millis("closed_by") >= F.col("window_end"), F.lit(False))
-    return r.withColumn("late", late)
+    return r.withColumn("late", is_late(F.col("closed_by")))
+
+
+def is_late(closed_by: Column) -> Column:
+    """The window of the order had ended by the time of an earlier order of its customer."""
+    return F.coalesce(epoch_millis(closed_by) >= F.col("window_end"), F.lit(False))
 
 
 def late_orders(records: DataFrame) -> DataFrame:
@@ -82,17 +87,15 @@ def window_retention(results: DataFrame, as_of, horizon_seconds: int = 86_400) -
     return results.filter(F.col("window_end") >= cutoff_ms)
 
 
-def category_revenue(
-    processed: DataFrame,
-    size_seconds: int = 60,
-    grace_seconds: int = 86_400,
+def within_grace(
+    processed: DataFrame, size_seconds: int = 60, grace_seconds: int = 86_400, earlier: DataFrame | None = None,
     chunk_span: int = DEFAULT_CHUNK_SPAN,
 ) -> DataFrame:
-    """Order count and exact, unrounded net revenue per category and tumbling window.
+    """Processed orders with their window, without those that came after its grace period.
 
-    A record is dropped when the greatest timestamp among the processed orders before it in
-    its log partition is at or after its window's end plus the grace period.  Null
-    categories form a group of their own.
+    A record is left out when the greatest timestamp among the processed orders before it in its log
+    partition is at or after its window's end plus the grace period.  ``earlier`` (``partition``,
+    ``latest``) gives that time for orders before these, one row per log partition.
     """
     rows = with_window_bounds(
         processed.select("partition", "offset", "category", "amount_after_discount", "timestamp"), size_seconds
@@ -104,10 +107,23 @@ def category_revenue(
         prior_maxima={"_prior_latest": F.col("timestamp")},
         chunk_span=chunk_span,
     )
-    dropped = F.coalesce(
-        epoch_millis("_prior_latest") >= F.col("window_end") + F.lit(int(grace_seconds) * 1000), F.lit(False)
-    )
-    kept = r.filter(~dropped)
+    latest = F.col("_prior_latest")
+    if earlier is not None:
+        r = lookup_join(r, earlier, "partition")
+        latest = F.greatest(latest, F.col("latest"))
+    dropped = epoch_millis(latest) >= F.col("window_end") + F.lit(int(grace_seconds) * 1000)
+    return r.filter(~F.coalesce(dropped, F.lit(False)))
+
+
+def category_revenue(
+    processed: DataFrame,
+    size_seconds: int = 60,
+    grace_seconds: int = 86_400,
+    chunk_span: int = DEFAULT_CHUNK_SPAN,
+) -> DataFrame:
+    """Order count and exact, unrounded net revenue per category and tumbling window, of the orders
+    :func:`within_grace`.  Null categories form a group of their own."""
+    kept = within_grace(processed, size_seconds, grace_seconds, chunk_span=chunk_span)
     return kept.groupBy("category", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("orders"),
         exact_money_sum("amount_after_discount").alias("revenue"),

@@ -110,22 +110,23 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.unique(rows).drop("topic")
 
 
-def _process_log(spark: SparkSession, tables_dir: str) -> str:
-    """Run the order processor over the whole log table; returns its output folder."""
-    p = _p(spark, tables_dir)
-    out = new_run_folder(spark, "order_processor")
-    processor.process_table(spark, p.tables.order_log, p.current_profiles, p.tables.tier_discounts, out)
-    return out
+def _write_topics(spark: SparkSession, records: DataFrame, name: str) -> str:
+    """Write outgoing records to a fresh log folder, by topic; returns the folder."""
+    folder = new_run_folder(spark, name)
+    records.write.partitionBy("topic").parquet(folder)
+    return folder
 
 
 def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record's outcome, read back from the processed and dead-letter outputs written by
-    the processor: 'processed' with a null message, or 'dead_letter' with its message."""
-    out = _process_log(spark, tables_dir)
-    processed = processor.read_processed_records(spark, out, single_batch=True).select(
+    """Each record's outcome, read back from the processed orders and dead letters that were written:
+    'processed' with a null message, or 'dead_letter' with its message."""
+    p = _p(spark, tables_dir)
+    records = processor.output_log(p.routed, p.current_profiles, p.tables.tier_discounts)
+    written = _write_topics(spark, p.unique(records), "routed_orders")
+    processed = processor.read_topic(spark, written, processor.PROCESSED_TOPIC).select(
         "partition", "offset", F.lit(orders.PROCESSED).alias("outcome"), F.lit(None).cast("string").alias("error_message")
     )
-    dead = processor.read_dead_letters(spark, out, single_batch=True).select(
+    dead = processor.read_dead_letters(spark, written).select(
         F.col("original_partition").alias("partition"), F.col("original_offset").alias("offset"),
         F.lit(orders.DEAD_LETTER).alias("outcome"), "error_message",
     )
@@ -133,19 +134,19 @@ def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-field dead letters written (keyed by the original key) by the processor."""
-    out = _process_log(spark, tables_dir)
-    return processor.read_dead_letters(spark, out, single_batch=True).select(*schemas.DEAD_LETTER.fieldNames())
+    """The seven-field dead letters, as written (keyed by the original key)."""
+    p = _p(spark, tables_dir)
+    written = _write_topics(spark, p.unique(processor.dead_letter_log(p.routed)), "dead_letters")
+    return processor.read_dead_letters(spark, written)
 
 
 def quarantine_undecodable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters of the records whose payload does not decode, as written to the
     dead-letter output."""
-    out = _process_log(spark, tables_dir)
-    d = processor.read_dead_letters(spark, out, single_batch=True)
-    return d.filter(F.col("error_message") == orders.UNDECODABLE).select(
-        *[c for c in schemas.DEAD_LETTER.fieldNames() if c != "failed_at"]
-    )
+    p = _p(spark, tables_dir)
+    undecodable = processor.dead_letter_log(p.routed.where(F.col("error_message") == orders.UNDECODABLE))
+    written = _write_topics(spark, p.unique(undecodable), "quarantined_orders")
+    return processor.read_dead_letters(spark, written).drop("failed_at")
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -125,5 +126,24 @@ VIP_ALERT = _struct(
     ("offset", LongType()),
 )
 
-# Per-user state of the streaming VIP alert: spend so far in cents, and whether it fired.
-VIP_STATE = _struct(("spend_cents", LongType()), ("alerted", BooleanType()))
+# Results of the stream processor per customer and window.
+_WINDOW = [("user_id", StringType()), ("window_start", LongType()), ("window_end", LongType())]
+WINDOW_COUNT = _struct(*_WINDOW, ("order_count", LongType()))
+WINDOW_REVENUE = _struct(*_WINDOW, ("total_revenue", DoubleType()))
+LATE_ORDER = _struct(
+    ("partition", IntegerType()), ("offset", LongType()), ("user_id", StringType()), ("timestamp", TimestampType()),
+    ("window_start", LongType()), ("window_end", LongType()), ("closed_by", TimestampType()),
+)
+HIGH_VALUE_ORDER = StructType(
+    [StructField("partition", IntegerType()), StructField("offset", LongType())] + PROCESSED_VIEW.fields
+)
+
+# What the streaming jobs carry from one micro-batch to the next.
+_MONEY = DecimalType(38, 2)
+CUSTOMER_STATE = _struct(("user_id", StringType()), ("spend", _MONEY), ("latest", TimestampType()))
+WINDOW_STATE = _struct(*_WINDOW, ("order_count", LongType()), ("revenue", _MONEY), ("closed", BooleanType()))
+PARTITION_TIMES = _struct(("partition", IntegerType()), ("latest", TimestampType()))
+CATEGORY_TOTALS = _struct(
+    ("category", StringType()), ("window_start", LongType()), ("window_end", LongType()), ("orders", LongType()),
+    ("revenue", _MONEY),
+)

@@ -118,21 +118,11 @@ def decode_orders(log: DataFrame) -> DataFrame:
     return checked.select(*keep, F.inline(F.array(fields)))
 
 
-def encode_json(columns: list[str]) -> Column:
+def encode_json(columns: list[str | Column]) -> Column:
     """UTF-8 JSON bytes of one object holding ``columns``; null fields are written as null."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def encode_processed(processed: DataFrame) -> DataFrame:
-    """Processed orders as keyed JSON records: coordinates, source key bytes and value."""
-    return processed.select(
-        "partition",
-        "offset",
-        "key",
-        encode_json(schemas.PROCESSED_COLUMNS).alias("value"),
-    )
-
-
 def decode_processed_view(records: DataFrame, value_column: str = "value") -> DataFrame:
     """Read processed-order JSON records with the ten-column view schema.
 

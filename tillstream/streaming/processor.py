@@ -1,16 +1,9 @@
-"""The order processor: read the orders log, decode, validate, enrich, and route each
-record to the processed output or the dead-letter output, resumably.
+"""The order processor: read the orders log, decode, validate, enrich, and send each record to the
+processed orders or to the dead letters, resumably.
 
-Outputs under ``out_root``:
-
-* ``processed``: processed orders as keyed JSON records, with the source record's
-  coordinates (``partition``, ``offset``) and ``timestamp``;
-* ``dead_letters``: the seven-field dead letters, with the original key bytes;
-* ``counters``: records produced, processed, dead-lettered and undecodable, per batch.
-
-Copies of a record (same coordinates) in one batch collapse there; copies arriving in
-different batches are written twice with identical content and collapse when read back
-(:func:`read_processed`), as the log is read everywhere else.
+Both outputs are topics of one log folder, written by Spark's file sink: a record holds the source
+record's key, coordinates and time, and its value as JSON.  The sink lists the files of finished batches
+only, so the jobs that read this folder as a stream see every record once, whatever was retried.
 """
 
 from __future__ import annotations
@@ -18,30 +11,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream import schemas
-from tillstream.operators import health, orders
-from tillstream.sources import json_codec, log
+from tillstream.operators import orders
+from tillstream.sources import json_codec
 from tillstream.sources.tables import read_table_stream
-from tillstream.streaming.sinks import read_batches, write_batch
+from tillstream.streaming import outputs
+
+PROCESSED_TOPIC = "processed-orders"
+DEAD_LETTER_TOPIC = "orders-dlq"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, which spills to disk instead of holding it on the heap."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
 
-PROCESSED_RECORD_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
+def without_replays(records: DataFrame, remember: str = "7 days") -> DataFrame:
+    """Each record of a log stream once, also when a copy arrives in a later micro-batch.
+
+    Coordinates are remembered for ``remember`` after a record's arrival, not after its own time, so late
+    records are never dropped.  Set it to the log's retention: what the log no longer holds is not replayed.
+    """
+    arriving = records.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+    return arriving.dropDuplicatesWithinWatermark(schemas.LOG_COORDINATES).drop("_arrived")
 
-def process_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, discounts: DataFrame, out_root: str) -> None:
-    """Decode, validate, enrich and route one micro-batch of log records."""
-    routed = orders.route_orders(json_codec.decode_orders(log.distinct_records(batch))).persist()
-    try:
-        processed = orders.enrich_orders(orders.valid_orders(routed), profiles, discounts)
-        records = processed.select(
-            "partition", "offset", "timestamp", "key",
-            json_codec.encode_json(schemas.PROCESSED_COLUMNS).alias("value"),
-        )
-        write_batch(records, f"{out_root}/processed", batch_id)
-        write_batch(orders.dead_letter_records(routed, with_key=True), f"{out_root}/dead_letters", batch_id)
-        write_batch(health.outcome_counters(routed), f"{out_root}/counters", batch_id)
-    finally:
-        routed.unpersist()
+
+def dead_letter_log(routed: DataFrame) -> DataFrame:
+    """The dead letters of routed records as log records, keyed by the original key."""
+    return routed.where(F.col("outcome") == orders.DEAD_LETTER).select(
+        "key", json_codec.encode_json(orders.dead_letter_fields()).alias("value"), "partition", "offset", "timestamp",
+        F.lit(DEAD_LETTER_TOPIC).alias("topic"))
+
+
+def output_log(routed: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
+    """The outgoing log record of every routed record: a processed order or a dead letter, by ``topic``."""
+    enriched = orders.enrich_orders(routed, profiles, discounts, keep=("key_text", "outcome", "error_message"))
+    processed = F.col("outcome") == orders.PROCESSED
+    value = F.when(processed, json_codec.encode_json(schemas.PROCESSED_COLUMNS)).otherwise(
+        json_codec.encode_json(orders.dead_letter_fields()))
+    return enriched.select(
+        "key", value.alias("value"), "partition", "offset", "timestamp",
+        F.when(processed, F.lit(PROCESSED_TOPIC)).otherwise(F.lit(DEAD_LETTER_TOPIC)).alias("topic"))
 
 
 def start_order_processor(
@@ -49,58 +64,60 @@ def start_order_processor(
     log_folder: str,
     profiles: DataFrame,
     discounts: DataFrame,
-    out_root: str,
+    out_folder: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the processor over the log files in ``log_folder``.
 
-    ``profiles`` is the current profile table (``user_id``, ``name``, ``tier``): the stored
-    table kept by :mod:`tillstream.streaming.profile_merge`, or the profile changelog
-    compacted with :func:`tillstream.operators.profiles.latest_by_key`.  It and ``discounts``
-    are evaluated again for every micro-batch, so each batch is enriched from the profiles
-    current at that time.
+    ``profiles`` is the current profile table (``user_id``, ``name``, ``tier``).  Spark reads its files as
+    listed at the start of a run: to pick up new profiles, run with ``available_now`` on a schedule, or
+    restart the stream.
     """
-    stream = read_table_stream(spark, log_folder, "order_log", max_files_per_trigger)
+    use_rocksdb_state(spark)
+    log = without_replays(read_table_stream(spark, log_folder, "order_log", max_files_per_trigger))
+    routed = orders.route_orders(json_codec.decode_orders(log))
     writer = (
-        stream.writeStream.queryName(f"order_processor_{abs(hash(out_root))}")
-        .foreachBatch(lambda df, bid: process_batch(df, bid, profiles, discounts, out_root))
-        .option("checkpointLocation", checkpoint)
+        output_log(routed, profiles, discounts).writeStream.format("parquet").partitionBy("topic")
+        .option("path", out_folder).option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return outputs.start(writer, available_now)
 
 
-def process_table(spark: SparkSession, log_table: DataFrame, profiles: DataFrame, discounts: DataFrame, out_root: str) -> None:
-    """The processor as a batch job: the whole log table is processed as one batch (id 0),
-    writing the same outputs a stream writes."""
-    process_batch(log_table, 0, profiles, discounts, out_root)
+def read_topic(spark: SparkSession, out_folder: str, topic: str) -> DataFrame:
+    """The records of one output topic, once each."""
+    return spark.read.schema(schemas.LOG_RECORD).parquet(out_folder).where(F.col("topic") == topic)
 
 
-def read_processed_records(spark: SparkSession, out_root: str, single_batch: bool = False) -> DataFrame:
-    """The processed output's records, one per source record.
+def read_topic_stream(spark: SparkSession, out_folder: str, topic: str) -> DataFrame:
+    """The records of one output topic as a stream.
 
-    A record replayed into two micro-batches is written twice (with different processing
-    times), so one copy is kept per coordinates; ``single_batch`` skips that step for outputs
-    written by one batch, such as :func:`process_table`'s.
+    Each micro-batch holds whole batches of the processor, so a customer's orders arrive in log order.
     """
-    records = read_batches(spark, f"{out_root}/processed")
-    if not single_batch:
-        records = records.dropDuplicates(["partition", "offset"])
-    return records.select(*PROCESSED_RECORD_COLUMNS)
+    return spark.readStream.schema(schemas.LOG_RECORD).parquet(out_folder).where(F.col("topic") == topic)
+
+
+def decode_values(records: DataFrame, schema: StructType) -> DataFrame:
+    """Records with their JSON value as typed columns, besides source coordinates and time."""
+    parsed = F.from_json(F.col("value").cast("string"), schema, {"allowNonNumericNumbers": "true"})
+    return records.select("partition", "offset", "timestamp", parsed.alias("o")).select("partition", "offset", "timestamp", "o.*")
+
+
+def read_processed(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The processed orders in their 13 fields, with the coordinates and time of their source."""
+    return decode_values(read_topic(spark, out_folder, PROCESSED_TOPIC), schemas.PROCESSED_ORDER)
 
 
-def read_processed(spark: SparkSession, out_root: str) -> DataFrame:
-    """The processed output decoded into the 13 processed-order fields, with coordinates."""
-    records = read_processed_records(spark, out_root)
-    parsed = F.from_json(F.col("value").cast("string"), schemas.PROCESSED_ORDER)
-    return records.select("partition", "offset", parsed.alias("o")).select("partition", "offset", "o.*")
+def read_dead_letters(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The dead letters in their seven fields."""
+    return decode_values(read_topic(spark, out_folder, DEAD_LETTER_TOPIC), schemas.DEAD_LETTER).select(*schemas.DEAD_LETTER.fieldNames())
 
 
-def read_dead_letters(spark: SparkSession, out_root: str, single_batch: bool = False) -> DataFrame:
-    """The dead-letter output, one per source record (see :func:`read_processed_records`)."""
-    dead = read_batches(spark, f"{out_root}/dead_letters")
-    if not single_batch:
-        dead = dead.dropDuplicates(["original_partition", "original_offset"])
-    return dead.drop("batch_id")
+def read_counters(spark: SparkSession, out_folder: str) -> DataFrame:
+    """Records produced, processed and dead-lettered so far."""
+    topic = F.col("topic")
+    return spark.read.schema(schemas.LOG_RECORD).parquet(out_folder).agg(
+        F.count(F.lit(1)).alias("produced"),
+        F.count_if(topic == PROCESSED_TOPIC).alias("processed"),
+        F.count_if(topic == DEAD_LETTER_TOPIC).alias("dead_lettered"))

@@ -1,36 +1,24 @@
 """Keeping a stored profile table current from the profile changelog, per micro-batch.
 
-Each micro-batch reduces its records to the newest per user (a null profile meaning delete)
-and writes them as that batch's changes; the stored table is the newest change per user
-over all batches, with deleted users left out (merge on read).  Rewriting a batch's folder
-with the same changes leaves the table as it was, so replaying a batch is harmless.
+Each micro-batch reduces its records to the newest per user and puts them in place of the stored ones.  A
+null profile deletes a user: the stored row stays as a mark without a profile, which readers leave out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream import schemas
+from tillstream.operators import profiles
 from tillstream.sources.tables import read_table_stream
-from tillstream.streaming.sinks import latest_per_key, read_changes, write_changes
+from tillstream.streaming import outputs
 
-TABLE_COLUMNS = ["user_id", "name", "tier", "email", "partition", "offset", "timestamp"]
 
-
-def batch_changes(batch: DataFrame) -> DataFrame:
-    """The newest record per user in one batch, as an upsert or a delete."""
-    newest = batch.groupBy("user_id").agg(F.max(F.struct("offset", "partition", "timestamp", "profile")).alias("_r"))
-    return newest.select(
-        "user_id",
-        F.col("_r.profile.name").alias("name"),
-        F.col("_r.profile.tier").alias("tier"),
-        F.col("_r.profile.email").alias("email"),
-        F.col("_r.partition").alias("partition"),
-        F.col("_r.offset").alias("offset"),
-        F.col("_r.timestamp").alias("timestamp"),
-        F.col("_r.profile").isNull().alias("deleted"),
-    )
+def merge_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
+    """Write the table's next version: the stored records and the batch's, the newest per user."""
+    stored = outputs.version_before(batch.sparkSession, table_root, batch_id, schemas.PROFILE_LOG)
+    outputs.write_batch(profiles.newest_records(stored.unionByName(batch)), table_root, batch_id)
 
 
 def start_profile_merge(
@@ -40,22 +28,13 @@ def start_profile_merge(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = 50,
 ) -> StreamingQuery:
-    """Merge the profile changelog files arriving in ``profile_folder`` into the table,
-    compacting the table's changes every ``compact_every`` micro-batches."""
+    """Merge the profile changelog files arriving in ``profile_folder`` into the table."""
     stream = read_table_stream(spark, profile_folder, "profile_log", max_files_per_trigger)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: write_changes(
-            batch_changes(df), table_root, bid, ["user_id"], ["batch_id", "offset", "partition"], compact_every))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table_root))
+    return outputs.start(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def read_profile_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The stored profile table: newest change per user by (batch, offset, partition), deletes removed."""
-    changes = read_changes(spark, table_root)
-    current = latest_per_key(changes, ["user_id"], ["batch_id", "offset", "partition"])
-    return current.filter(~F.col("deleted")).select(*TABLE_COLUMNS)
+    """The stored profile table."""
+    return profiles.latest_by_key(outputs.read_newest(spark, table_root, schemas.PROFILE_LOG))

@@ -1,13 +1,11 @@
 """The SQL layer over processed orders, kept current by streaming queries.
 
-Processed-order records are exposed as the ``processed_orders`` view (the ten typed view
-columns, plus each record's ``partition``, ``offset`` and ``timestamp``).  Three queries are
-written in SQL against it:
-
-* user lifetime statistics, a table upserted per micro-batch from its changelog;
-* revenue per category and one-minute window, a table kept current (24-hour grace): a record
-  is dropped when an earlier processed order of its log partition is at or after its window's
-  end plus the grace, exactly as in the batch job;
+The processed orders are exposed as the ``processed_orders`` view (the ten typed view columns, plus each
+record's ``partition``, ``offset`` and ``timestamp``).  Three queries are written in SQL against it:
+
+* user lifetime statistics: per micro-batch the groups that changed, also kept as a stored table;
+* revenue per category and one-minute window, a stored table: a record is left out when an earlier
+  processed order of its log partition is 24 hours or more past its window's end, as in the batch job;
 * the high-value stream (net above 5.0), appended to its output.
 """
 
@@ -18,32 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions import epoch_millis
-from tillstream.operators.running import with_running
-from tillstream.operators.windows import with_window_bounds
-from tillstream.streaming.sinks import BATCH_ID, latest_per_key, read_batches, read_changes, write_batch, write_changes
-from tillstream.streaming.stream_analytics import PROCESSED_RECORD, bounded_reader
+from tillstream.operators import windows
+from tillstream.streaming import outputs, processor
 
 VIEW_NAME = "processed_orders"
+STATS, CATEGORIES, HIGH_VALUE = "user-lifetime-stats", "category-revenue", "high-value-orders"
 
-# Lifetime order count, exact spend (decimal cents), average and largest net per customer group.
+# Lifetime order count, exact spend, average and largest net per customer group.
 USER_STATS_SQL = """
-SELECT user_id, customer_name, customer_tier,
-       COUNT(*) AS total_orders,
-       CAST(SUM(CAST(amount_after_discount AS DECIMAL(38, 2))) AS DOUBLE) AS lifetime_spend,
-       CAST(SUM(CAST(amount_after_discount AS DECIMAL(38, 2))) AS DOUBLE) / COUNT(*) AS avg_order_value,
-       MAX(amount_after_discount) AS largest_order
-FROM processed_orders
-GROUP BY user_id, customer_name, customer_tier
+SELECT user_id, customer_name, customer_tier, total_orders, lifetime_spend,
+       lifetime_spend / total_orders AS avg_order_value, largest_order
+FROM (
+    SELECT user_id, customer_name, customer_tier,
+           COUNT(*) AS total_orders,
+           COALESCE(CAST(TRY_SUM(net) AS DOUBLE), SUM(amount_after_discount)) AS lifetime_spend,
+           MAX(amount_after_discount) AS largest_order
+    FROM (SELECT *, CAST(LEAST(amount_after_discount, 1e35D) AS DECIMAL(38, 2)) AS net FROM processed_orders)
+    GROUP BY user_id, customer_name, customer_tier
+)
 """
 
-# Order count and exact revenue (in cents) of one micro-batch's kept records, per category
-# and window; the batch is merged into the stored table by category_batch_merge.
-CATEGORY_BATCH_SQL = """
-SELECT category, window_start, window_end,
-       COUNT(*) AS orders,
-       SUM(CAST(ROUND(amount_after_discount * 100) AS BIGINT)) AS revenue_cents
-FROM category_batch_kept
+# Order count and exact revenue per category and window, over one micro-batch and what was stored before.
+CATEGORY_SQL = """
+SELECT category, window_start, window_end, SUM(orders) AS orders, CAST(SUM(revenue) AS DECIMAL(38, 2)) AS revenue
+FROM (
+    SELECT category, window_start, window_end, 1L AS orders, CAST(LEAST(amount_after_discount, 1e30D) AS DECIMAL(38, 2)) AS revenue
+    FROM category_orders
+    UNION ALL
+    SELECT category, window_start, window_end, orders, revenue FROM category_stored
+)
 GROUP BY category, window_start, window_end
 """
 
@@ -56,142 +57,63 @@ WHERE amount_after_discount > 5.0
 """
 
 
-def processed_view_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Processed-order records read as a stream and decoded with the ten-column view schema."""
-    records = bounded_reader(spark, PROCESSED_RECORD, max_files_per_trigger).parquet(folder)
-    parsed = F.from_json(F.col("value").cast("string"), schemas.PROCESSED_VIEW)
-    return records.select("partition", "offset", "timestamp", parsed.alias("o")).select(
-        "partition", "offset", "timestamp", "o.*"
-    )
-
-
-_CATEGORY_STATE_SCHEMA = "partition int, latest_ms long"
-_CATEGORY_TABLE_SCHEMA = "category string, window_start long, window_end long, orders long, revenue_cents long"
+def _store_user_stats(changed: DataFrame, batch_id: int, out_root: str) -> None:
+    changed = outputs.write_batch(changed, f"{out_root}/{STATS}-changelog", batch_id)
+    stored = outputs.version_before(changed.sparkSession, f"{out_root}/{STATS}", batch_id, schemas.USER_STATS)
+    outputs.write_batch(outputs.upsert(stored, changed, schemas.USER_STATS_KEY), f"{out_root}/{STATS}", batch_id)
 
 
-def category_batch_merge(
-    batch: DataFrame,
-    batch_id: int,
-    out_root: str,
-    size_seconds: int = 60,
-    grace_seconds: int = 86_400,
-    compact_every: int | None = 50,
-) -> None:
-    """Merge one micro-batch into the category revenue table.
-
-    State carried between batches is the latest record time per log partition (one row per
-    partition), written per batch next to the table's changelog.  Everything is read from
-    batches before this one, so re-running a batch rewrites the same rows.
-    """
+def _store_categories(batch: DataFrame, batch_id: int, out_root: str, size_seconds: int = 60, grace_seconds: int = 86_400) -> None:
     spark = batch.sparkSession
-    state_root, table_root = f"{out_root}/category_partition_latest", f"{out_root}/category_revenue_changelog"
-    earlier = F.col(BATCH_ID) < F.lit(int(batch_id))
-    prior_latest = (
-        read_batches(spark, state_root, spark.createDataFrame([], _CATEGORY_STATE_SCHEMA).schema)
-        .filter(earlier).groupBy("partition").agg(F.max("latest_ms").alias("_before_batch_ms"))
-    )
-    rows = with_window_bounds(
-        batch.select("partition", "offset", "category", "amount_after_discount", "timestamp"), size_seconds
-    )
-    r = with_running(rows, keys=["partition"], order=["offset"], prior_maxima={"_prior": F.col("timestamp")})
-    r = r.join(F.broadcast(prior_latest), "partition", "left")
-    prior_ms = F.greatest(epoch_millis("_prior"), F.col("_before_batch_ms"))
-    dropped = F.coalesce(prior_ms >= F.col("window_end") + F.lit(int(grace_seconds) * 1000), F.lit(False))
-    r.filter(~dropped).createOrReplaceTempView("category_batch_kept")
-    batch_totals = spark.sql(CATEGORY_BATCH_SQL)
-
-    stored = read_changes(spark, table_root, spark.createDataFrame([], _CATEGORY_TABLE_SCHEMA).schema)
-    # Only the history of the windows this batch touches is ranked, not the whole changelog.
-    touched_keys = batch_totals.select(F.col("category").alias("_tc"), F.col("window_start").alias("_tw"))
-    history = stored.filter(earlier).join(
-        touched_keys,
-        stored["category"].eqNullSafe(touched_keys["_tc"]) & (stored["window_start"] == touched_keys["_tw"]),
-        "left_semi",
-    )
-    previous = latest_per_key(history, ["category", "window_start"], [BATCH_ID]).select(
-        F.col("category").alias("_c"), F.col("window_start").alias("_w"),
-        F.col("orders").alias("_orders"), F.col("revenue_cents").alias("_cents"),
-    )
-    touched = batch_totals.join(
-        previous,
-        batch_totals["category"].eqNullSafe(previous["_c"]) & (batch_totals["window_start"] == previous["_w"]),
-        "left",
-    )
-    merged = touched.select(
-        "category", "window_start", "window_end",
-        (F.col("orders") + F.coalesce(F.col("_orders"), F.lit(0))).alias("orders"),
-        (F.col("revenue_cents") + F.coalesce(F.col("_cents"), F.lit(0))).alias("revenue_cents"),
-    )
-    write_changes(merged, table_root, batch_id, ["category", "window_start"], [BATCH_ID], compact_every)
-    latest = rows.groupBy("partition").agg(F.max(epoch_millis("timestamp")).alias("latest_ms"))
-    write_batch(latest, state_root, batch_id)
-
-
-def register_view(df: DataFrame, name: str = VIEW_NAME) -> None:
-    df.createOrReplaceTempView(name)
-
-
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    times, totals = f"{out_root}/state/partition-times", f"{out_root}/{CATEGORIES}"
+    before = outputs.version_before(spark, times, batch_id, schemas.PARTITION_TIMES)
+    kept = windows.within_grace(batch, size_seconds, grace_seconds, before)
+    kept.createOrReplaceTempView("category_orders")
+    outputs.version_before(spark, totals, batch_id, schemas.CATEGORY_TOTALS).createOrReplaceTempView("category_stored")
+    outputs.write_batch(spark.sql(CATEGORY_SQL), totals, batch_id)
+    latest = batch.select("partition", F.col("timestamp").alias("latest")).unionByName(before)
+    outputs.write_batch(latest.groupBy("partition").agg(F.max("latest").alias("latest")), times, batch_id)
 
 
 def start_sql_layer(
-    spark: SparkSession,
-    processed_folder: str,
-    out_root: str,
-    checkpoint_root: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    compact_every: int | None = 50,
+    spark: SparkSession, processed_folder: str, out_root: str, checkpoint_root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Register the view and start the three persistent queries.
-
-    The user statistics and category tables compact their changelogs every
-    ``compact_every`` micro-batches.
-    """
-    register_view(processed_view_stream(spark, processed_folder, max_files_per_trigger))
-    stats = _trigger(
-        spark.sql(USER_STATS_SQL).writeStream.queryName("user_lifetime_stats").outputMode("update")
-        .foreachBatch(lambda df, bid: write_changes(
-            df, f"{out_root}/user_stats_changelog", bid, schemas.USER_STATS_KEY, [BATCH_ID], compact_every))
-        .option("checkpointLocation", f"{checkpoint_root}/user_stats"),
-        available_now,
-    ).start()
-    categories = _trigger(
-        spark.table(VIEW_NAME).writeStream.queryName("category_revenue")
-        .foreachBatch(lambda df, bid: category_batch_merge(df, bid, out_root, compact_every=compact_every))
-        .option("checkpointLocation", f"{checkpoint_root}/category_revenue"),
-        available_now,
-    ).start()
-    high_value = _trigger(
-        spark.sql(HIGH_VALUE_SQL).writeStream.queryName("high_value_orders").format("parquet").outputMode("append")
-        .option("path", f"{out_root}/high_value_orders")
-        .option("checkpointLocation", f"{checkpoint_root}/high_value_orders"),
-        available_now,
-    ).start()
-    return [stats, categories, high_value]
+    """Register the view over the order processor's output and start the three persistent queries."""
+    processor.use_rocksdb_state(spark)
+    records = processor.read_topic_stream(spark, processed_folder, processor.PROCESSED_TOPIC)
+    processor.decode_values(records, schemas.PROCESSED_VIEW).createOrReplaceTempView(VIEW_NAME)
+    writers = {
+        STATS: spark.sql(USER_STATS_SQL).writeStream.outputMode("update").foreachBatch(
+            lambda df, batch_id: _store_user_stats(df, batch_id, out_root)),
+        CATEGORIES: spark.table(VIEW_NAME).writeStream.foreachBatch(
+            lambda df, batch_id: _store_categories(df, batch_id, out_root)),
+        HIGH_VALUE: spark.sql(HIGH_VALUE_SQL).writeStream.format("parquet").option("path", f"{out_root}/{HIGH_VALUE}"),
+    }
+    return [outputs.start(w.option("checkpointLocation", f"{checkpoint_root}/{name}"), available_now) for name, w in writers.items()]
 
 
 def read_user_stats_changelog(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every update: per micro-batch, one row per customer group that changed."""
-    return read_batches(spark, f"{out_root}/user_stats_changelog", schemas.USER_STATS)
+    """Every update: per ``batch_id``, one row per customer group that changed."""
+    return outputs.read_batches(spark, f"{out_root}/{STATS}-changelog", schemas.USER_STATS)
+
+
+def latest_user_stats(changelog: DataFrame) -> DataFrame:
+    """The newest update of every group in a changelog."""
+    rest = [c for c in schemas.USER_STATS.fieldNames() if c not in schemas.USER_STATS_KEY]
+    newest = changelog.groupBy(*schemas.USER_STATS_KEY).agg(F.max_by(F.struct(*rest), outputs.BATCH_ID).alias("_row"))
+    return newest.select(*schemas.USER_STATS_KEY, "_row.*")
 
 
 def read_user_stats_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The upserted user statistics table: the newest update per (user, name, tier)."""
-    changelog = read_changes(spark, f"{out_root}/user_stats_changelog", schemas.USER_STATS)
-    return latest_per_key(changelog, schemas.USER_STATS_KEY, ["batch_id"]).drop("batch_id")
+    """The stored user statistics."""
+    return outputs.read_newest(spark, f"{out_root}/{STATS}", schemas.USER_STATS)
 
 
 def read_category_revenue_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The category table: newest totals per (category, window), revenue unrounded."""
-    changelog = read_changes(spark, f"{out_root}/category_revenue_changelog")
-    latest = latest_per_key(changelog, ["category", "window_start"], [BATCH_ID])
-    return latest.select(
-        "category", "orders", (F.col("revenue_cents").cast("double") / F.lit(100.0)).alias("revenue"),
-        "window_start", "window_end",
-    )
+    """The stored totals per category and window, revenue unrounded."""
+    totals = outputs.read_newest(spark, f"{out_root}/{CATEGORIES}", schemas.CATEGORY_TOTALS)
+    return totals.select("category", "orders", F.col("revenue").cast("double").alias("revenue"), "window_start", "window_end")
 
 
 def read_high_value_orders(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/high_value_orders")
+    return spark.read.schema(schemas.HIGH_VALUE_ORDER).parquet(f"{out_root}/{HIGH_VALUE}")

@@ -1,182 +1,94 @@
-"""The stream processor: from processed orders with a positive net, one-time VIP alerts and
-per-user 60-second order counts and revenue.
+"""The stream processor: from processed orders with a positive net, one-time VIP alerts, per-customer
+60-second order counts and revenue, and the late orders that those windows leave out.
 
-The positive filter is defined once; the alert query and the window query both run over
-that one definition, each with its own checkpoint and state.
+Every micro-batch sees its orders as the batch jobs would: running totals in log order, spread over many
+tasks by :mod:`tillstream.operators.running`, on top of what each customer had before.  Between batches
+two small tables carry on: each customer's spend and latest order time, and the totals of windows that are
+still open.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from tillstream import schemas
-from tillstream.functions import cents, epoch_millis, from_cents
+from tillstream.functions import epoch_millis
+from tillstream.operators import analytics, windows
 from tillstream.operators.orders import positive_orders
-from tillstream.streaming import customer_state
-from tillstream.streaming.sinks import read_batches, write_batch
+from tillstream.streaming import outputs, processor
 
-PROCESSED_RECORD = StructType(
-    [f for f in schemas.LOG_RECORD.fields if f.name in ("partition", "offset", "timestamp", "key", "value")]
-)
-ALERT_STATE_DDL = "spend_cents long, alerted boolean"
+# Appended outputs and their columns.
+ALERTS, COUNTS, REVENUE, LATE = "order-alerts", "order-counts", "order-revenue", "late-orders"
+OUTPUTS = {ALERTS: schemas.VIP_ALERT, COUNTS: schemas.WINDOW_COUNT, REVENUE: schemas.WINDOW_REVENUE, LATE: schemas.LATE_ORDER}
 
-# The per-customer functions travel with each task by value, so Python workers need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(customer_state)
 
+def _after_history(positive: DataFrame, customers: DataFrame, size_seconds: int) -> DataFrame:
+    """Positive orders of one micro-batch with their customer's running spend and latest earlier order."""
+    running = analytics.running_orders(
+        windows.with_window_bounds(positive, size_seconds), prior_maxima={"closed_by": F.col("timestamp")})
+    joined = running.join(customers, "user_id", "left")
+    closed_by = F.greatest("closed_by", "latest")
+    return joined.select(
+        "partition", "offset", "user_id", "customer_name", "timestamp", "window_start", "window_end", "net",
+        (F.col("running_net") + F.coalesce("spend", F.lit(0))).cast("decimal(38,2)").alias("running_net"),
+        closed_by.alias("closed_by"), windows.is_late(closed_by).alias("late"))
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to disk instead of holding it on the heap."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-
-
-def bounded_reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
-    """A file stream reader; ``max_files_per_trigger`` bounds each micro-batch.
 
-    Bound the batches when a backlog may be large: per-customer state functions see all of a
-    customer's rows of one batch at once.  Files should each hold a contiguous offset range
-    of a log partition and land in order, so that log order holds across batches.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader
-
-
-def read_processed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Processed-order records (coordinates, timestamp, key, JSON value) as a typed stream."""
-    records = bounded_reader(spark, PROCESSED_RECORD, max_files_per_trigger).parquet(folder)
-    parsed = F.from_json(F.col("value").cast("string"), schemas.PROCESSED_ORDER)
-    return records.select("partition", "offset", "timestamp", parsed.alias("o")).select(
-        "partition", "offset", "timestamp", "o.*"
-    )
+def _window_totals(orders: DataFrame, still_open: DataFrame, customers: DataFrame) -> DataFrame:
+    """Totals of the windows that were open or got orders; closed once their customer has a later order."""
+    key = ["user_id", "window_start", "window_end"]
+    counted = orders.where(~F.col("late")).groupBy(*key).agg(F.count(F.lit(1)).alias("order_count"), F.sum("net").alias("revenue"))
+    totals = counted.unionByName(still_open.drop("closed")).groupBy(*key).agg(
+        F.sum("order_count").alias("order_count"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    closed = epoch_millis("latest") >= F.col("window_end")
+    return totals.join(customers, "user_id").select(*key, "order_count", "revenue", closed.alias("closed"))
 
 
-def positive_stream(processed: DataFrame) -> DataFrame:
-    """The one filtered input of the stream processor: positive nets, with cents and time."""
-    return positive_orders(processed).select(
-        "partition",
-        "offset",
-        "user_id",
-        "customer_name",
-        cents("amount_after_discount").alias("cents"),
-        epoch_millis("timestamp").alias("t_ms"),
-    )
+def process_batch(processed: DataFrame, batch_id: int, out_root: str, threshold: float, size_seconds: int) -> None:
+    """Write the outputs of one micro-batch of processed orders and what the next one needs to know.
 
+    All that is read was written by the batch before, so a batch that runs again writes the same.
+    """
+    spark = processed.sparkSession
+    state = f"{out_root}/state"
+    before = outputs.version_before(spark, f"{state}/customers", batch_id, schemas.CUSTOMER_STATE)
+    rows = _after_history(positive_orders(processed), before, size_seconds)
+    orders = outputs.write_batch(rows, f"{state}/orders", batch_id)
 
-def alerts_query(positive: DataFrame, threshold: float = 50.0) -> DataFrame:
-    """VIP alerts: at most one per user, ever."""
-    return positive.groupBy("user_id").applyInPandasWithState(
-        customer_state.vip_alert_function(threshold),
-        schemas.VIP_ALERT,
-        ALERT_STATE_DDL,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def windows_query(positive: DataFrame, size_seconds: int = 60) -> DataFrame:
-    """Final per-user windows, each emitted once when closed."""
-    return positive.groupBy("user_id").applyInPandasWithState(
-        customer_state.window_function(size_seconds * 1000),
-        customer_state.WINDOW_OUTPUT_DDL,
-        customer_state.WINDOW_STATE_DDL,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
+    changed = orders.groupBy("user_id").agg(F.max("running_net").alias("spend"), F.max(F.greatest("timestamp", "closed_by")).alias("latest"))
+    customers = outputs.write_batch(outputs.upsert(before, changed, ["user_id"]), f"{state}/customers", batch_id)
+    still_open = outputs.version_before(spark, f"{state}/windows", batch_id, schemas.WINDOW_STATE).where("not closed")
+    totals = outputs.write_batch(_window_totals(orders, still_open, customers), f"{state}/windows", batch_id)
 
-def _write_windows(batch: DataFrame, batch_id: int, out_root: str) -> None:
-    batch = batch.persist()
-    try:
-        closed = batch.filter(F.col("kind") == "window")
-        write_batch(closed.select("user_id", "window_start", "window_end", "order_count"),
-                    f"{out_root}/order_counts", batch_id)
-        write_batch(
-            closed.select("user_id", "window_start", "window_end", from_cents("revenue_cents").alias("total_revenue")),
-            f"{out_root}/order_revenue", batch_id,
-        )
-        late = batch.filter(F.col("kind") == "late").select(
-            "partition", "offset", "user_id",
-            F.timestamp_millis("closed_by_ms").alias("closed_by"), "window_start", "window_end",
-        )
-        write_batch(late, f"{out_root}/late_orders", batch_id)
-    finally:
-        batch.unpersist()
+    closed = totals.where("closed").withColumn("total_revenue", F.col("revenue").cast("double"))
+    results = {
+        ALERTS: analytics.vip_alerts(analytics.spend_before_and_after(orders), threshold),
+        COUNTS: closed, REVENUE: closed, LATE: windows.late_orders(orders)}
+    for name, rows in results.items():
+        outputs.write_batch(rows.select(*OUTPUTS[name].fieldNames()), f"{out_root}/{name}", batch_id)
 
 
 def start_stream_analytics(
     spark: SparkSession,
     processed_folder: str,
     out_root: str,
-    checkpoint_root: str,
-    threshold: float = 50.0,
-    size_seconds: int = 60,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the alert and window queries over the processed-order records in a folder."""
-    use_rocksdb_state(spark)
-    positive = positive_stream(read_processed_stream(spark, processed_folder, max_files_per_trigger))
-
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-
-    alerts = trigger(
-        alerts_query(positive, threshold).writeStream.format("parquet")
-        .option("path", f"{out_root}/alerts")
-        .option("checkpointLocation", f"{checkpoint_root}/alerts")
-        .outputMode("append")
-    ).start()
-    windows = trigger(
-        windows_query(positive, size_seconds).writeStream
-        .foreachBatch(lambda df, bid: _write_windows(df, bid, out_root))
-        .option("checkpointLocation", f"{checkpoint_root}/windows")
-        .outputMode("append")
-    ).start()
-    return [alerts, windows]
-
-
-def start_vip_alerts(
-    spark: SparkSession,
-    positive_folder: str,
-    out_root: str,
     checkpoint: str,
     threshold: float = 50.0,
+    size_seconds: int = 60,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """The VIP alert alone, over a folder of positive orders
-    (``partition, offset, user_id, customer_name, amount_after_discount``)."""
-    use_rocksdb_state(spark)
-    schema = "partition int, offset long, user_id string, customer_name string, customer_tier string, " \
-             "amount_after_discount double, timestamp timestamp"
-    rows = bounded_reader(spark, schema, max_files_per_trigger).parquet(positive_folder).select(
-        "partition", "offset", "user_id", "customer_name", cents("amount_after_discount").alias("cents")
-    )
+    """Start the stream processor over the processed orders that the order processor writes."""
+    records = processor.read_topic_stream(spark, processed_folder, processor.PROCESSED_TOPIC)
     writer = (
-        alerts_query(rows, threshold).writeStream.format("parquet")
-        .option("path", f"{out_root}/alerts")
+        processor.decode_values(records, schemas.PROCESSED_ORDER).writeStream
+        .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out_root, threshold, size_seconds))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(schemas.VIP_ALERT).parquet(f"{out_root}/alerts")
+    return outputs.start(writer, available_now)
 
 
-def read_window_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """``order_counts`` or ``order_revenue`` (one row per closed user window), or
-    ``late_orders`` (one row per record that arrived after its window closed)."""
-    return read_batches(spark, f"{out_root}/{name}").drop("batch_id")
+def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """One of :data:`OUTPUTS`, over all batches."""
+    return outputs.read_batches(spark, f"{out_root}/{name}", OUTPUTS[name]).drop(outputs.BATCH_ID)
