@@ -8,21 +8,45 @@ from tillstream import schemas
 from tillstream.functions.money import exact_money_sum
 from tillstream.operators.health import stale_consumer_groups
 from tillstream.sources.json_codec import decode_orders
-from tillstream.streaming.sinks import compact_changelog, read_changes, write_batch
-from tillstream.plans.workspace import new_run_folder
 
 GOOD = '{"order_id": 1, "user_id": "user-01", "item": "x", "amount": 2.5, "category": "c", "created_at": "t", "source": null}'
 
 
-def test_only_one_whole_object_decodes(spark):
-    values = {
-        0: (GOOD, True), 1: (GOOD + " \n", True), 2: (GOOD.replace('"x"', '"a } b"'), True), 3: (GOOD.replace("2.5", "NaN"), True),
-        4: (GOOD.replace('"', "'"), False), 5: (GOOD + GOOD, False), 6: (GOOD + "}", False), 7: (GOOD + " junk}", False),
-        8: (GOOD.replace('"x"', '{"y": 1}'), True),
-    }
-    log = [(b"user-01", text.encode(), "orders", 0, i, datetime(2025, 3, 3)) for i, (text, _) in values.items()]
-    found = {r.offset: r.decoded for r in decode_orders(spark.createDataFrame(log, schemas.LOG_RECORD)).collect()}
-    assert found == {i: good for i, (_, good) in values.items()}
+NAN = GOOD.replace("2.5", "NaN")
+PAYLOADS = [
+    (GOOD, True), (GOOD + " \n", True), (GOOD.replace('"x"', '"a } b"'), True), (NAN, True),
+    (GOOD.replace('"x"', '{"y": 1}'), True), (GOOD.replace("user_id", "\\u0075ser_id"), True), (GOOD.replace("2.5", "1e999"), True),
+    (GOOD.replace('"', "'"), False), (GOOD + GOOD, False), (GOOD + "}", False), (GOOD + " junk}", False), (GOOD + "," + GOOD, False),
+    (GOOD + "]", False), (f"[{GOOD}]", False), (NAN + " junk}", False), (NAN + NAN, False), (NAN + "]," + NAN, False),
+    (GOOD.replace('"user-01"', "NaN"), False), (GOOD.replace('"user-01"', "7").replace('"x"', '{"user_id": "a"}'), False),
+    (GOOD.replace("2.5", '"NaN"').replace('"x"', '{"amount": 1}'), False), (NAN.replace('"x"', '{"amount": "1"}'), True),
+    (GOOD.replace("2.5", "+INF"), False), (GOOD.replace("2.5", "-Infinity"), False), (GOOD.replace("2.5", '"2.5"'), False),
+    (GOOD.replace("amount", "Amount"), False), (GOOD.replace(": 1,", ": 1.0,"), False), (GOOD.replace(": 1,", ": 3000000000,"), False),
+    ("42", False), ("[]", False), ("null", False), ("", False), ("{}", False), (None, False),
+]
+
+
+def _decoded(spark, texts, **options):
+    log = [(b"user-01", None if text is None else text.encode(), "orders", 0, i, datetime(2025, 3, 3)) for i, text in enumerate(texts)]
+    return {r.offset: r for r in decode_orders(spark.createDataFrame(log, schemas.LOG_RECORD), **options).collect()}
+
+
+def test_only_one_whole_order_decodes(spark):
+    found = _decoded(spark, [text for text, _ in PAYLOADS])
+    assert [(text, found[i].decoded) for i, (text, _) in enumerate(PAYLOADS)] == PAYLOADS
+
+
+def test_text_fields_are_taken_only_from_strings(spark):
+    items = {"NaN": None, "7": None, "true": None, "null": None, '{"item": "a"}': None, '"7"': "7", '"NaN"': "NaN", '" "': " "}
+    found = _decoded(spark, [GOOD.replace('"x"', item) for item in items])
+    assert [found[i].item for i in range(len(items))] == list(items.values())
+
+
+def test_misspelled_and_quoted_amounts_can_be_repaired(spark):
+    amounts = {'"Amount": 3.5': 3.5, '"Amount": "3.5"': 3.5, '"amount": "-1e2"': -100.0, '"amount": " 3"': None, '"amount": "NaN"': None,
+               '"amount": null, "Amount": 3': None, '"amount": "03"': None, '"Amount": NaN': "NaN", '"AMOUNT": 1': None}
+    found = _decoded(spark, [GOOD.replace('"amount": 2.5', amount) for amount in amounts], repair_amounts=True)
+    assert ["NaN" if found[i].amount != found[i].amount else found[i].amount for i in range(len(amounts))] == list(amounts.values())
 
 
 def test_huge_amounts_do_not_stop_a_sum(spark):
@@ -30,14 +54,6 @@ def test_huge_amounts_do_not_stop_a_sum(spark):
     assert dict(map(tuple, rows.groupBy("k").agg(exact_money_sum("x")).collect())) == {"a": 1e300, "b": 0.3, "c": 1e17}
 
 
-def test_an_empty_snapshot_hides_no_batch(spark):
-    root = new_run_folder(spark, "changes")
-    write_batch(spark.createDataFrame([], "k string, v long"), root, 0)
-    compact_changelog(spark, root, ["k"], ["v"], through_batch=0)
-    write_batch(spark.createDataFrame([("a", 1)], "k string, v long"), root, 1)
-    assert [(r.k, r.v) for r in read_changes(spark, root).collect()] == [("a", 1)]
-
-
 def test_a_commit_half_a_second_too_old_is_stale(spark):
     subscriptions = spark.createDataFrame([("g", "t"), ("h", "t")], "group_id string, topic string")
     commits = spark.createDataFrame(

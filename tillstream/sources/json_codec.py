@@ -1,121 +1,88 @@
 """JSON order payloads: decoding log values into typed orders, and encoding processed orders.
 
-Decoding uses ``from_json`` with the declared order schema and a corrupt-record column, so
-a broken payload becomes a flagged row instead of a failed job.
+Decoding reads each top-level field as a variant, which keeps the JSON type it was written with.  A payload
+that breaks the rules becomes a flagged row instead of a failed job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstream import schemas
 from tillstream.functions import key_text
 
-_CORRUPT = "_corrupt_record"
-_ORDER_WITH_CORRUPT = StructType(schemas.ORDER.fields + [StructField(_CORRUPT, StringType(), True)])
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "key"]
+# Exactly one number as JSON writes it.
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def parse_order_value(value: Column) -> Column:
-    """Parse a binary JSON value into the order struct, with a corrupt-record field.
+def _parse(text: Column, fields: list[str]) -> Column:
+    """``[object, {}]`` if the text is one JSON object, with the given top-level fields as variants.
 
-    Non-UTF-8 bytes never reach the parser: they give a null struct.
+    The second, empty object shows that the text ends where its object does.
     """
-    text = value.cast("string")
-    utf8 = F.when(value.isNotNull() & F.is_valid_utf8(text), text)
-    return F.from_json(utf8, _ORDER_WITH_CORRUPT, _JSON_OPTIONS)
+    schema = ", ".join(f"{name}: variant" for name in fields)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{schema}>>", _JSON_OPTIONS)
 
 
-def _json_string_field(text: Column, name: str) -> Column:
-    """The raw JSON text gives ``name`` a string value (its value starts with a quote)."""
-    return text.rlike('"' + name + r'"\s*:\s*"')
+def _number(value: Column, kind: Column, text: Column) -> Column:
+    """A variant's number as a double, NaN included; null for any other type and for a spelled-out infinity."""
+    number = F.try_variant_get(value, "$", "double")
+    infinity = (F.abs(number) == F.lit(float("inf"))) & text.rlike("(?i)[:\\s+-]inf")
+    negative_zero = (number == 0) & text.rlike(r'"amount"\s*:\s*-0')  # variants keep no sign of zero
+    numeric = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(numeric & ~infinity, F.when(negative_zero, F.lit(-0.0)).otherwise(number))
 
 
-def decodes(parsed: Column, text: Column | None = None) -> Column:
-    """True when the parsed value is one JSON object with an int ``order_id``, a string
-    ``user_id`` and a numeric ``amount`` (NaN included); false for everything else.
-
-    The parser reads a quoted ``"NaN"`` or ``"Infinity"`` as a number and turns a number or
-    literal under a string field into text; with ``text`` (the raw JSON), such values are
-    checked against the raw text.  Only rows whose parsed value could have come from one of
-    those cases are checked, so the common row costs nothing extra.
-    """
-    ok = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & parsed["order_id"].isNotNull()
-        & parsed["user_id"].isNotNull()
-        & parsed["amount"].isNotNull()
-    )
-    if text is not None:
-        amount, user = parsed["amount"], parsed["user_id"]
-        odd_amount = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
-        odd_user = _looks_like_json_literal(user)
-        ok = (
-            ok
-            & (~odd_amount | ~_json_string_field(text, "amount"))
-            & (~odd_user | _json_string_field(text, "user_id"))
-            # One object and nothing after it (the parser stops at the closing brace).  Where the first
-            # brace closes the text there is nothing after it; other texts must be one element of an array.
-            & ((F.substring(text, -1, 1) == F.lit("}")) | text.rlike(r"\}\s*$"))
-            & ((F.instr(text, "}") == F.length(text)) | F.coalesce(
-                F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, odd_amount))
-        )
-    return F.coalesce(ok, F.lit(False))
-
-
-def _text_field(parsed: Column, text: Column, name: str) -> Column:
-    """An optional text field: its value when the JSON holds a string there, else null.
-
-    The parser renders a number, literal, object or array under a string field as its JSON
-    text; values that look like one are checked against the raw JSON.
-    """
-    value = parsed[name]
-    return F.when(~_looks_like_json_literal(value) | _json_string_field(text, name), value)
-
-
-# First characters of the JSON text of a number, object or array.
-_NON_STRING_STARTS = list("-0123456789{[")
-
-
-def _looks_like_json_literal(value: Column) -> Column:
-    """The text could be the rendering of a non-string JSON value: a literal, or text that
-    starts like a number, object or array."""
-    return value.isin("true", "false", "null") | F.substring(value, 1, 1).isin(_NON_STRING_STARTS)
-
-
-def decode_orders(log: DataFrame) -> DataFrame:
+def decode_orders(log: DataFrame, repair_amounts: bool = False) -> DataFrame:
     """Every log record with its decode outcome and typed order fields.
 
-    Columns: the log coordinates and timestamp, ``key``, ``key_text``, ``decoded`` and the
-    seven order fields (null when the record does not decode).
+    A record is ``decoded`` when its value is valid UTF-8 holding one JSON object with an int
+    ``order_id``, a string ``user_id`` and a numeric ``amount`` (NaN included).  The other fields are
+    taken when they are strings, else null.  Columns: the log coordinates and timestamp, ``key``,
+    ``key_text``, ``decoded`` and the seven order fields (null when the record does not decode).
+
+    ``repair_amounts`` also takes the amount from a field spelled ``Amount`` when there is no ``amount``, and
+    from a string that is exactly one JSON number.
     """
-    keep = ["topic", "partition", "offset", "timestamp", "key"]
-    value = F.col("value")
-    raw = value.cast("string")
-    # The payload as text (null unless valid UTF-8), then parsed once into a struct column;
-    # both are read many times below, so each stays its own projection.
-    texts = log.select(*keep, F.when(value.isNotNull() & F.is_valid_utf8(raw), raw).alias("_text"))
-    parsed = texts.select(*keep, "_text", F.from_json("_text", _ORDER_WITH_CORRUPT, _JSON_OPTIONS).alias("_order"))
-    checked = parsed.select(*keep, "_text", "_order", decodes(F.col("_order"), F.col("_text")).alias("decoded"))
-    text_fields = ("item", "category", "created_at", "source")
-
-    def field(name):
-        if name in text_fields:
-            return _text_field(F.col("_order"), F.col("_text"), name)
-        return F.col("_order")[name]
-
-    fields = F.struct(
+    raw = F.col("value").cast("string")
+    # Each step is read several times by the next, so each stays its own projection.
+    texts = log.select(*_RECORD_COLUMNS, F.when(F.is_valid_utf8(raw), raw).alias("_text"))
+    parsed = texts.select("*", _parse(F.col("_text"), schemas.ORDER_COLUMNS).alias("_parsed"))
+    order = F.get("_parsed", F.lit(0))
+    values = parsed.select(
+        *_RECORD_COLUMNS, "_text", (F.size("_parsed") == 2).alias("_whole"),
+        *[order[name].alias(f"_{name}") for name in schemas.ORDER_COLUMNS])
+    if repair_amounts:
+        renamed = F.get(_parse(F.col("_text"), ["Amount"]), F.lit(0))["Amount"]
+        values = values.withColumn("_amount", F.coalesce("_amount", renamed))
+    typed = values.select("*", *[F.schema_of_variant(f"_{name}").alias(f"_{name}_type") for name in schemas.ORDER_COLUMNS])
+
+    def when_type(name: str, kind: str, target: str) -> Column:
+        return F.when(F.col(f"_{name}_type") == kind, F.try_variant_get(F.col(f"_{name}"), "$", target))
+
+    amount = _number(F.col("_amount"), F.col("_amount_type"), F.col("_text"))
+    if repair_amounts:
+        quoted = when_type("amount", "STRING", "string")
+        amount = F.when(quoted.rlike(_JSON_NUMBER), quoted.try_cast("double")).otherwise(amount)
+    fields = {"order_id": when_type("order_id", "BIGINT", "int"), "amount": amount}
+    order = [fields.get(name, when_type(name, "STRING", "string")).alias(name) for name in schemas.ORDER_COLUMNS]
+    read = typed.select(*_RECORD_COLUMNS, "_whole", F.struct(*order).alias("_order"))
+    decoded = F.col("_whole")
+    for name in ("order_id", "user_id", "amount"):
+        decoded = decoded & F.col("_order")[name].isNotNull()
+    checked = read.select(*_RECORD_COLUMNS, "_order", F.coalesce(decoded, F.lit(False)).alias("_decoded"))
+    found = F.struct(
         key_text("key").alias("key_text"),
-        F.col("decoded"),
-        *[F.when(F.col("decoded"), field(name)).alias(name) for name in schemas.ORDER_COLUMNS],
+        F.col("_decoded").alias("decoded"),
+        *[F.when(F.col("_decoded"), F.col("_order")[name]).alias(name) for name in schemas.ORDER_COLUMNS],
     )
     # The decoded fields leave through a one-row generator.  The optimizer never pushes a
     # filter on generated columns below the generator, so a later filter on the order
     # fields reads them instead of being rewritten into the scan as repeated parses.
-    return checked.select(*keep, F.inline(F.array(fields)))
+    return checked.select(*_RECORD_COLUMNS, F.inline(F.array(found)))
 
 
 def encode_json(columns: list[str | Column]) -> Column:
