@@ -120,13 +120,13 @@ def exact_money(x) -> Column:
     return F.when(~F.isnan(x), F.greatest(F.least(x, limit), -limit).cast("decimal(38,2)"))
 
 
-def exact_money_sum(x) -> Column:
-    """Aggregate: exact decimal sum of whole-cent doubles, as the nearest double.
+def exact_money_sum(x, scale: int = 2) -> Column:
+    """Aggregate: exact decimal sum of doubles with up to ``scale`` decimals, as the nearest double.
 
     Adding doubles in whatever order a distributed sum happens to use drifts; summing decimals does not.
-    Where a value is not finite, or a sum does not fit 36 digits before the point, the double sum is returned.
+    Where a value is not finite, or 38 digits do not hold a value or the sum, the double sum is returned.
     """
     x = F.col(x) if isinstance(x, str) else x
-    decimal = x.try_cast("decimal(38,2)")
+    decimal = x.try_cast(f"decimal(38,{scale})")
     misfits = F.count_if(x.isNotNull() & decimal.isNull())
     return F.when(misfits == 0, F.coalesce(F.try_sum(decimal).cast("double"), F.sum(x))).otherwise(F.sum(x))

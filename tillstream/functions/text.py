@@ -15,10 +15,17 @@ def decimal_text(x) -> Column:
 
     Plain notation with at least one digit after the point from 1e-4 up to 1e16
     (``-1.0``, ``0.0``, ``-12.6``, ``10000000.0``), exponent notation outside that
-    (``1e+16``, ``1.5e-05``), and ``NaN``, ``inf``, ``-inf``.
+    (``1e+16``, ``1.5e-05``), and ``NaN``, ``inf``, ``-inf``.  The smallest double is written ``4.9e-324``.
     """
     x = F.col(x) if isinstance(x, str) else x
-    s = x.cast("string")
+    written = x.cast("string")
+    # Java may write more digits than needed (1.9999999999999998E23); fewer that read back are the shorter text.
+    digits = F.length(F.regexp_replace(F.substring_index(written, "E", 1), r"[-.]|^-?0\.0*", ""))
+    s = written
+    for fewer in (16, 15):
+        rounded = F.format_string(f"%.{fewer - 1}E", x)
+        shorter = F.regexp_replace(F.regexp_replace(rounded, r"(\.\d+?)0+E", "$1E"), r"E\+?(-?)0*", "E$1")
+        s = F.when((digits > fewer) & (rounded.try_cast("double") == x), shorter).otherwise(s)
     a = F.abs(x)
     # Spark prints in exponent form outside [1e-3, 1e7); rewrite into the wanted form.
     plain = F.regexp_replace(

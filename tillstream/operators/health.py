@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.as_of import as_of_greatest
 from tillstream.operators.orders import DEAD_LETTER, PROCESSED, UNDECODABLE
 
 HEALTHY_BELOW = 100
@@ -66,7 +67,26 @@ def lag_status(lags: DataFrame, healthy_below: int = HEALTHY_BELOW, warning_belo
         .when(F.col("lag") < warning_below, F.lit("WARN"))
         .otherwise(F.lit("CRITICAL"))
     )
-    return lags.select("group_id", "topic", "lag", status.alias("status"))
+    return lags.withColumn("status", status)
+
+
+def lag_history(subscriptions: DataFrame, readings: DataFrame, commits: DataFrame) -> DataFrame:
+    """Lag and grade of every subscribed group at each time when its topic's high offsets were read.
+
+    A report uses only what was known by then: per partition the greatest high offset read so far (true ones
+    never fall, so a lower later reading is stale) and the group's newest commit so far.  No commit or a
+    negative one counts as 0.  A report before the first successful reading gives no row.
+    """
+    reports = readings.select("topic", F.col("read_at").alias("reported_at")).distinct()
+    known = readings.where(F.col("high_offset").isNotNull())
+    asked = reports.join(known.select("topic", "partition").distinct(), "topic")
+    highs = as_of_greatest(asked, known, ["topic", "partition"], "reported_at", "read_at", F.col("high_offset"), "high")
+    per_group = highs.where(F.col("high").isNotNull()).join(subscriptions.select("group_id", "topic"), "topic")
+    commit = F.struct("committed_at", "commit_id", "committed_offset")
+    at = as_of_greatest(per_group, commits, ["group_id", "topic", "partition"], "reported_at", "committed_at", commit, "commit")
+    committed = F.greatest(F.coalesce("commit.committed_offset", F.lit(0)), F.lit(0))
+    lags = at.groupBy("group_id", "topic", "reported_at").agg(F.sum(F.col("high") - committed).alias("lag"))
+    return lag_status(lags)
 
 
 def dlq_depth(dead_letters: DataFrame, as_of, horizon_seconds: int = 7 * 86_400) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions import decimal_text, wall_clock_text, with_discounted
+from tillstream.operators.as_of import as_of_greatest
 from tillstream.operators.joins import lookup_join
 
 UNDECODABLE = "Undecodable payload"
@@ -160,3 +161,39 @@ def high_value_orders(processed: DataFrame, threshold: float = 5.0) -> DataFrame
     """Processed orders whose net is strictly above ``threshold``."""
     net = F.col("amount_after_discount")
     return processed.filter((net > F.lit(float(threshold))) & ~F.isnan(net))
+
+
+def discount_audit(processed: DataFrame, profile_log: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Orders whose customer had a tier with another rate when they ordered than the one applied.
+
+    The profile in force is the newest record (greatest offset, then partition) written at or before the
+    order's time.  ``tier_then`` is its tier, or 'UNKNOWN' when there was none or it was deleted.
+    """
+    record = F.struct("offset", "partition", F.col("profile").isNotNull().alias("exists"), F.col("profile.tier").alias("tier"))
+    then = as_of_greatest(processed, profile_log, ["user_id"], "timestamp", "timestamp", record, "_then")
+    tier = F.when(F.col("_then.exists"), F.col("_then.tier")).otherwise(F.lit(UNKNOWN))
+    applied = then.select(
+        "partition", "offset", "user_id", "timestamp", "amount", tier.alias("tier_then"), F.col("customer_tier").alias("_tier"),
+        F.col("discount").alias("_discount"), "amount_after_discount")
+    due = tier_discount_lookup(applied.withColumn("customer_tier", F.col("tier_then")), discounts)
+    wrong = due.where(F.col("discount") != F.col("_discount"))
+    return with_discounted(wrong, "amount", "discount", "net_due").select(
+        "partition", "offset", "user_id", "timestamp", "tier_then", F.col("_tier").alias("customer_tier"),
+        F.col("discount").alias("discount_due"), F.col("_discount").alias("discount"), "net_due", "amount_after_discount")
+
+
+def replayed_dead_letters(
+    decoded: DataFrame, profiles: DataFrame, discounts: DataFrame
+) -> DataFrame:
+    """Every dead letter with what becomes of it once misspelled and quoted amounts are repaired.
+
+    ``decoded`` comes from decoding with ``repair_amounts``: a record whose amount was repaired was a dead
+    letter before, and any other is judged as before.  Recovered orders carry the fields of processed ones.
+    """
+    dead = route_orders(decoded).where(F.col("repaired") | (F.col("outcome") == DEAD_LETTER))
+    recovered = F.col("outcome") == PROCESSED
+    outcome = F.when(recovered, F.lit("recovered")).otherwise(F.lit("rejected"))
+    rows = enrich_orders(dead, profiles, discounts, keep=("outcome", "error_message"))
+    return rows.select(
+        "topic", "partition", "offset", "key", outcome.alias("outcome"), "error_message",
+        *[F.when(recovered, F.col(c)).alias(c) for c in schemas.PROCESSED_COLUMNS])

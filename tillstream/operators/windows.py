@@ -80,6 +80,23 @@ def per_user_window_results(records: DataFrame) -> DataFrame:
     )
 
 
+def window_restatement(records: DataFrame) -> DataFrame:
+    """Per-user windows that missed late orders: what was published and what is complete.
+
+    A late order's window has closed, so what was published is its other orders; a window with late orders
+    only was never published and counts as 0.
+    """
+    net, late = F.col("amount_after_discount"), F.col("late")
+    windows = records.groupBy("user_id", "window_start", "window_end").agg(
+        F.count_if(late).alias("late_count"),
+        F.count_if(~late).alias("published_count"),
+        F.coalesce(exact_money_sum(F.when(~late, net)), F.lit(0.0)).alias("published_revenue"),
+        F.count(F.lit(1)).alias("order_count"),
+        exact_money_sum(net).alias("total_revenue"),
+    )
+    return windows.where("late_count > 0")
+
+
 def window_retention(results: DataFrame, as_of, horizon_seconds: int = 86_400) -> DataFrame:
     """Window results whose ``window_end`` is at or after ``as_of - horizon``."""
     as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions import iso_utc_text, window_start_ms, with_round_cents
-from tillstream.operators import analytics, health, orders, profiles, windows
+from tillstream.operators import analytics, health, orders, profiles, sales, windows
 from tillstream.plans.pipeline import DEFAULT_AS_OF, OrderPipeline
 from tillstream.plans.workspace import new_run_folder
-from tillstream.sources import avro, json_codec, log, publish
-from tillstream.streaming import processor
+from tillstream.sources import avro, json_codec, kafka, log, publish
+from tillstream.streaming import outputs, processor
 
 
 def _p(spark: SparkSession, tables_dir: str) -> OrderPipeline:
@@ -293,6 +293,84 @@ def category_revenue(spark: SparkSession, tables_dir: str, size_seconds: int = 6
     return windows.category_revenue(_p(spark, tables_dir).processed_table, size_seconds, grace_seconds)
 
 
+def window_restatement(spark: SparkSession, tables_dir: str, size_seconds: int = 60) -> DataFrame:
+    """Corrections of the per-user window results that late orders missed.
+
+    Also keeps the stored results complete: the published windows are written as a table, then its next
+    version, in which the corrected windows stand in for the published ones.
+    """
+    records = _p(spark, tables_dir).user_window_records(size_seconds)
+    folder = new_run_folder(spark, "window_results")
+    published = outputs.write_batch(windows.per_user_window_results(records), f"{folder}/windows", 0)
+    corrections = outputs.write_batch(windows.window_restatement(records), f"{folder}/corrections", 0)
+    outputs.write_batch(restated_windows(published, corrections), f"{folder}/windows", 1)
+    return corrections
+
+
+def restated_windows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Stored window results with the corrected ones in place; doing it again changes nothing."""
+    return outputs.upsert(stored, corrections.select(*stored.columns), ["user_id", "window_start", "window_end"])
+
+
+def daily_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per day, category and item, with totals on each level."""
+    p = _p(spark, tables_dir)
+    return sales.daily_sales_report(p.unique(p.processed.select(
+        *schemas.LOG_COORDINATES, "timestamp", "category", "item", "user_id", "amount", "amount_after_discount")))
+
+
+# -- corrections -----------------------------------------------------------------------------
+
+def discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders discounted by the customer's present tier although another rate was due when they ordered."""
+    p = _p(spark, tables_dir)
+    return orders.discount_audit(p.processed_table, p.tables.profile_log, p.tables.tier_discounts)
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str, processed_log: str | None = None) -> DataFrame:
+    """Whether each dead letter is recovered once misspelled and quoted amounts are repaired.
+
+    Recovered orders are appended to ``processed_log`` (a fresh one by default), keyed by their original key;
+    those it already holds are skipped, so that a second replay adds nothing.
+    """
+    p = _p(spark, tables_dir)
+    log_table = p.tables.order_log if p.narrow_dedup else p.records
+    replayed = orders.replayed_dead_letters(
+        json_codec.decode_orders(log_table, repair_amounts=True), p.current_profiles, p.tables.tier_discounts)
+    folder = new_run_folder(spark, "dead_letter_replay")
+    p.unique(replayed).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    recovered = report.where("outcome = 'recovered'").select(
+        "key", json_codec.encode_json(schemas.PROCESSED_COLUMNS).alias("value"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"))
+    publish.publish_keyed(spark, recovered, processed_log or f"{folder}/processed-orders")
+    return report.select(
+        F.col("partition").alias("original_partition"), F.col("offset").alias("original_offset"), "outcome", "error_message",
+        "order_id", "user_id", "item", "amount", "customer_name", "customer_tier", "discount", "amount_after_discount")
+
+
+def result_topic_publish(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Everything that the order and stream processors produce, as keyed JSON records with their topic.
+
+    With ``bootstrap_servers`` the records are also sent to that live log.
+    """
+    p = _p(spark, tables_dir)
+    outgoing = p.unique(processor.output_log(p.routed, p.current_profiles, p.tables.tier_discounts)).select("topic", "key", "value")
+    results = p.user_window_results()
+
+    def records(df: DataFrame, topic: str, *fields: str) -> DataFrame:
+        return df.select(F.lit(topic).alias("topic"), F.col("user_id").cast("binary").alias("key"), json_codec.encode_json(list(fields)).alias("value"))
+
+    published = (
+        outgoing
+        .unionByName(records(analytics.vip_alerts(p.running_spend), "order-alerts", "alert_type", "user_id", "name", "lifetime", "detected_at"))
+        .unionByName(records(results, "order-counts", "window_start", "window_end", "order_count"))
+        .unionByName(records(results, "order-revenue", "window_start", "window_end", "total_revenue")))
+    if bootstrap_servers:
+        kafka.write_records(published, bootstrap_servers)
+    return published
+
+
 # -- money -----------------------------------------------------------------------------------
 
 def round_money(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,6 +401,12 @@ def lag_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.lag_status(_p(spark, tables_dir).consumer_lag)
 
 
+def lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag and grade of every consumer group at each reading of its topic's high offsets."""
+    t = _p(spark, tables_dir).tables
+    return health.lag_history(t.group_subscriptions, t.offset_readings, t.offset_commits)
+
+
 def dlq_depth(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
     """Dead letters still retained under the 7-day retention."""
     return _p(spark, tables_dir).dlq_depth(as_of, horizon_seconds)

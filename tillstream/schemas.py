@@ -101,6 +101,14 @@ OFFSET_COMMITS = _struct(
     ("committed_at", TimestampType()),
 )
 
+OFFSET_READINGS = _struct(
+    ("reading_id", LongType()),
+    ("topic", StringType()),
+    ("partition", IntegerType()),
+    ("high_offset", LongType()),
+    ("read_at", TimestampType()),
+)
+
 TIER_DISCOUNTS = _struct(("tier", StringType()), ("discount", DoubleType()))
 
 GROUP_SUBSCRIPTIONS = _struct(("group_id", StringType()), ("topic", StringType()))

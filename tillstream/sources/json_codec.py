@@ -45,7 +45,7 @@ def decode_orders(log: DataFrame, repair_amounts: bool = False) -> DataFrame:
     ``key_text``, ``decoded`` and the seven order fields (null when the record does not decode).
 
     ``repair_amounts`` also takes the amount from a field spelled ``Amount`` when there is no ``amount``, and
-    from a string that is exactly one JSON number.
+    from a string that is exactly one JSON number, and adds ``repaired``, true where that gave the amount.
     """
     raw = F.col("value").cast("string")
     # Each step is read several times by the next, so each stays its own projection.
@@ -57,27 +57,31 @@ def decode_orders(log: DataFrame, repair_amounts: bool = False) -> DataFrame:
         *[order[name].alias(f"_{name}") for name in schemas.ORDER_COLUMNS])
     if repair_amounts:
         renamed = F.get(_parse(F.col("_text"), ["Amount"]), F.lit(0))["Amount"]
-        values = values.withColumn("_amount", F.coalesce("_amount", renamed))
+        values = values.withColumn("_renamed", F.col("_amount").isNull()).withColumn("_amount", F.coalesce("_amount", renamed))
     typed = values.select("*", *[F.schema_of_variant(f"_{name}").alias(f"_{name}_type") for name in schemas.ORDER_COLUMNS])
 
     def when_type(name: str, kind: str, target: str) -> Column:
         return F.when(F.col(f"_{name}_type") == kind, F.try_variant_get(F.col(f"_{name}"), "$", target))
 
     amount = _number(F.col("_amount"), F.col("_amount_type"), F.col("_text"))
+    repaired = F.lit(False)
     if repair_amounts:
         quoted = when_type("amount", "STRING", "string")
-        amount = F.when(quoted.rlike(_JSON_NUMBER), quoted.try_cast("double")).otherwise(amount)
+        number_quoted = F.coalesce(quoted.rlike(_JSON_NUMBER), F.lit(False))
+        amount = F.when(number_quoted, quoted.try_cast("double")).otherwise(amount)
+        repaired = F.col("_renamed") | number_quoted
     fields = {"order_id": when_type("order_id", "BIGINT", "int"), "amount": amount}
     order = [fields.get(name, when_type(name, "STRING", "string")).alias(name) for name in schemas.ORDER_COLUMNS]
-    read = typed.select(*_RECORD_COLUMNS, "_whole", F.struct(*order).alias("_order"))
+    read = typed.select(*_RECORD_COLUMNS, "_whole", repaired.alias("_repaired"), F.struct(*order).alias("_order"))
     decoded = F.col("_whole")
     for name in ("order_id", "user_id", "amount"):
         decoded = decoded & F.col("_order")[name].isNotNull()
-    checked = read.select(*_RECORD_COLUMNS, "_order", F.coalesce(decoded, F.lit(False)).alias("_decoded"))
+    checked = read.select(*_RECORD_COLUMNS, "_order", "_repaired", F.coalesce(decoded, F.lit(False)).alias("_decoded"))
     found = F.struct(
         key_text("key").alias("key_text"),
         F.col("_decoded").alias("decoded"),
         *[F.when(F.col("_decoded"), F.col("_order")[name]).alias(name) for name in schemas.ORDER_COLUMNS],
+        *([(F.col("_decoded") & F.col("_repaired")).alias("repaired")] if repair_amounts else []),
     )
     # The decoded fields leave through a one-row generator.  The optimizer never pushes a
     # filter on generated columns below the generator, so a later filter on the order

@@ -1,4 +1,4 @@
-"""Reading a live keyed log through Spark's Kafka source.
+"""Reading and writing a live keyed log through Spark's Kafka source and sink.
 
 The Kafka source already yields the log-record columns every job here reads (``key``,
 ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``), so its DataFrame can stand in
@@ -45,3 +45,9 @@ def read_topic_stream(
         extra["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     df = _options(spark.readStream, bootstrap_servers, topic, starting_offsets, extra).load()
     return df.select(*schemas.LOG_RECORD.fieldNames())
+
+
+def write_records(records: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:
+    """Send records (``topic``, ``key``, ``value``) to their topics."""
+    writer = records.select("topic", "key", "value").write.format("kafka")
+    writer.option("kafka.bootstrap.servers", bootstrap_servers).options(**(options or {})).save()

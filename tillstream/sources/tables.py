@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "order_log": schemas.LOG_RECORD,
     "profile_log": schemas.PROFILE_LOG,
     "offset_commits": schemas.OFFSET_COMMITS,
+    "offset_readings": schemas.OFFSET_READINGS,
     "tier_discounts": schemas.TIER_DISCOUNTS,
     "group_subscriptions": schemas.GROUP_SUBSCRIPTIONS,
 }
@@ -66,6 +67,10 @@ class OrderTables:
     def offset_commits(self) -> DataFrame:
         return self.read("offset_commits")
 
+    @property
+    def offset_readings(self) -> DataFrame:
+        return self.read("offset_readings")
+
     @property
     def tier_discounts(self) -> DataFrame:
         return self.read("tier_discounts")
