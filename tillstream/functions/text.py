@@ -22,7 +22,7 @@ def decimal_text(x) -> Column:
     # Java may write more digits than needed (1.9999999999999998E23); fewer that read back are the shorter text.
     digits = F.length(F.regexp_replace(F.substring_index(written, "E", 1), r"[-.]|^-?0\.0*", ""))
     s = written
-    for fewer in (16, 15):
+    for fewer in (17, 16, 15):
         rounded = F.format_string(f"%.{fewer - 1}E", x)
         shorter = F.regexp_replace(F.regexp_replace(rounded, r"(\.\d+?)0+E", "$1E"), r"E\+?(-?)0*", "E$1")
         s = F.when((digits > fewer) & (rounded.try_cast("double") == x), shorter).otherwise(s)
