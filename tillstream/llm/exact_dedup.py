@@ -13,13 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.membership import among
 from tillstream.plans.workspace import new_run_folder
 
-# State lives on disk; stores without preallocated files stay small however many partitions there are.
+# State lives on disk.  All stores of an executor share one small bound of memory, without preallocated files,
+# and are closed soon after the stream has stopped, however many partitions there are.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
 }
 
 
@@ -84,7 +90,7 @@ def exact_duplicates(
     update_digest_state(spark, f"{folder}/arrivals", f"{folder}/state", f"{folder}/checkpoint", files_per_batch).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    hits = texts.join(entries.where("group_size > 1").select("digest"), "digest", "left_semi")
+    hits = among(texts, entries.where("group_size > 1").select("digest"), "digest")
     different = hits.select("digest", "text").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest")
     different.write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.components import connected_components
 from tillstream.llm.hashing import BASE, mix, shingle_set
+from tillstream.llm.membership import among
 from tillstream.plans.workspace import new_run_folder
 
 BANDS, ROWS = 24, 6
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-FILTER_BITS, BITMAP_BITS = 24, 15  # a filter of 2 MB in rows of 4 KB
 DEALT = 500  # entries of one shingle that a task compares at a time
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -112,21 +112,6 @@ def _shingles(width: int):
     return run
 
 
-def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per doc_id of ``texts`` that is among ``nodes``.
-
-    A bitmap of hashed ids, of one size however many there are, is sent to the scan, so that mostly
-    wanted texts are shuffled.  The join behind it is exact.
-    """
-    place = F.xxhash64("doc_id").bitwiseAND((1 << FILTER_BITS) - 1)
-    cell, bit = F.shiftright(place, BITMAP_BITS), place.bitwiseAND((1 << BITMAP_BITS) - 1)
-    wanted = nodes.groupBy(cell.alias("cell")).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    placed = texts.withColumn("at", cell).withColumn("bit", bit.cast("int"))
-    is_set = F.expr("cast(conv(hex(substring(bits, bit div 8 + 1, 1)), 16, 10) as int) & shiftleft(1, bit % 8)") != 0
-    near = placed.join(F.broadcast(wanted), (F.col("at") == F.col("cell")) & is_set, "left_semi").select("doc_id", "text")
-    return near.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     width: int = 5, percent: int = 85, bands: int = BANDS, rows: int = ROWS,
@@ -155,7 +140,8 @@ def near_duplicates(
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members.join(shared, "bucket", "left_semi").groupBy("node", "size").agg(F.collect_list("bucket").alias("buckets")).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")  # at most one bucket per band each
-    _texts_of(texts, nodes.select(F.col("node").alias("doc_id"))).write.parquet(f"{folder}/texts")
+    wanted = among(texts, nodes.select(F.col("node").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    wanted.write.parquet(f"{folder}/texts")
     searched = spark.read.parquet(f"{folder}/texts")
 
     labels = _link(spark, nodes, searched, folder, width, percent)
