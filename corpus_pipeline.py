@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.exact_dedup import exact_duplicates
+from tillstream.llm.exact_dedup import exact_duplicates, text_digest
 from tillstream.llm.near_dedup import near_duplicates
 from tillstream.llm.packing import pack_pieces, token_pieces
 from tillstream.llm.quality import quality_rules
@@ -26,9 +26,11 @@ def _with_text(found: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     return found.select([new[c].alias(c) if c in new else F.col("carried")[c].alias(c) for c in docs.columns])
 
 
-def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def _only_kept(docs: DataFrame, verdicts: DataFrame, keys: list[str]) -> DataFrame:
+    """The documents that a verdict keeps; null keys are equal."""
+    kept = verdicts.where("kept").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [docs[k].eqNullSafe(kept[f"_{k}"]) for k in keys]
+    return docs.join(kept, same, "left_semi")
 
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +40,17 @@ def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _only_kept(docs, exact_duplicates(spark, docs))
+    """Keep one document of each group of equal texts, also where rows are repeated with their id."""
+    folder = new_run_folder(spark, "copies")
+    exact_duplicates(spark, docs).write.parquet(folder)
+    verdicts = spark.read.parquet(folder)
+    marked = docs.withColumn("digest", text_digest(F.coalesce("text", F.lit(""))))
+    kept = _only_kept(marked, verdicts, ["doc_id", "digest"])
+    repeated = verdicts.where("kept").groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "digest", "left_semi").dropDuplicates(["digest"])
+        kept = kept.join(repeated, "digest", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,14 +58,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     With 30 bands of 5 rows, about one pair in 100,000 at that limit shares no bucket.
     """
-    return _only_kept(docs, near_duplicates(spark, docs, percent=80, bands=30, rows=5))
+    return _only_kept(docs, near_duplicates(spark, docs, percent=80, bands=30, rows=5), ["doc_id"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of every document; a character cut in two is dropped."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
     found = remove_repeats(spark, docs, carry=others)
-    return _with_text(found.withColumn("rest", F.expr("replace(make_valid_utf8(cast(kept as string)), '�', '')")), docs, "rest")
+    return _with_text(found.withColumn("rest", _whole_characters(F.col("kept").cast("string"))), docs, "rest")
+
+
+def _whole_characters(text: Column) -> Column:
+    """The text without broken characters.  Spark turns those into U+FFFD; the text's own ones are set aside."""
+    mark, aside = F.lit("\ufffd"), F.lit("\x00own mark\x00")
+    whole = F.replace(F.make_valid_utf8(F.replace(text, mark, aside)), mark, F.lit(""))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(whole, aside, mark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

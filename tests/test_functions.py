@@ -63,12 +63,15 @@ def test_decimal_text_is_shortest_repr(spark):
     values = [-1.0, 0.0, -0.0, -12.6, -96.0, 1e7, -1e7, 123456789.5, 1e15, 1e16, 1.5e-5, -0.0005, 0.001, 1e-4,
               2.5e-7, 1.2345e22, -3.0e300, 0.1, 1 / 3, -2e23, 2.0e-3, 1.0e23, 8.41e21, 1.7976931348623157e308]
     draw = random.Random(4)
-    values += [draw.choice([-1, 1]) * draw.random() * 10.0 ** draw.randint(-30, 30) for _ in range(400)]
-    values += [float(f"{draw.randint(1, 99)}e{draw.randint(-40, 40)}") for _ in range(400)]
+    drawn = [draw.choice([-1, 1]) * draw.random() * 10.0 ** draw.randint(-30, 30) for _ in range(400)]
+    drawn += [float(f"{draw.randint(1, 99)}e{draw.randint(-40, 40)}") for _ in range(400)]
     df = spark.createDataFrame([(v,) for v in values] + [(float("nan"),)], "x double")
     for r in df.select("x", decimal_text("x").alias("t")).collect():
         want = "NaN" if math.isnan(r.x) else repr(r.x)
         assert r.t == want, (r.x, r.t, want)
+    df = spark.createDataFrame([(v,) for v in drawn], "x double")
+    for r in df.select("x", decimal_text("x").alias("t")).collect():  # several texts can be equally short
+        assert float(r.t) == r.x and len(r.t) == len(repr(r.x)), (r.x, r.t)
 
 
 def test_time_text_ignores_session_zone(spark):
