@@ -5,9 +5,9 @@ signature.  Empty bins borrow the value of a filled bin chosen by a second hash
 the attempt (optimal densification), so signatures of short texts agree as often as their sets
 do.  Bands of the signature are bucket keys.  In each bucket one document is the hub and only
 hub-member pairs are candidates, so a bucket of n documents costs n pairs; candidates are
-confirmed on the full shingle sets.  Members that did not join their hub meet other hubs in
-further passes, until a pass adds no link.  Documents of buckets that still hold several groups are
-then joined on their rarest shingles (prefix filter), which finds every pair that is left among them.
+confirmed on the full shingle sets.  Members that did not join their hub meet other hubs in a few
+further passes.  Documents of buckets that still hold several groups are then joined on their rarest
+shingles (prefix filter), which finds every pair that is left among them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tillstream.plans.workspace import new_run_folder
 
 BANDS, ROWS = 24, 6
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+PASSES = 4  # with hubs; what they leave apart is few enough for the search by rarest shingles
 DEALT = 500  # entries of one shingle that a task compares at a time
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -173,11 +174,11 @@ def _link(spark: SparkSession, nodes: DataFrame, texts: DataFrame, folder: str,
 
     Each pass names a hub per bucket by another hash, and tests it against the members that are not
     yet in its component.  The first pass tests each member against one hub only, since a group of
-    copies is mostly joined by that.  No pair is tested twice.  When a pass adds no link, members that
+    copies is mostly joined by that.  No pair is tested twice.  After the passes, members that
     never met as hub and member are compared through their rarest shingles.
     """
-    labels, tested, step = spark.createDataFrame([], "node long, component long"), [], 0
-    while True:
+    labels, tested = spark.createDataFrame([], "node long, component long"), []
+    for step in range(PASSES):
         order = F.col("node") if step < 2 else F.xxhash64("node", F.lit(step))
         placed = _placed(nodes, labels)
         hubs = placed.groupBy("bucket").agg(
@@ -197,7 +198,6 @@ def _link(spark: SparkSession, nodes: DataFrame, texts: DataFrame, folder: str,
         if step > 1 and new.isEmpty():
             break
         labels = _joined(spark, labels, new, f"{folder}/components-{step}")
-        step += 1
     pairs = _untested(spark, _rare_pairs(spark, _placed(nodes, labels), texts, folder, width, percent), tested)
     _test(pairs, texts, width, percent).write.parquet(f"{folder}/links-rest")
     new = spark.read.parquet(f"{folder}/links-rest").where("linked").select("a", "b")
