@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.as_of import as_of_greatest
+from tillstream.operators.joins import lookup_join
 from tillstream.operators.orders import DEAD_LETTER, PROCESSED, UNDECODABLE
 
 HEALTHY_BELOW = 100
@@ -100,7 +101,7 @@ def dlq_depth(dead_letters: DataFrame, as_of, horizon_seconds: int = 7 * 86_400)
     first_kept = dead_letters.filter(F.col("timestamp") >= cutoff).groupBy("partition").agg(
         F.min("offset").alias("_first_kept")
     )
-    kept = dead_letters.join(first_kept, "partition", "inner").filter(F.col("offset") >= F.col("_first_kept"))
+    kept = lookup_join(dead_letters, first_kept, "partition", "inner").filter(F.col("offset") >= F.col("_first_kept"))
     return kept.agg(F.count(F.lit(1)).cast("long").alias("dlq_depth"))
 
 
@@ -115,7 +116,7 @@ def dlq_depth_by_partition(dead_letters: DataFrame, as_of, horizon_seconds: int
     first_kept = dead_letters.groupBy("partition").agg(
         F.min(F.when(F.col("timestamp") >= cutoff, F.col("offset"))).alias("first_retained_offset")
     )
-    joined = dead_letters.join(first_kept, "partition", "inner")
+    joined = lookup_join(dead_letters, first_kept, "partition", "inner")
     return joined.groupBy("partition", "first_retained_offset").agg(
         F.count_if(F.col("offset") >= F.col("first_retained_offset")).alias("retained"),
         F.count(F.lit(1)).alias("dead_letters"),
