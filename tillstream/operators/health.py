@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillstream.operators.as_of import as_of_greatest
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.orders import DEAD_LETTER, PROCESSED, UNDECODABLE
+from tillstream.operators.percentiles import exact_percentiles
+from tillstream.operators.running import with_running
 
 HEALTHY_BELOW = 100
 WARNING_BELOW = 1000
@@ -90,6 +92,34 @@ def lag_history(subscriptions: DataFrame, readings: DataFrame, commits: DataFram
     return lag_status(lags)
 
 
+def record_waits(subscriptions: DataFrame, records: DataFrame, commits: DataFrame) -> DataFrame:
+    """How long each record waited until each group subscribed to its topic had read past it.
+
+    A group has read a record at its earliest commit beyond the record's offset; later rewinds change nothing.
+    Columns: group_id, topic, ``hour`` (the start of the record's UTC hour) and ``wait_ms``, null while the
+    record still waits.  ``records`` has one row per record.
+    """
+    asked = records.join(subscriptions.select("group_id", "topic"), "topic").select(
+        "group_id", "topic", "partition", (-F.col("offset")).alias("_back"), F.lit(0).alias("_commit"), "timestamp")
+    read = commits.select(
+        "group_id", "topic", "partition", (-F.col("committed_offset")).alias("_back"), F.lit(1).alias("_commit"),
+        (-F.unix_micros("committed_at")).alias("_earliest"))
+    # Walking offsets downwards, the commits met before a record are those beyond it.
+    line = with_running(
+        asked.unionByName(read, allowMissingColumns=True), ["group_id", "topic", "partition"], ["_back", "_commit"],
+        offset_column="_back", prior_maxima={"_read": F.col("_earliest")}).where("_commit = 0")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    wait = F.floor((-F.col("_read") - F.unix_micros("timestamp")) / 1000)
+    return line.select("group_id", "topic", hour.alias("hour"), wait.alias("wait_ms"))
+
+
+def consumption_delay(waits: DataFrame) -> DataFrame:
+    """Records, those still waiting, and median, 99th percentile and longest wait per group, topic and hour."""
+    keys = ["group_id", "topic", "hour"]
+    counts = waits.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("wait_ms").isNull()).alias("pending"))
+    return counts.join(exact_percentiles(waits, keys, "wait_ms", {"median_ms": 50, "p99_ms": 99, "max_ms": 100}), keys, "left")
+
+
 def dlq_depth(dead_letters: DataFrame, as_of, horizon_seconds: int = 7 * 86_400) -> DataFrame:
     """Dead letters still retained: per partition, from the first one (in offset order)
     timed at or after ``as_of - horizon`` through the last; summed over partitions.

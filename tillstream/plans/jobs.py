@@ -17,7 +17,7 @@ from tillstream.functions import iso_utc_text, window_start_ms, with_round_cents
 from tillstream.operators import analytics, health, orders, profiles, sales, windows
 from tillstream.plans.pipeline import DEFAULT_AS_OF, OrderPipeline
 from tillstream.plans.workspace import new_run_folder
-from tillstream.sources import avro, json_codec, kafka, log, publish
+from tillstream.sources import avro, drift, json_codec, kafka, log, publish
 from tillstream.streaming import outputs, processor
 
 
@@ -319,6 +319,34 @@ def daily_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         *schemas.LOG_COORDINATES, "timestamp", "category", "item", "user_id", "amount", "amount_after_discount")))
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder, for jobs that read it in several branches of their plan."""
+    folder = new_run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def amount_outliers(spark: SparkSession, tables_dir: str, factor: float = 20.0) -> DataFrame:
+    """Valid orders whose amount is far out of line with their item's median."""
+    p = _p(spark, tables_dir)
+    valid = p.unique(p.valid.select(*schemas.LOG_COORDINATES, "user_id", "item", "amount"))
+    return sales.amount_outliers(_written(spark, valid.withColumn("item", sales.clean_label("item")), "item_amounts"), factor)
+
+
+def item_association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
+    """Which items customers order together on a day, as rules with support, confidence and lift."""
+    day = F.floor(F.unix_seconds("timestamp") / 86_400).alias("day")
+    bought = _p(spark, tables_dir).valid.select("user_id", day, sales.clean_label("item").alias("item")).distinct()
+    return sales.association_rules(_written(spark, bought, "items_bought"), min_support, min_confidence)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected orders per category and hour of the next day, and the same forecast for the last seven days."""
+    p = _p(spark, tables_dir)
+    valid = p.unique(p.valid.select(*schemas.LOG_COORDINATES, "timestamp", "category"))
+    return sales.demand_forecast(_written(spark, sales.hourly_orders(valid), "hourly_orders"))
+
+
 # -- corrections -----------------------------------------------------------------------------
 
 def discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,6 +435,19 @@ def lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.lag_history(t.group_subscriptions, t.offset_readings, t.offset_commits)
 
 
+def consumption_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long orders waited, hour by hour, until each consumer group had read past them."""
+    t = _p(spark, tables_dir).tables
+    records = log.distinct_records(t.order_log.select(*schemas.LOG_COORDINATES, "timestamp"))
+    return health.consumption_delay(_written(spark, health.record_waits(t.group_subscriptions, records, t.offset_commits), "record_waits"))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and types that order payloads really hold, compared with the order schema."""
+    p = _p(spark, tables_dir)
+    return drift.schema_drift(p.unique(drift.payload_fields(p.tables.order_log if p.narrow_dedup else p.records)))
+
+
 def dlq_depth(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, horizon_seconds: int = 7 * 86_400) -> DataFrame:
     """Dead letters still retained under the 7-day retention."""
     return _p(spark, tables_dir).dlq_depth(as_of, horizon_seconds)

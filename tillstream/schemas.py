@@ -92,6 +92,9 @@ PROFILE_LOG = StructType(
     ]
 )
 
+# Every record of the profile changelog with the time when a later one took its place.
+PROFILE_HISTORY = StructType([*PROFILE_LOG.fields, StructField("valid_to", TimestampType(), True)])
+
 OFFSET_COMMITS = _struct(
     ("commit_id", LongType()),
     ("group_id", StringType()),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions import key_text
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "key"]
 # Exactly one number as JSON writes it.
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -24,7 +24,7 @@ def _parse(text: Column, fields: list[str]) -> Column:
     The second, empty object shows that the text ends where its object does.
     """
     schema = ", ".join(f"{name}: variant" for name in fields)
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{schema}>>", _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{schema}>>", JSON_OPTIONS)
 
 
 def _number(value: Column, kind: Column, text: Column) -> Column:
