@@ -2,18 +2,20 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstream.llm.byte_bpe import PATTERN, PrefixEncoder, decode_ids, encode_texts, read_ranks
 from tillstream.llm.html_text import extract_text, minimum_cut
 from tillstream.llm.lm_score import score_documents, train_network
-from tillstream.llm.packing import fill_windows, pack_pieces, token_pieces
+from tillstream.llm.packing import BLOCK_PIECES, fill_windows, pack_pieces, token_pieces
 from tillstream.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -77,6 +79,20 @@ def test_packed_windows_hold_every_id_once(spark, make_docs, prose):
     assert pack_pieces(spark, token_pieces(make_docs([]), tokenizer_file)).count() == 0
 
 
+def test_many_short_pieces_are_packed_in_bounded_memory(spark):
+    pieces = spark.range(200_000).selectExpr("id AS doc_id", "0L AS start", "1 + id % 3 AS length")
+    placed = pack_pieces(spark, pieces)
+    windows = placed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"), F.count("*").alias("pieces"))
+    assert windows.where("n > 4096 or n != end").count() == 0
+    assert windows.agg(F.sum("pieces"), F.sum("n")).first()[:] == (200_000, 399_999)
+    assert windows.count() <= 1.25 * 399_999 / 4096
+
+    tracemalloc.start()
+    fill_windows(np.arange(BLOCK_PIECES) % 127 + 1, 4096)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
 def test_differencing_leaves_little_padding():
     lengths = np.random.default_rng(1).integers(1, 2000, 3000)
     numbers, _ = fill_windows(lengths, 4096)

@@ -27,6 +27,8 @@ from tillstream.plans.workspace import new_run_folder
 
 WINDOW = 4096
 BLOCK_WINDOWS = 256
+# Every piece of a block takes memory for each of the block's windows, so short pieces end a block early.
+BLOCK_PIECES = 1 << 14
 # Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from U+0100 on.
 BYTE_LETTERS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], range(0x100, 0x144)))
 
@@ -159,18 +161,19 @@ def _place_pieces(window: int, block: int):
             used += int(numbers.max()) + 1
             return rows.combine_chunks().to_batches()[0]
 
-        waiting, tokens = [], 0
+        waiting, tokens, pieces = [], 0, 0
         for batch in batches:
             begin, total = 0, np.cumsum(batch.column("length").to_numpy())
             while begin < batch.num_rows:
                 end = int(np.searchsorted(total, block * window - tokens + (total[begin - 1] if begin else 0))) + 1
-                part = batch.slice(begin, end - begin)
+                part = batch.slice(begin, min(end - begin, BLOCK_PIECES - pieces))
                 waiting.append(part)
                 tokens += int(part.column("length").to_numpy().sum())
+                pieces += part.num_rows
                 begin += part.num_rows
-                if tokens >= block * window:
+                if tokens >= block * window or pieces >= BLOCK_PIECES:
                     yield place(pa.Table.from_batches(waiting))
-                    waiting, tokens = [], 0
+                    waiting, tokens, pieces = [], 0, 0
         if waiting:
             yield place(pa.Table.from_batches(waiting))
 
@@ -181,9 +184,9 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, *, window: int = WINDOW,
     """Place pieces in windows of at most ``window`` tokens: adds sequence_id and offset.
 
     ``pieces`` has doc_id, start and length (1 to ``window``) and any other columns, which are kept.
-    Pieces are written once, then split into blocks of about ``block_windows`` windows that are balanced one
-    by one; blocks are formed in the order of a hash of doc_id and start, so a task that runs again
-    gives the same windows.  No pieces give an empty result.
+    Pieces are written once, then split into blocks of about ``block_windows`` windows, fewer where pieces are
+    very short, that are balanced one by one; blocks are formed in the order of a hash of doc_id and start, so
+    a task that runs again gives the same windows.  No pieces give an empty result.
     """
     folder = new_run_folder(spark, "packing")
     pieces.withColumn("place", F.xxhash64("doc_id", "start")).write.parquet(f"{folder}/pieces")
