@@ -50,3 +50,7 @@ def test_every_window_is_partitioned(spark, small_tables, name):
     for spec in re.findall(r"windowspecdefinition\(([^)]*)", text):
         first = spec.split(",")[0]
         assert " ASC " not in first + " " and " DESC " not in first + " ", spec
+
+
+def test_published_results_read_the_decoded_log_from_a_table(spark, small_tables):
+    assert "from_json(" not in plan(jobs.result_topic_publish(spark, small_tables))

@@ -50,7 +50,16 @@ def dead_letter_log(routed: DataFrame) -> DataFrame:
 
 def output_log(routed: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
     """The outgoing log record of every routed record: a processed order or a dead letter, by ``topic``."""
-    enriched = orders.enrich_orders(routed, profiles, discounts, keep=("key_text", "outcome", "error_message"))
+    return outgoing_records(enriched_records(routed, profiles, discounts))
+
+
+def enriched_records(routed: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Every routed record with the fields of a processed order and those that a dead letter needs."""
+    return orders.enrich_orders(routed, profiles, discounts, keep=("key_text", "outcome", "error_message"))
+
+
+def outgoing_records(enriched: DataFrame) -> DataFrame:
+    """The outgoing log record of every one of :func:`enriched_records`."""
     processed = F.col("outcome") == orders.PROCESSED
     value = F.when(processed, json_codec.encode_json(schemas.PROCESSED_COLUMNS)).otherwise(
         json_codec.encode_json(orders.dead_letter_fields()))
