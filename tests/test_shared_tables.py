@@ -1,5 +1,9 @@
 """Jobs with several outputs prepare their rows once, in the short form that their shuffles need."""
 
+from pyspark.sql import functions as F
+
+from tillstream.operators import windows
+from tillstream.plans import jobs
 from tillstream.sources import json_codec, publish
 
 
@@ -7,3 +11,20 @@ def test_values_are_encoded_after_records_are_numbered(spark):
     records = spark.createDataFrame([(b"a", 0, 5, "tea"), (b"a", 0, 3, "milk")], "key binary, source_partition int, source_offset long, item string")
     numbered = publish.assign_positions(records, 4, "t", value=json_codec.encode_json(["item"]))
     assert [(r.offset, bytes(r.value)) for r in numbered.orderBy("offset").collect()] == [(0, b'{"item":"milk"}'), (1, b'{"item":"tea"}')]
+
+
+def test_restatement_orders_the_window_records_once(spark, small_tables, monkeypatch):
+    plans = []
+
+    def spy(name):
+        original = getattr(windows, name)
+
+        def call(records):
+            plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+            return original(records)
+        monkeypatch.setattr(windows, name, call)
+
+    spy("per_user_window_results")
+    spy("window_restatement")
+    assert jobs.window_restatement(spark, small_tables).where(F.col("late_count") < 1).count() == 0
+    assert len(plans) == 2 and not any("Window [" in text for text in plans)
