@@ -25,7 +25,7 @@ def test_records_are_compared_in_tasks_of_bounded_size(spark, small_tables, few_
     assert int(tasks.group(1)) >= rows / 100
 
 
-@pytest.mark.parametrize("name, copies", [("daily_sales_report", 4)])
+@pytest.mark.parametrize("name, copies", [("daily_sales_report", 4), ("consumption_delay", 2)])
 def test_reports_group_in_tasks_of_bounded_size(spark, small_tables, few_rows_per_task, name, copies):
     rows = jobs.OrderPipeline(spark, small_tables).log_rows
     getattr(jobs, name)(spark, small_tables)
