@@ -1,5 +1,8 @@
 """Payloads that only look like one JSON object, made up for these tests, do not decode."""
 
+import contextlib
+import io
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions.money import exact_money_sum
 from tillstream.operators.health import stale_consumer_groups
+from tillstream.operators.orders import route_orders
 from tillstream.sources.json_codec import decode_orders
 
 GOOD = '{"order_id": 1, "user_id": "user-01", "item": "x", "amount": 2.5, "category": "c", "created_at": "t", "source": null}'
@@ -36,6 +40,29 @@ def test_only_one_whole_order_decodes(spark):
     assert [(text, found[i].decoded) for i, (text, _) in enumerate(PAYLOADS)] == PAYLOADS
 
 
+def test_flat_orders_decode_by_the_same_rules_as_nested_ones(spark):
+    swaps = [('"x"', "7"), ('"x"', "[1]"), ('"x"', "NaN"), ('"x"', '" "'), ('"x"', '"a: 5"'), ('"x"', '"\\u00e9\\""'), ("item", "\\u0069tem"),
+             ("null", "true"), ('"t"', "null"), ("2.5", "-0.0"), ("2.5", "0"), ("2.5", "1e999"), ("2.5", "NaN"), ("2.5", '"2.5"'),
+             ("2.5", "0.1e-3"), ("2.5", "12345678901234567890.125"), ("2.5", '2.5, "amount": "y"'), (": 1,", ': 1, "order_id": 1.5,'),
+             (": 1,", ': "1",'), (": 1,", ": -0,"), ('"user-01"', "false"), ('"user-01"', '""'), ("2.5", "02.5"), ('"c"', '"c" "d"')]
+    flat = [GOOD.replace(*swap) for swap in swaps]
+    nested = [text[:-1] + ', "more": {"a": {}}}' for text in flat]
+    found = _decoded(spark, flat + nested)
+    rows = [repr([getattr(found[i], name) for name in ("decoded", *schemas.ORDER_COLUMNS)]) for i in range(len(flat) * 2)]
+    assert rows[:len(flat)] == rows[len(flat):]
+    assert sum(found[i].decoded for i in range(len(flat))) == 17
+
+
+def test_code_generated_for_routing_is_short_enough_to_be_compiled(spark):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled."""
+    log = spark.createDataFrame([(b"user-01", GOOD.encode(), "orders", 0, 0, datetime(2025, 3, 3))], schemas.LOG_RECORD)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        route_orders(decode_orders(log)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_text_fields_are_taken_only_from_strings(spark):
     items = {"NaN": None, "7": None, "true": None, "null": None, '{"item": "a"}': None, '"7"': "7", '"NaN"': "NaN", '" "': " "}
     found = _decoded(spark, [GOOD.replace('"x"', item) for item in items])

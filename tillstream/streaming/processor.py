@@ -24,11 +24,15 @@ DEAD_LETTER_TOPIC = "orders-dlq"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to disk instead of holding it on the heap."""
+    """Keep streaming state in RocksDB, which spills to disk instead of holding it on the heap.
+
+    It does not count its rows, for which it would look up every key once more.
+    """
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def without_replays(records: DataFrame, remember: str = "7 days") -> DataFrame:
@@ -85,6 +89,8 @@ def start_order_processor(
     restart the stream.
     """
     use_rocksdb_state(spark)
+    # Both topics are written side by side, so no task sorts its records by topic first.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
     log = without_replays(read_table_stream(spark, log_folder, "order_log", max_files_per_trigger))
     routed = orders.route_orders(json_codec.decode_orders(log))
     writer = (
