@@ -26,20 +26,17 @@ OUTPUTS = {ALERTS: schemas.VIP_ALERT, COUNTS: schemas.WINDOW_COUNT, REVENUE: sch
 
 def _after_history(positive: DataFrame, customers: DataFrame, size_seconds: int) -> DataFrame:
     """Positive orders of one micro-batch with their customer's running spend and latest earlier order."""
-    running = analytics.running_orders(
-        windows.with_window_bounds(positive, size_seconds), prior_maxima={"closed_by": F.col("timestamp")})
-    joined = running.join(customers, "user_id", "left")
-    closed_by = F.greatest("closed_by", "latest")
-    return joined.select(
+    before = customers.select("user_id", F.col("spend").alias("running_net"), F.col("latest").alias("closed_by"))
+    running = analytics.running_orders(positive, prior_maxima={"closed_by": F.col("timestamp")}, earlier=before)
+    return windows.with_window_bounds(running, size_seconds).select(
         "partition", "offset", "user_id", "customer_name", "timestamp", "window_start", "window_end", "net",
-        (F.col("running_net") + F.coalesce("spend", F.lit(0))).cast("decimal(38,2)").alias("running_net"),
-        closed_by.alias("closed_by"), windows.is_late(closed_by).alias("late"))
+        F.col("running_net").cast("decimal(38,2)").alias("running_net"), "closed_by", windows.is_late(F.col("closed_by")).alias("late"))
 
 
 def _window_totals(orders: DataFrame, still_open: DataFrame, customers: DataFrame) -> DataFrame:
     """Totals of the windows that were open or got orders; closed once their customer has a later order."""
     key = ["user_id", "window_start", "window_end"]
-    counted = orders.where(~F.col("late")).groupBy(*key).agg(F.count(F.lit(1)).alias("order_count"), F.sum("net").alias("revenue"))
+    counted = orders.where(~F.col("late")).select(*key, F.lit(1).cast("long").alias("order_count"), F.col("net").alias("revenue"))
     totals = counted.unionByName(still_open.drop("closed")).groupBy(*key).agg(
         F.sum("order_count").alias("order_count"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     closed = epoch_millis("latest") >= F.col("window_end")
@@ -54,8 +51,9 @@ def process_batch(processed: DataFrame, batch_id: int, out_root: str, threshold:
     spark = processed.sparkSession
     state = f"{out_root}/state"
     before = outputs.version_before(spark, f"{state}/customers", batch_id, schemas.CUSTOMER_STATE)
-    rows = _after_history(positive_orders(processed), before, size_seconds)
-    orders = outputs.write_batch(rows, f"{state}/orders", batch_id)
+    # Running totals read their input twice, so that it is decoded once and stored with the columns they need.
+    positive = outputs.write_batch(positive_orders(processed).select(*schemas.POSITIVE_ORDER_COLUMNS), f"{state}/positive", batch_id)
+    orders = outputs.write_batch(_after_history(positive, before, size_seconds), f"{state}/orders", batch_id)
 
     changed = orders.groupBy("user_id").agg(F.max("running_net").alias("spend"), F.max(F.greatest("timestamp", "closed_by")).alias("latest"))
     customers = outputs.write_batch(outputs.upsert(before, changed, ["user_id"]), f"{state}/customers", batch_id)
