@@ -1,7 +1,8 @@
-"""The SQL layer over processed orders, kept current by streaming queries.
+"""The SQL layer over processed orders, kept current by a stream.
 
 The processed orders are exposed as the ``processed_orders`` view (the ten typed view columns, plus each
-record's ``partition``, ``offset`` and ``timestamp``).  Three queries are written in SQL against it:
+record's ``partition``, ``offset`` and ``timestamp``).  Every micro-batch is decoded and stored once, and takes
+its place as the view of three queries written in SQL:
 
 * user lifetime statistics: per micro-batch the groups that changed, also kept as a stored table;
 * revenue per category and one-minute window, a stored table: a record is left out when an earlier
@@ -22,18 +23,28 @@ from tillstream.streaming import outputs, processor
 VIEW_NAME = "processed_orders"
 STATS, CATEGORIES, HIGH_VALUE = "user-lifetime-stats", "category-revenue", "high-value-orders"
 
-# Lifetime order count, exact spend, average and largest net per customer group.
+# Lifetime order count, exact spend, average and largest net per customer group with new orders, over one
+# micro-batch and what was stored before.
 USER_STATS_SQL = """
-SELECT user_id, customer_name, customer_tier, total_orders, lifetime_spend,
-       lifetime_spend / total_orders AS avg_order_value, largest_order
-FROM (
-    SELECT user_id, customer_name, customer_tier,
-           COUNT(*) AS total_orders,
-           COALESCE(CAST(TRY_SUM(net) AS DOUBLE), SUM(amount_after_discount)) AS lifetime_spend,
-           MAX(amount_after_discount) AS largest_order
-    FROM (SELECT *, CAST(LEAST(amount_after_discount, 1e35D) AS DECIMAL(38, 2)) AS net FROM processed_orders)
+WITH parts AS (
+    SELECT user_id, customer_name, customer_tier, 1L AS orders, amount_after_discount AS spend,
+           amount_after_discount AS largest, TRY_CAST(amount_after_discount AS DECIMAL(38, 2)) AS exact, TRUE AS is_new
+    FROM processed_orders
+    UNION ALL
+    SELECT user_id, customer_name, customer_tier, total_orders, lifetime_spend, largest_order, exact_spend, FALSE
+    FROM user_stats_stored
+), totals AS (
+    SELECT user_id, customer_name, customer_tier, SUM(orders) AS total_orders, SUM(spend) AS spend,
+           MAX(largest) AS largest_order, CASE WHEN COUNT(exact) = COUNT(*) THEN TRY_SUM(exact) END AS exact_spend
+    FROM parts
     GROUP BY user_id, customer_name, customer_tier
+    HAVING BOOL_OR(is_new)
+), spent AS (
+    SELECT *, COALESCE(CAST(exact_spend AS DOUBLE), spend) AS lifetime_spend FROM totals
 )
+SELECT user_id, customer_name, customer_tier, total_orders, lifetime_spend,
+       lifetime_spend / total_orders AS avg_order_value, largest_order, exact_spend
+FROM spent
 """
 
 # Order count and exact revenue per category and window, over one micro-batch and what was stored before.
@@ -57,9 +68,10 @@ WHERE amount_after_discount > 5.0
 """
 
 
-def _store_user_stats(changed: DataFrame, batch_id: int, out_root: str) -> None:
-    changed = outputs.write_batch(changed, f"{out_root}/{STATS}-changelog", batch_id)
-    stored = outputs.version_before(changed.sparkSession, f"{out_root}/{STATS}", batch_id, schemas.USER_STATS)
+def _store_user_stats(spark: SparkSession, batch_id: int, out_root: str) -> None:
+    stored = outputs.version_before(spark, f"{out_root}/{STATS}", batch_id, schemas.USER_TOTALS)
+    stored.createOrReplaceTempView("user_stats_stored")
+    changed = outputs.write_batch(spark.sql(USER_STATS_SQL), f"{out_root}/{STATS}-changelog", batch_id)
     outputs.write_batch(outputs.upsert(stored, changed, schemas.USER_STATS_KEY), f"{out_root}/{STATS}", batch_id)
 
 
@@ -75,21 +87,27 @@ def _store_categories(batch: DataFrame, batch_id: int, out_root: str, size_secon
     outputs.write_batch(latest.groupBy("partition").agg(F.max("latest").alias("latest")), times, batch_id)
 
 
+def process_batch(processed: DataFrame, batch_id: int, out_root: str) -> None:
+    """Bring the three outputs up to date with one micro-batch of the view.
+
+    All that is read was written by the batch before, so a batch that runs again writes the same.
+    """
+    spark = processed.sparkSession
+    batch = outputs.write_batch(processed, f"{out_root}/state/orders", batch_id)
+    batch.createOrReplaceTempView(VIEW_NAME)
+    _store_user_stats(spark, batch_id, out_root)
+    _store_categories(batch, batch_id, out_root)
+    outputs.write_batch(spark.sql(HIGH_VALUE_SQL), f"{out_root}/{HIGH_VALUE}", batch_id)
+
+
 def start_sql_layer(
     spark: SparkSession, processed_folder: str, out_root: str, checkpoint_root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Register the view over the order processor's output and start the three persistent queries."""
-    processor.use_rocksdb_state(spark)
+    """Register the view over the order processor's output and start the stream that keeps its queries' outputs current."""
     records = processor.read_topic_stream(spark, processed_folder, processor.PROCESSED_TOPIC)
     processor.decode_values(records, schemas.PROCESSED_VIEW).createOrReplaceTempView(VIEW_NAME)
-    writers = {
-        STATS: spark.sql(USER_STATS_SQL).writeStream.outputMode("update").foreachBatch(
-            lambda df, batch_id: _store_user_stats(df, batch_id, out_root)),
-        CATEGORIES: spark.table(VIEW_NAME).writeStream.foreachBatch(
-            lambda df, batch_id: _store_categories(df, batch_id, out_root)),
-        HIGH_VALUE: spark.sql(HIGH_VALUE_SQL).writeStream.format("parquet").option("path", f"{out_root}/{HIGH_VALUE}"),
-    }
-    return [outputs.start(w.option("checkpointLocation", f"{checkpoint_root}/{name}"), available_now) for name, w in writers.items()]
+    writer = spark.table(VIEW_NAME).writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out_root))
+    return [outputs.start(writer.option("checkpointLocation", f"{checkpoint_root}/{VIEW_NAME}"), available_now)]
 
 
 def read_user_stats_changelog(spark: SparkSession, out_root: str) -> DataFrame:
@@ -116,4 +134,5 @@ def read_category_revenue_table(spark: SparkSession, out_root: str) -> DataFrame
 
 
 def read_high_value_orders(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(schemas.HIGH_VALUE_ORDER).parquet(f"{out_root}/{HIGH_VALUE}")
+    """The appended orders of high value."""
+    return outputs.read_batches(spark, f"{out_root}/{HIGH_VALUE}", schemas.HIGH_VALUE_ORDER).drop(outputs.BATCH_ID)
