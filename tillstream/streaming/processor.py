@@ -91,6 +91,8 @@ def start_order_processor(
     use_rocksdb_state(spark)
     # Both topics are written side by side, so no task sorts its records by topic first.
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+    # Old coordinates are forgotten along with the next records, not in a batch of its own that reads the whole state.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     log = without_replays(read_table_stream(spark, log_folder, "order_log", max_files_per_trigger))
     routed = orders.route_orders(json_codec.decode_orders(log))
     writer = (
